@@ -68,14 +68,14 @@ def history_line() -> Column:
 def history_report(history: DataFrame, n: int = 5, keys: Sequence[str] = ("job_id",),
                    n_col: str | None = None) -> DataFrame:
     """Run-history text per job: header with the requested n, then one line
-    per ranked row.  With ``n_col`` the header takes n from that column."""
+    per ranked row.  With ``n_col`` (one of ``keys``) the header takes n
+    from that column, so one job can have a report per requested depth."""
     n_text = F.col(n_col).cast("string") if n_col else F.lit(str(int(n)))
     keys = list(keys)
-    grouped = history.groupBy(*keys, *( [n_col] if n_col else [])).agg(
-        _lines([F.col("run_rank")], history_line()).alias("body"),
-        F.first("job_id").alias("__job"))
+    grouped = history.groupBy(*keys).agg(
+        _lines([F.col("run_rank")], history_line()).alias("body"))
     return grouped.select(*keys, F.concat(
-        F.lit("Last "), n_text, F.lit(" runs for job "), py_text("__job"), F.lit(":" + NL + NL),
+        F.lit("Last "), n_text, F.lit(" runs for job "), py_text("job_id"), F.lit(":" + NL + NL),
         F.col("body")).alias("report"))
 
 
@@ -112,9 +112,9 @@ def failure_report(failures: DataFrame, hours: int = 24) -> DataFrame:
                        failure_report_text(h, F.col("body")).alias("report"))
 
 
-def sla_report(sla: DataFrame) -> DataFrame:
+def sla_report(sla: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Five-line SLA verdict text per sla_check row."""
-    return sla.select("job_id", F.concat(
+    return sla.select("job_id", *keep, F.concat(
         F.lit("SLA Check for job "), py_text("job_id"), F.lit(":" + NL),
         F.lit("  Expected:  <= "), py_text("expected_seconds"), F.lit("s" + NL),
         F.lit("  Actual:    "), py_text("duration_seconds"), F.lit("s" + NL),
