@@ -286,7 +286,15 @@ def answer_requests(requests: DataFrame, tables: GovernanceTables, as_of=None) -
                          status.alias("status"), answer.alias("answer"))
 
 
-def not_found_report(answers: DataFrame, requests: DataFrame) -> DataFrame:
+def not_found_report(answers: DataFrame) -> DataFrame:
     """request_id, op and message of every request answered 'not_found'."""
     return (answers.where(F.col("status") == "not_found")
             .select("request_id", "op", F.col("answer").alias("message")))
+
+
+def answer_questions(questions: DataFrame, tables: GovernanceTables, as_of=None) -> DataFrame:
+    """Route each free-text question to one lookup, then answer it exactly
+    as the structured request it becomes."""
+    from jobgov.plans.routing import route_questions
+
+    return answer_requests(route_questions(questions), tables, as_of=as_of)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobgov import config
-from jobgov.plans import lookups, reports
+from jobgov.plans import catalog_health, lineage, lookups, reports, requests, routing, task_graph
 from jobgov.session import configure
 from jobgov.sources.tables import GovernanceTables, read_table
 
@@ -109,3 +109,152 @@ def read_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return read_table(spark, base_dir, "questions")
+
+
+# -- request answering -----------------------------------------------------
+
+def fill_request_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.fill_request_defaults(read_requests(spark, base_dir))
+
+
+def resolve_job_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.resolve_job_names(read_requests(spark, base_dir),
+                                      _tables(spark, base_dir).jobs)
+
+
+def thread_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.thread_context(read_requests(spark, base_dir),
+                                   _tables(spark, base_dir).jobs)
+
+
+def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.validate_requests(read_requests(spark, base_dir),
+                                      _tables(spark, base_dir).jobs)
+
+
+def answer_request_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.answer_requests(read_requests(spark, base_dir), _tables(spark, base_dir))
+
+
+def not_found_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.not_found_report(answer_request_batch(spark, base_dir))
+
+
+def route_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return routing.route_questions(read_questions(spark, base_dir))
+
+
+def answer_question_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.answer_questions(read_questions(spark, base_dir), _tables(spark, base_dir))
+
+
+# -- governance checks -----------------------------------------------------
+
+def shared_job_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog_health.shared_job_names(_tables(spark, base_dir).jobs)
+
+
+def former_job_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog_health.former_job_names(_tables(spark, base_dir).jobs)
+
+
+def creator_job_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog_health.creator_job_counts(_tables(spark, base_dir).jobs)
+
+
+def paused_scheduled_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog_health.paused_scheduled_jobs(_tables(spark, base_dir).jobs)
+
+
+def stale_scheduled_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return catalog_health.stale_scheduled_jobs(t.jobs, t.runs, config.snapshot_time(spark))
+
+
+def jobs_without_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return catalog_health.jobs_without_runs(t.jobs, t.runs)
+
+
+def orphan_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return catalog_health.orphan_runs(t.runs, t.jobs)
+
+
+def deleted_jobs_with_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return catalog_health.deleted_jobs_with_runs(t.jobs, t.runs)
+
+
+def job_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return catalog_health.job_overview(t.jobs, t.runs, t.tasks, t.lineage)
+
+
+def run_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog_health.run_outcomes(_tables(spark, base_dir).runs)
+
+
+def incomplete_latest_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog_health.incomplete_latest_runs(_tables(spark, base_dir).runs)
+
+
+def consecutive_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog_health.consecutive_failures(_tables(spark, base_dir).runs)
+
+
+def daily_run_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog_health.daily_run_states(_tables(spark, base_dir).runs)
+
+
+def failures_by_termination_code(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog_health.failures_by_termination_code(
+        _tables(spark, base_dir).runs, config.LOOKBACK_HOURS, config.snapshot_time(spark))
+
+
+def job_failure_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog_health.job_failure_rates(_tables(spark, base_dir).runs)
+
+
+def failures_with_creators(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return catalog_health.failures_with_creators(t.runs, t.jobs, config.LOOKBACK_HOURS,
+                                                 config.snapshot_time(spark))
+
+
+def approx_distinct_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog_health.approx_distinct_runs(_tables(spark, base_dir).runs)
+
+
+def approx_duration_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog_health.approx_duration_percentiles(_tables(spark, base_dir).runs)
+
+
+def approx_top_failing_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog_health.approx_top_failing_jobs(_tables(spark, base_dir).runs)
+
+
+# -- lineage and task views ------------------------------------------------
+
+def table_readers_writers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lineage.table_readers_writers(_tables(spark, base_dir).lineage)
+
+
+def multi_writer_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lineage.multi_writer_tables(_tables(spark, base_dir).lineage)
+
+
+def job_table_handoffs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lineage.job_table_handoffs(_tables(spark, base_dir).lineage)
+
+
+def table_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lineage.table_freshness(_tables(spark, base_dir).lineage)
+
+
+def approx_table_reader_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lineage.approx_table_reader_counts(_tables(spark, base_dir).lineage)
+
+
+def dangling_task_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return task_graph.dangling_task_dependencies(_tables(spark, base_dir).tasks)
