@@ -172,10 +172,20 @@ def _keyed(df: DataFrame, op: str, param: Column | None = None) -> DataFrame:
                      F.col("report").alias("a_report"))
 
 
-def _history_answers(spark, valid: DataFrame, runs: DataFrame) -> DataFrame:
+def _batch_bounds(valid: DataFrame):
+    """Largest history depth, number of distinct lookbacks and the largest
+    lookback of the batch, in one small aggregate over the requests."""
+    op = F.col("op")
+    row = valid.agg(
+        F.max(F.when((op == "run_history") & (F.col("n") > 0), F.col("n"))).alias("max_n"),
+        F.countDistinct(F.when(op == "failed_jobs", F.col("hours"))).alias("n_hours"),
+        F.max(F.when(op == "failed_jobs", F.col("hours"))).alias("max_h")).first()
+    return row["max_n"], row["n_hours"], row["max_h"]
+
+
+def _history_answers(spark, valid: DataFrame, runs: DataFrame, max_n) -> DataFrame:
     wanted = valid.where((F.col("op") == "run_history") & (F.col("n") > 0)).select(
         F.col("job_ref").alias("job_id"), "n").distinct()
-    max_n = wanted.agg(F.max("n")).first()[0]
     if max_n is None:
         return _keyed(spark.createDataFrame([], "job_id string, report string"), "run_history")
     src = runs.join(wanted.select("job_id").distinct(), "job_id", "left_semi")
@@ -205,11 +215,9 @@ def _sla_answers(valid: DataFrame, runs: DataFrame) -> DataFrame:
     return _keyed(rep, "sla_check", F.col("expected_seconds"))
 
 
-def _failure_answers(spark, valid: DataFrame, tables: GovernanceTables, as_of: Column
-                     ) -> DataFrame:
+def _failure_answers(spark, valid: DataFrame, tables: GovernanceTables, as_of: Column,
+                     n_hours, max_h) -> DataFrame:
     hours = valid.where(F.col("op") == "failed_jobs").select("hours").distinct()
-    stats = hours.agg(F.count(F.lit(1)), F.max("hours")).first()
-    n_hours, max_h = stats[0], stats[1]
     if not n_hours:
         return _keyed(spark.createDataFrame([], "job_id string, report string"), "failed_jobs")
     # Loosest cutoff of the batch, as a literal so it reaches the Parquet scan.
@@ -236,8 +244,11 @@ def answer_requests(requests: DataFrame, tables: GovernanceTables, as_of=None) -
     """
     spark = requests.sparkSession
     as_of_col = lookups.as_of_column(as_of) if as_of is not None else config.snapshot_time(spark)
-    prepared = prepare_requests(requests, tables.jobs)
+    # One row per request, used by every lookup branch below: kept in memory
+    # (recomputed from the request table if an executor is lost).
+    prepared = prepare_requests(requests, tables.jobs).persist()
     valid = prepared.where(F.col("error").isNull() & ~F.col("name_missing"))
+    max_n, n_hours, max_h = _batch_bounds(valid)
 
     def semi(df, op):
         return df.join(_requested(valid, op), "job_id", "left_semi")
@@ -254,9 +265,9 @@ def answer_requests(requests: DataFrame, tables: GovernanceTables, as_of=None) -
         _keyed(reports.lineage_report(
             semi(lookups.job_lineage(tables.lineage, ordered=False), "table_lineage")),
             "table_lineage"),
-        _history_answers(spark, valid, tables.runs),
+        _history_answers(spark, valid, tables.runs, max_n),
         _sla_answers(valid, tables.runs),
-        _failure_answers(spark, valid, tables, as_of_col),
+        _failure_answers(spark, valid, tables, as_of_col, n_hours, max_h),
     ]
     answers = parts[0]
     for p in parts[1:]:
