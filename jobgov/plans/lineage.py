@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobgov.functions import present
+from jobgov.operators import graph
 
 
 def job_events(lineage: DataFrame) -> DataFrame:
@@ -97,3 +98,34 @@ def approx_table_reader_counts(lineage: DataFrame, rsd: float = 0.01) -> DataFra
     return reads(lineage).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("read_events"),
         F.approx_count_distinct("job_id", rsd).alias("reader_jobs"))
+
+
+def lineage_downstream_impact(lineage: DataFrame) -> DataFrame:
+    """Per source table: distinct tables reachable downstream and the
+    farthest least-hop distance among them."""
+    reach = graph.closure(table_edges(lineage))
+    return reach.groupBy(F.col("src").alias("table_name")).agg(
+        F.count(F.lit(1)).alias("downstream_tables"),
+        F.max("hops").cast("int").alias("max_hops"))
+
+
+def table_lineage_depth(lineage: DataFrame) -> DataFrame:
+    """Least number of edges from a raw table (never a target) to each table."""
+    return graph.distance_from_roots(table_edges(lineage)).select(
+        F.col("node").alias("table_name"), F.col("depth").cast("int").alias("depth"))
+
+
+def lineage_cycles(lineage: DataFrame) -> DataFrame:
+    """Tables that feed back into themselves, with the size of their cycle set."""
+    return graph.cycle_members(table_edges(lineage)).select(
+        F.col("node").alias("table_name"), "cycle_size")
+
+
+def job_flow_components(lineage: DataFrame) -> DataFrame:
+    """Jobs connected through tables they hand to each other, grouped: the
+    component id is the smallest job id of the group."""
+    links = job_table_handoffs(lineage).select(
+        F.col("upstream_job_id").alias("src"), F.col("downstream_job_id").alias("dst")).distinct()
+    return graph.connected_components(links).select(
+        F.col("node").alias("job_id"), F.col("component").alias("component_id"),
+        F.col("size").alias("component_size"))

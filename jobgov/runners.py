@@ -258,3 +258,33 @@ def approx_table_reader_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dangling_task_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
     return task_graph.dangling_task_dependencies(_tables(spark, base_dir).tasks)
+
+
+# -- dependency graphs -----------------------------------------------------
+
+def task_upstream_closure(spark: SparkSession, base_dir: str) -> DataFrame:
+    return task_graph.task_upstream_closure(_tables(spark, base_dir).tasks)
+
+
+def task_dependency_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return task_graph.task_dependency_levels(_tables(spark, base_dir).tasks)
+
+
+def task_dependency_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return task_graph.task_dependency_cycles(_tables(spark, base_dir).tasks)
+
+
+def lineage_downstream_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lineage.lineage_downstream_impact(_tables(spark, base_dir).lineage)
+
+
+def table_lineage_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lineage.table_lineage_depth(_tables(spark, base_dir).lineage)
+
+
+def lineage_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lineage.lineage_cycles(_tables(spark, base_dir).lineage)
+
+
+def job_flow_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lineage.job_flow_components(_tables(spark, base_dir).lineage)
