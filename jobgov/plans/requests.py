@@ -50,13 +50,14 @@ MAX_GROUP_LIMIT = 1000
 
 def fill_request_defaults(requests: DataFrame) -> DataFrame:
     """Default thread and lookup parameters; every other value unchanged."""
+    extra = [c for c in ("context_job_id",) if c in requests.columns]
     return requests.select(
         "request_id",
         F.coalesce(F.col("thread_id"), F.lit(DEFAULT_THREAD)).alias("thread_id"),
         "op", "job_id", "job_name",
         F.coalesce(F.col("n"), F.lit(config.HISTORY_DEPTH)).cast("int").alias("n"),
         F.coalesce(F.col("hours"), F.lit(config.LOOKBACK_HOURS)).cast("int").alias("hours"),
-        "expected_seconds")
+        "expected_seconds", *extra)
 
 
 def _with_resolution(requests: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -86,7 +87,13 @@ def _context_window(thread: str = "thread", order: str = "request_id"):
 
 
 def _with_context(resolved: DataFrame) -> DataFrame:
-    """Adds own_ref and context_job_id; expects thread_id already defaulted."""
+    """Adds own_ref and context_job_id; expects thread_id already defaulted.
+
+    Requests that already carry ``context_job_id`` (computed by a stream
+    that keeps thread context as state) keep it.
+    """
+    if "context_job_id" in resolved.columns:
+        return resolved.withColumn("own_ref", _own_reference())
     return (resolved
             .withColumn("own_ref", _own_reference())
             .withColumn("context_job_id",

@@ -16,6 +16,8 @@ from jobgov import config
 from jobgov.plans import catalog_health, lineage, lookups, reports, requests, routing, task_graph
 from jobgov.session import configure
 from jobgov.sources.tables import GovernanceTables, read_table
+from jobgov.streaming import jobs as stream_jobs
+from jobgov.streaming.sources import run_folder
 
 
 def _tables(spark: SparkSession, base_dir: str) -> GovernanceTables:
@@ -288,3 +290,67 @@ def lineage_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def job_flow_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return lineage.job_flow_components(_tables(spark, base_dir).lineage)
+
+
+# -- streams, run over everything available --------------------------------
+
+def _run_stream(spark: SparkSession, name: str, start) -> str:
+    out = run_folder(spark, name)
+    start(out).awaitTermination()
+    return out
+
+
+def failure_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    out = _run_stream(spark, "failure-alerts", lambda o: stream_jobs.start_failure_alerts(
+        spark, base_dir, t.jobs, o))
+    return stream_jobs.read_failure_alerts(spark, out)
+
+
+def latest_status_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    out = _run_stream(spark, "latest-status", lambda o: stream_jobs.start_latest_status(
+        spark, base_dir, o))
+    return stream_jobs.read_latest_status(spark, out)
+
+
+def sla_verdict_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    out = _run_stream(spark, "sla-verdicts", lambda o: stream_jobs.start_latest_status(
+        spark, base_dir, o, completed_only=True))
+    return stream_jobs.read_sla_verdicts(spark, out, config.SLA_SECONDS)
+
+
+def lineage_edge_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    out = _run_stream(spark, "lineage-edges", lambda o: stream_jobs.start_lineage_edges(
+        spark, base_dir, o))
+    return stream_jobs.read_lineage_edges(spark, out)
+
+
+def hourly_failure_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    out = _run_stream(spark, "hourly-failures", lambda o: stream_jobs.start_hourly_failure_counts(
+        spark, base_dir, o))
+    return stream_jobs.read_hourly_failure_counts(spark, out)
+
+
+def timeline_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    out = _run_stream(spark, "timeline-ingest", lambda o: stream_jobs.start_timeline_ingest(
+        spark, base_dir, o))
+    return stream_jobs.read_timeline_ingest(spark, out)
+
+
+def answer_request_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    out = _run_stream(spark, "request-answers", lambda o: stream_jobs.start_request_answers(
+        spark, base_dir, t, o, as_of=config.snapshot_time(spark)))
+    return stream_jobs.read_request_answers(spark, out)
+
+
+def answer_question_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    out = _run_stream(spark, "question-answers", lambda o: stream_jobs.start_request_answers(
+        spark, base_dir, t, o, questions=True, as_of=config.snapshot_time(spark)))
+    return stream_jobs.read_request_answers(spark, out)
