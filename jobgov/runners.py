@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobgov import config
-from jobgov.plans import catalog_health, lineage, lookups, reports, requests, routing, task_graph
+from jobgov.plans import catalog_health, current_state, lineage, lookups, reports, requests, routing, task_graph
 from jobgov.session import configure
+from jobgov.sources import load
 from jobgov.sources.tables import GovernanceTables, read_table
 from jobgov.streaming import jobs as stream_jobs
 from jobgov.streaming.sources import run_folder
@@ -354,3 +355,24 @@ def answer_question_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out = _run_stream(spark, "question-answers", lambda o: stream_jobs.start_request_answers(
         spark, base_dir, t, o, questions=True, as_of=config.snapshot_time(spark)))
     return stream_jobs.read_request_answers(spark, out)
+
+
+# -- loading and current-state tables --------------------------------------
+
+def load_governance_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return load.load_governance_tables(spark, base_dir, run_folder(spark, "governance-tables"))
+
+
+def current_jobs_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The job change log merged as one batch into a fresh current-jobs table."""
+    root = run_folder(spark, "current-jobs")
+    current_state.merge_jobs_batch(spark, root, _tables(spark, base_dir).jobs)
+    return current_state.current_jobs_table(spark, root)
+
+
+def current_tasks_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The task change log merged as one batch into a fresh current-tasks table."""
+    root = run_folder(spark, "current-tasks")
+    current_state.merge_tasks_batch(spark, root, _tables(spark, base_dir).tasks)
+    return current_state.current_tasks_table(spark, root)
