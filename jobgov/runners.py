@@ -11,9 +11,11 @@ measured from the governance snapshot time (:mod:`jobgov.config`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobgov import config
-from jobgov.plans import catalog_health, current_state, lineage, lookups, reports, requests, routing, task_graph
+from jobgov.plans import (catalog_health, current_state, learning, lineage, lookups, reports,
+                          requests, routing, task_graph)
 from jobgov.session import configure
 from jobgov.sources import load
 from jobgov.sources.tables import GovernanceTables, read_table
@@ -376,3 +378,26 @@ def current_tasks_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "current-tasks")
     current_state.merge_tasks_batch(spark, root, _tables(spark, base_dir).tasks)
     return current_state.current_tasks_table(spark, root)
+
+
+# -- learned estimates -----------------------------------------------------
+
+def run_failure_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores of the last month before the snapshot, learned from earlier rows."""
+    t = _tables(spark, base_dir)
+    snap = config.snapshot_time(spark)
+    start = F.add_months(F.to_date(snap), -1).cast("timestamp")
+    return learning.run_failure_risk(t.runs, t.jobs, score_from=start, score_until=snap)
+
+
+def duration_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.duration_forecast(_tables(spark, base_dir).runs)
+
+
+def run_duration_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.run_duration_anomalies(_tables(spark, base_dir).runs)
+
+
+def learned_question_routing(spark: SparkSession, base_dir: str) -> DataFrame:
+    routes, _ = routing.learned_routing(read_questions(spark, base_dir))
+    return routes
