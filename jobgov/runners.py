@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobgov import config
 from jobgov.plans import (catalog_health, current_state, learning, lineage, lookups, reports,
-                          requests, routing, task_graph)
+                          requests, routing, schedules, task_graph)
 from jobgov.session import configure
 from jobgov.sources import load
 from jobgov.sources.tables import GovernanceTables, read_table
@@ -401,3 +401,18 @@ def run_duration_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 def learned_question_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     routes, _ = routing.learned_routing(read_questions(spark, base_dir))
     return routes
+
+
+# -- schedules ---------------------------------------------------------------
+
+def next_scheduled_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return schedules.next_scheduled_runs(t.jobs, config.snapshot_time(spark))
+
+
+def missed_schedule_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missed fire times in the month before the snapshot."""
+    t = _tables(spark, base_dir)
+    snap = config.snapshot_time(spark)
+    start = F.add_months(F.to_date(snap), -1).cast("timestamp")
+    return schedules.missed_schedule_runs(t.jobs, t.runs, start, snap)
