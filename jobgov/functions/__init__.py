@@ -3,6 +3,7 @@
 from jobgov.functions.values import (
     FAILURE_STATES,
     bool_text,
+    failed,
     first_non_empty,
     is_failure,
     joined_keys,
@@ -15,6 +16,7 @@ from jobgov.functions.values import (
 __all__ = [
     "FAILURE_STATES",
     "bool_text",
+    "failed",
     "first_non_empty",
     "is_failure",
     "joined_keys",

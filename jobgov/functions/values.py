@@ -41,6 +41,12 @@ def is_failure(c) -> Column:
     return F.coalesce(_c(c).isin(*FAILURE_STATES), F.lit(False))
 
 
+def failed(c) -> Column:
+    """Filter form of :func:`is_failure`: a plain ``IN`` that reaches the
+    Parquet scan as a pushed filter (null rows drop out of a filter anyway)."""
+    return _c(c).isin(*FAILURE_STATES)
+
+
 def joined_keys(c) -> Column:
     """Non-null elements of a key list joined with ', ', '' when none."""
     return F.coalesce(F.array_join(_c(c), ", "), F.lit(""))

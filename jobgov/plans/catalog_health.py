@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobgov import config
-from jobgov.functions import first_non_empty, is_failure, present
+from jobgov.functions import failed, first_non_empty, is_failure, present
 from jobgov.plans import lookups
 from jobgov.plans.versions import RUN_ORDER, current_jobs, latest_runs, live_jobs
 
@@ -183,9 +183,9 @@ def consecutive_failures(runs: DataFrame) -> DataFrame:
     done = runs.where(F.col("result_state").isNotNull())
     barrier = (done.where(~is_failure("result_state"))
                .groupBy("job_id").agg(F.max(_order_struct()).alias("barrier")))
-    failed = done.where(is_failure("result_state")).select(
+    failed_rows = done.where(failed("result_state")).select(
         "job_id", "period_start_time", _order_struct().alias("o"))
-    streak = (failed.join(barrier, "job_id", "left")
+    streak = (failed_rows.join(barrier, "job_id", "left")
               .where(F.col("barrier").isNull() | (F.col("o") > F.col("barrier"))))
     return streak.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("failure_streak"),
@@ -253,6 +253,6 @@ def approx_top_failing_jobs(runs: DataFrame, k: int = 20) -> DataFrame:
     Counting is exact and cheap (a partial aggregate per job); the top-k is a
     bounded ordered take, so only k rows per partition reach the driver.
     """
-    counts = (runs.where(is_failure("result_state")).groupBy("job_id")
+    counts = (runs.where(failed("result_state")).groupBy("job_id")
               .agg(F.count(F.lit(1)).alias("failure_rows")))
     return counts.orderBy(F.col("failure_rows").desc(), F.col("job_id")).limit(int(k))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobgov.functions import first_non_empty, is_failure, joined_keys, null_as_zero
+from jobgov.functions import failed, first_non_empty, joined_keys, null_as_zero
 from jobgov.operators.latest import top_n_per_key
 from jobgov.plans.versions import RUN_ORDER, current_jobs, latest_runs, live_jobs, live_tasks
 
@@ -72,7 +72,7 @@ def run_history(runs: DataFrame, n: int = 5, job_id: str | None = None) -> DataF
 def failed_rows(runs: DataFrame, hours: int = 24, as_of=None) -> DataFrame:
     """Failed timeline rows starting at or after ``as_of`` minus ``hours``."""
     cutoff = as_of_column(as_of) - F.make_dt_interval(F.lit(0), F.lit(int(hours)))
-    return runs.where(is_failure("result_state") & (F.col("period_start_time") >= cutoff))
+    return runs.where(failed("result_state") & (F.col("period_start_time") >= cutoff))
 
 
 def job_labels(jobs: DataFrame) -> DataFrame:
@@ -87,9 +87,9 @@ def recent_failures(runs: DataFrame, jobs: DataFrame, hours: int = 24, as_of=Non
                     ordered: bool = True) -> DataFrame:
     """Failed timeline rows in the lookback, labeled by current job name
     (or by id when the job is unknown or unnamed), newest first."""
-    failed = failed_rows(runs, hours, as_of).select(
+    rows = failed_rows(runs, hours, as_of).select(
         "job_id", "result_state", "period_start_time", "termination_code")
-    out = (failed.join(job_labels(jobs), "job_id", "left")
+    out = (rows.join(job_labels(jobs), "job_id", "left")
            .select("job_id", F.coalesce("label", "job_id").alias("job_label"),
                    "result_state", "period_start_time", "termination_code"))
     if ordered:
