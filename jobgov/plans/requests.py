@@ -101,12 +101,16 @@ def _with_context(resolved: DataFrame) -> DataFrame:
                             _context_window("thread_id"))))
 
 
-def thread_context(requests: DataFrame, jobs: DataFrame) -> DataFrame:
-    """For each request, the last job referenced earlier in its thread."""
-    slim = requests.select(
-        "request_id", F.coalesce("thread_id", F.lit(DEFAULT_THREAD)).alias("thread_id"),
-        "job_id", "job_name")
-    ctx = _with_context(_with_resolution(slim, jobs))
+def thread_context(requests: DataFrame, jobs: DataFrame,
+                   history: DataFrame | None = None) -> DataFrame:
+    """For each request, the last job referenced earlier in its thread
+    (including requests of earlier batches given as ``history``)."""
+    def slim(df):
+        return df.select(
+            "request_id", F.coalesce("thread_id", F.lit(DEFAULT_THREAD)).alias("thread_id"),
+            "job_id", "job_name")
+    marked = _with_history(slim(requests), None if history is None else slim(history))
+    ctx = _with_context(_with_resolution(marked, jobs)).where(~F.col("__earlier"))
     return ctx.select("request_id", F.col("thread_id").alias("thread"), "context_job_id")
 
 
@@ -123,10 +127,28 @@ def _error_code() -> Column:
                   F.lit("negative_n")))
 
 
-def prepare_requests(requests: DataFrame, jobs: DataFrame) -> DataFrame:
+def _with_history(requests: DataFrame, history: DataFrame | None) -> DataFrame:
+    """Requests of earlier batches, marked, ahead of this batch's, so that
+    thread context carries over; the caller drops them after the window."""
+    now = requests.withColumn("__earlier", F.lit(False))
+    if history is None:
+        return now
+    cols = [c for c in now.columns if c != "__earlier"]
+    return now.unionByName(history.select(*cols).withColumn("__earlier", F.lit(True)))
+
+
+def prepare_requests(requests: DataFrame, jobs: DataFrame,
+                     history: DataFrame | None = None) -> DataFrame:
     """Defaults, resolution, context, validation and the job reference of
-    every request, one row each."""
-    base = _with_context(_with_resolution(fill_request_defaults(requests), jobs))
+    every request, one row each.
+
+    ``history`` holds requests answered in earlier batches (same columns,
+    smaller request ids); they set thread context and are then dropped.
+    """
+    earlier = None if history is None else fill_request_defaults(history)
+    marked = _with_history(fill_request_defaults(requests), earlier)
+    base = _with_context(_with_resolution(marked, jobs))
+    base = base.where(~F.col("__earlier")).drop("__earlier")
     op = F.col("op")
     by_name = F.col("job_id").isNull() & F.col("job_name").isNotNull()
     job_ref = (F.when(op == "job_id", F.col("resolved_job_id"))
@@ -243,17 +265,19 @@ def _failure_answers(spark, valid: DataFrame, tables: GovernanceTables, as_of: C
     return _keyed(rep, "failed_jobs", F.col("hours"))
 
 
-def answer_requests(requests: DataFrame, tables: GovernanceTables, as_of=None) -> DataFrame:
+def answer_requests(requests: DataFrame, tables: GovernanceTables, as_of=None,
+                    history: DataFrame | None = None) -> DataFrame:
     """One answer per request: request_id, thread_id, op, job_id, status, answer.
 
     ``status`` is 'ok', 'not_found' or 'error'; ``answer`` holds the report,
-    the not-found message or the error text.
+    the not-found message or the error text.  ``history`` (requests of
+    earlier batches) only supplies thread context.
     """
     spark = requests.sparkSession
     as_of_col = lookups.as_of_column(as_of) if as_of is not None else config.snapshot_time(spark)
     # One row per request, used by every lookup branch below: kept in memory
     # (recomputed from the request table if an executor is lost).
-    prepared = prepare_requests(requests, tables.jobs).persist()
+    prepared = prepare_requests(requests, tables.jobs, history).persist()
     valid = prepared.where(F.col("error").isNull() & ~F.col("name_missing"))
     max_n, n_hours, max_h = _batch_bounds(valid)
 
