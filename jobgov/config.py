@@ -20,10 +20,6 @@ LOOKBACK_HOURS = 24        # failure lookback
 SLA_SECONDS = 900          # duration limit of the SLA check
 STALE_DAYS = 7             # a scheduled job with no run for this long is stale
 
-# Largest number of distinct values broadcast to the executors as a lookup
-# side.  Above it the jobs fall back to shuffled joins.
-BROADCAST_ROWS = 100_000
-
 
 def snapshot_time(spark: SparkSession) -> Column:
     """The instant lookbacks are measured from, as a timestamp column."""

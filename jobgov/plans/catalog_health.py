@@ -256,3 +256,16 @@ def approx_top_failing_jobs(runs: DataFrame, k: int = 20) -> DataFrame:
     counts = (runs.where(failed("result_state")).groupBy("job_id")
               .agg(F.count(F.lit(1)).alias("failure_rows")))
     return counts.orderBy(F.col("failure_rows").desc(), F.col("job_id")).limit(int(k))
+
+
+def owner_failure_digest(runs: DataFrame, jobs: DataFrame,
+                         hours: int = config.LOOKBACK_HOURS, as_of=None) -> DataFrame:
+    """Recent failures rolled up per job owner, one notification per owner:
+    creator, failing jobs, failed rows, the failing job ids (sorted) and the
+    newest failure.  Jobs unknown to the job table roll up under 'Unknown'."""
+    rows = failures_with_creators(runs, jobs, hours, as_of)
+    return (rows.groupBy(F.coalesce("creator", F.lit("Unknown")).alias("creator"))
+            .agg(F.countDistinct("job_id").alias("failing_jobs"),
+                 F.count(F.lit(1)).alias("failure_rows"),
+                 F.array_sort(F.collect_set("job_id")).alias("job_ids"),
+                 F.max("period_start_time").alias("latest_failure")))

@@ -244,20 +244,41 @@ def _sla_answers(valid: DataFrame, runs: DataFrame) -> DataFrame:
     return _keyed(rep, "sla_check", F.col("expected_seconds"))
 
 
+BANDS = 64   # at most this many join keys per requested lookback
+
+
 def _failure_answers(spark, valid: DataFrame, tables: GovernanceTables, as_of: Column,
                      n_hours, max_h) -> DataFrame:
+    """Failure reports for every distinct lookback of the batch.
+
+    A failure belongs to the report of lookback h when it started within h
+    hours of ``as_of``, i.e. when its age in whole hours (rounded up) is at
+    most h.  Ages are cut into at most ``BANDS`` bands; each lookback is
+    exploded into the bands it covers and joined on the band (an equi-join,
+    so neither side needs to be broadcast), then filtered exactly.  Every
+    joined row is a line of the report it lands in.
+    """
     hours = valid.where(F.col("op") == "failed_jobs").select("hours").distinct()
     if not n_hours:
         return _keyed(spark.createDataFrame([], "job_id string, report string"), "failed_jobs")
     # Loosest cutoff of the batch, as a literal so it reaches the Parquet scan.
     failures = lookups.recent_failures(tables.runs, tables.jobs, hours=int(max_h), as_of=as_of,
                                        ordered=False)
-    cutoff = as_of - F.make_dt_interval(F.lit(0), F.col("hours"))
-    if n_hours <= config.BROADCAST_ROWS:
-        hours = F.broadcast(hours)
-    # One output row per (requested lookback, failure inside it): the lines of
-    # that lookback's report and nothing more.
-    lines = failures.join(hours, F.col("period_start_time") >= cutoff, "inner")
+    age = F.ceil((F.unix_micros(as_of) - F.unix_micros("period_start_time")) / F.lit(3600e6))
+    aged = failures.withColumn("age", age.cast("bigint"))
+    lo, hi = aged.agg(F.min("age"), F.max("age")).first()
+    if lo is None:
+        lines = aged.withColumn("hours", F.lit(None).cast("int"))
+    else:
+        width = max(1, -(-(hi - lo + 1) // BANDS))
+        band = F.floor((F.col("age") - F.lit(lo)) / F.lit(width))
+        top = F.floor((F.least(F.col("hours").cast("bigint"), F.lit(hi)) - F.lit(lo))
+                      / F.lit(width))
+        probes = hours.select("hours", F.explode(
+            F.when(F.col("hours") >= F.lit(lo), F.sequence(F.lit(0).cast("bigint"), top))
+            .otherwise(F.array().cast("array<bigint>"))).alias("band"))
+        lines = (aged.withColumn("band", band).join(probes, "band")
+                 .where(F.col("age") <= F.col("hours")))
     body = lines.groupBy("hours").agg(
         reports._lines(reports.failure_order(), reports.failure_block()).alias("body"))
     rep = body.select(F.lit(None).cast("string").alias("job_id"), "hours",

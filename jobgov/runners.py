@@ -416,3 +416,9 @@ def missed_schedule_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     snap = config.snapshot_time(spark)
     start = F.add_months(F.to_date(snap), -1).cast("timestamp")
     return schedules.missed_schedule_runs(t.jobs, t.runs, start, snap)
+
+
+def owner_failure_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return catalog_health.owner_failure_digest(t.runs, t.jobs, config.LOOKBACK_HOURS,
+                                               config.snapshot_time(spark))
