@@ -41,11 +41,16 @@ def build_session(master: str | None = None, app_name: str = "jobgov",
     return configure(builder.getOrCreate())
 
 
+class CheckpointDirMissing(RuntimeError):
+    """A cluster session names no shared checkpoint folder."""
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session.
+    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``).
 
-    When the session names none (a local test session), a fresh private
-    folder is created and registered; a cluster session always names one.
+    Only a local-mode session that names none gets a fresh private folder;
+    on a cluster a machine-local folder would be lost with its executor, so
+    the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,6 +58,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise CheckpointDirMissing(
+                f"set {CHECKPOINT_CONF} to a folder on shared storage (HDFS, object store)")
         conf = tempfile.mkdtemp(prefix="jobgov-ckpt-")
         os.makedirs(conf, exist_ok=True)
     sc.setCheckpointDir(conf)
