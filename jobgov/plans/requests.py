@@ -25,7 +25,7 @@ from jobgov import config
 from jobgov.functions import py_text
 from jobgov.plans import lookups, reports
 from jobgov.plans.versions import RUN_ORDER, latest_runs
-from jobgov.operators.latest import rank_per_key, top_n_per_key
+from jobgov.operators.latest import top_n_per_key
 from jobgov.sources.tables import GovernanceTables
 
 # Lookup names a request may ask for.
@@ -43,8 +43,7 @@ ERRORS = {
     "negative_n": "Cannot answer: the number of runs must not be negative",
 }
 
-# Above this many rows per job a history request falls back from a bounded
-# per-job top-n (limited on both sides of the shuffle) to a full ranking.
+# Spark's default bound up to which a per-group limit is planned.
 MAX_GROUP_LIMIT = 1000
 
 
@@ -218,10 +217,12 @@ def _history_answers(spark, valid: DataFrame, runs: DataFrame, max_n) -> DataFra
     if max_n is None:
         return _keyed(spark.createDataFrame([], "job_id string, report string"), "run_history")
     src = runs.join(wanted.select("job_id").distinct(), "job_id", "left_semi")
-    if max_n <= MAX_GROUP_LIMIT:
-        ranked = top_n_per_key(src, ["job_id"], RUN_ORDER, int(max_n), rank_col="run_rank")
-    else:
-        ranked = rank_per_key(src, ["job_id"], RUN_ORDER, rank_col="run_rank")
+    # Spark limits each group on both sides of the shuffle only for literal
+    # bounds up to this threshold; raise it to the batch's deepest history.
+    conf = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if int(spark.conf.get(conf, str(MAX_GROUP_LIMIT))) < int(max_n):
+        spark.conf.set(conf, str(int(max_n)))
+    ranked = top_n_per_key(src, ["job_id"], RUN_ORDER, int(max_n), rank_col="run_rank")
     rows = (ranked.join(wanted, "job_id").where(F.col("run_rank") <= F.col("n"))
             .select("job_id", "n", F.col("run_rank").cast("int").alias("run_rank"), "run_id",
                     "result_state", "trigger_type", "period_start_time",

@@ -84,3 +84,17 @@ def test_results_do_not_depend_on_partitioning(tables, parts):
                lambda t: lookups.job_ids_by_name(t.jobs),
                lambda t: lookups.job_schedules(t.jobs)):
         assert_same_rows(spark_rows(fn(shuffled)), spark_rows(fn(tables)))
+
+
+def test_deep_history_requests_keep_the_group_limit(spark, tables):
+    # Made-up requests for the test: one history deeper than Spark's default limit.
+    reqs = spark.createDataFrame(
+        [(1, "t", "run_history", "900006429576152", None, 1500, None, None)],
+        "request_id bigint, thread_id string, op string, job_id string, job_name string, "
+        "n int, hours int, expected_seconds bigint")
+    ans = requests.answer_requests(reqs, tables, as_of="2026-12-01 00:00:00")
+    assert "WindowGroupLimit" in plan(ans)
+    text = ans.first().answer
+    rows = tables.runs.where(F.col("job_id") == "900006429576152").count()
+    assert text.startswith("Last 1500 runs for job 900006429576152:")
+    assert text.count("\n  Run ") == min(1500, rows)
