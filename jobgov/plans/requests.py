@@ -303,8 +303,14 @@ def answer_requests(requests: DataFrame, tables: GovernanceTables, as_of=None,
     valid = prepared.where(F.col("error").isNull() & ~F.col("name_missing"))
     max_n, n_hours, max_h = _batch_bounds(valid)
 
+    # Every lookup reads only the jobs the batch asks about.  One list for all
+    # lookups keeps the filtered sources identical, so Spark reuses each
+    # table's filtered exchange across the lookups that read it.
+    asked = (valid.where(F.col("job_ref").isNotNull())
+             .select(F.col("job_ref").alias("job_id")).distinct())
+
     def semi(df, op):
-        return df.join(_requested(valid, op), "job_id", "left_semi")
+        return df.join(asked, "job_id", "left_semi")
 
     parts = [
         _keyed(reports.creator_report(lookups.job_creators(semi(tables.jobs, "job_creator"))),
