@@ -80,9 +80,49 @@ def _own_reference() -> Column:
     return F.coalesce(F.col("job_id"), F.col("resolved_job_id"))
 
 
-def _context_window(thread: str = "thread", order: str = "request_id"):
-    return (Window.partitionBy(thread).orderBy(order)
-            .rowsBetween(Window.unboundedPreceding, -1))
+# Request ids are cut into at most this many ranges for the thread-context scan.
+CONTEXT_SEGMENTS = 256
+
+
+def _segment_bounds(df: DataFrame) -> list[int]:
+    """Request ids splitting ``df`` into about CONTEXT_SEGMENTS equal ranges."""
+    probs = [i / CONTEXT_SEGMENTS for i in range(1, CONTEXT_SEGMENTS)]
+    bounds = df.approxQuantile("request_id", probs, 0.001) if probs else []
+    return sorted({int(b) for b in bounds})
+
+
+def _last_before(df: DataFrame, thread: str, value: str, out: str) -> DataFrame:
+    """Adds ``out``: the last non-null ``value`` of a smaller request_id in the
+    same ``thread``.
+
+    A two-level scan, so that no thread lands whole in one task: request ids
+    are cut into global ranges (segments); within each (thread, segment) a
+    running window gives the last value so far, and each segment's carry-in is
+    the last value of the thread's earlier segments, from a table of at most
+    one row per (thread, segment).
+    """
+    bounds = _segment_bounds(df)
+    seg = (F.size(F.filter(F.array(*[F.lit(b) for b in bounds]),
+                           lambda b: b < F.col("request_id")))
+           if bounds else F.lit(0))
+    rows = df.withColumn("__seg", seg)
+    local = (Window.partitionBy(thread, "__seg").orderBy("request_id")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("__local", F.last(value, ignorenulls=True).over(local))
+    seg_last = (rows.where(F.col(value).isNotNull())
+                .groupBy(thread, "__seg")
+                .agg(F.max(F.struct("request_id", value))[value].alias("__seg_last")))
+    earlier = (Window.partitionBy(thread).orderBy("__seg")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    # Every segment of a thread, so that one without values still passes on
+    # the last value of the segments before it.
+    segs = rows.select(thread, "__seg").distinct()
+    carry = (segs.join(seg_last, [thread, "__seg"], "left")
+             .select(thread, "__seg", F.last("__seg_last", ignorenulls=True).over(
+                 earlier).alias("__carry")))
+    return (rows.join(carry, [thread, "__seg"], "left")
+            .withColumn(out, F.coalesce("__local", "__carry"))
+            .drop("__seg", "__local", "__carry"))
 
 
 def _with_context(resolved: DataFrame) -> DataFrame:
@@ -93,11 +133,8 @@ def _with_context(resolved: DataFrame) -> DataFrame:
     """
     if "context_job_id" in resolved.columns:
         return resolved.withColumn("own_ref", _own_reference())
-    return (resolved
-            .withColumn("own_ref", _own_reference())
-            .withColumn("context_job_id",
-                        F.last("own_ref", ignorenulls=True).over(
-                            _context_window("thread_id"))))
+    return _last_before(resolved.withColumn("own_ref", _own_reference()),
+                        "thread_id", "own_ref", "context_job_id")
 
 
 def thread_context(requests: DataFrame, jobs: DataFrame,
