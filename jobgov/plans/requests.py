@@ -80,8 +80,11 @@ def _own_reference() -> Column:
     return F.coalesce(F.col("job_id"), F.col("resolved_job_id"))
 
 
-# Request ids are cut into at most this many ranges for the thread-context scan.
+# Request ids are cut into at most this many ranges for the thread-context
+# scan of request tables with more than SEGMENT_MIN_ROWS rows; smaller tables
+# use one running window per thread (one task sorts a million rows easily).
 CONTEXT_SEGMENTS = 256
+SEGMENT_MIN_ROWS = 1_000_000
 
 
 def _segment_bounds(df: DataFrame) -> list[int]:
@@ -101,6 +104,10 @@ def _last_before(df: DataFrame, thread: str, value: str, out: str) -> DataFrame:
     the last value of the thread's earlier segments, from a table of at most
     one row per (thread, segment).
     """
+    if df.select("request_id").count() <= SEGMENT_MIN_ROWS:
+        w = (Window.partitionBy(thread).orderBy("request_id")
+             .rowsBetween(Window.unboundedPreceding, -1))
+        return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
     bounds = _segment_bounds(df)
     seg = (F.size(F.filter(F.array(*[F.lit(b) for b in bounds]),
                            lambda b: b < F.col("request_id")))
