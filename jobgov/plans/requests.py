@@ -94,7 +94,8 @@ def _segment_bounds(df: DataFrame) -> list[int]:
     return sorted({int(b) for b in bounds})
 
 
-def _last_before(df: DataFrame, thread: str, value: str, out: str) -> DataFrame:
+def _last_before(df: DataFrame, thread: str, value: str, out: str,
+                 rows: int | None = None) -> DataFrame:
     """Adds ``out``: the last non-null ``value`` of a smaller request_id in the
     same ``thread``.
 
@@ -104,7 +105,7 @@ def _last_before(df: DataFrame, thread: str, value: str, out: str) -> DataFrame:
     the last value of the thread's earlier segments, from a table of at most
     one row per (thread, segment).
     """
-    if df.select("request_id").count() <= SEGMENT_MIN_ROWS:
+    if (rows if rows is not None else df.select("request_id").count()) <= SEGMENT_MIN_ROWS:
         w = (Window.partitionBy(thread).orderBy("request_id")
              .rowsBetween(Window.unboundedPreceding, -1))
         return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
@@ -112,28 +113,29 @@ def _last_before(df: DataFrame, thread: str, value: str, out: str) -> DataFrame:
     seg = (F.size(F.filter(F.array(*[F.lit(b) for b in bounds]),
                            lambda b: b < F.col("request_id")))
            if bounds else F.lit(0))
-    rows = df.withColumn("__seg", seg)
+    tagged = df.withColumn("__seg", seg)
     local = (Window.partitionBy(thread, "__seg").orderBy("request_id")
              .rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("__local", F.last(value, ignorenulls=True).over(local))
-    seg_last = (rows.where(F.col(value).isNotNull())
+    tagged = tagged.withColumn("__local", F.last(value, ignorenulls=True).over(local))
+    seg_last = (tagged.where(F.col(value).isNotNull())
                 .groupBy(thread, "__seg")
                 .agg(F.max(F.struct("request_id", value))[value].alias("__seg_last")))
     earlier = (Window.partitionBy(thread).orderBy("__seg")
                .rowsBetween(Window.unboundedPreceding, -1))
     # Every segment of a thread, so that one without values still passes on
     # the last value of the segments before it.
-    segs = rows.select(thread, "__seg").distinct()
+    segs = tagged.select(thread, "__seg").distinct()
     carry = (segs.join(seg_last, [thread, "__seg"], "left")
              .select(thread, "__seg", F.last("__seg_last", ignorenulls=True).over(
                  earlier).alias("__carry")))
-    return (rows.join(carry, [thread, "__seg"], "left")
+    return (tagged.join(carry, [thread, "__seg"], "left")
             .withColumn(out, F.coalesce("__local", "__carry"))
             .drop("__seg", "__local", "__carry"))
 
 
-def _with_context(resolved: DataFrame) -> DataFrame:
+def _with_context(resolved: DataFrame, rows: int | None = None) -> DataFrame:
     """Adds own_ref and context_job_id; expects thread_id already defaulted.
+    ``rows`` is the number of requests when the caller knows it.
 
     Requests that already carry ``context_job_id`` (computed by a stream
     that keeps thread context as state) keep it.
@@ -141,7 +143,12 @@ def _with_context(resolved: DataFrame) -> DataFrame:
     if "context_job_id" in resolved.columns:
         return resolved.withColumn("own_ref", _own_reference())
     return _last_before(resolved.withColumn("own_ref", _own_reference()),
-                        "thread_id", "own_ref", "context_job_id")
+                        "thread_id", "own_ref", "context_job_id", rows)
+
+
+def _count(requests: DataFrame, history: DataFrame | None) -> int:
+    """Rows of the request table(s), counted before any join (a cheap scan)."""
+    return requests.count() + (history.count() if history is not None else 0)
 
 
 def thread_context(requests: DataFrame, jobs: DataFrame,
@@ -153,7 +160,8 @@ def thread_context(requests: DataFrame, jobs: DataFrame,
             "request_id", F.coalesce("thread_id", F.lit(DEFAULT_THREAD)).alias("thread_id"),
             "job_id", "job_name")
     marked = _with_history(slim(requests), None if history is None else slim(history))
-    ctx = _with_context(_with_resolution(marked, jobs)).where(~F.col("__earlier"))
+    ctx = (_with_context(_with_resolution(marked, jobs), _count(requests, history))
+           .where(~F.col("__earlier")))
     return ctx.select("request_id", F.col("thread_id").alias("thread"), "context_job_id")
 
 
@@ -190,7 +198,8 @@ def prepare_requests(requests: DataFrame, jobs: DataFrame,
     """
     earlier = None if history is None else fill_request_defaults(history)
     marked = _with_history(fill_request_defaults(requests), earlier)
-    base = _with_context(_with_resolution(marked, jobs))
+    rows = None if "context_job_id" in requests.columns else _count(requests, history)
+    base = _with_context(_with_resolution(marked, jobs), rows)
     base = base.where(~F.col("__earlier")).drop("__earlier")
     op = F.col("op")
     by_name = F.col("job_id").isNull() & F.col("job_name").isNotNull()
