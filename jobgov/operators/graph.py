@@ -24,13 +24,6 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _on(group: Sequence[str], left: str, right: str, a: DataFrame, b: DataFrame):
-    cond = a[left] == b[right]
-    for g in group:
-        cond = cond & (a[g] == b[g])
-    return cond
-
-
 def closure(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """All pairs (src, dst) with dst reachable from src by one or more edges,
     with the least number of edges ``hops``.

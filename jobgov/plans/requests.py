@@ -241,10 +241,6 @@ def _not_found_text() -> Column:
     return out
 
 
-def _requested(valid: DataFrame, op: str) -> DataFrame:
-    return valid.where(F.col("op") == op).select(F.col("job_ref").alias("job_id")).distinct()
-
-
 def _keyed(df: DataFrame, op: str, param: Column | None = None) -> DataFrame:
     """Report rows keyed by (op, job key, parameter key) for the final join."""
     return df.select(F.lit(op).alias("a_op"),

@@ -13,11 +13,6 @@ from jobgov.operators import graph
 from jobgov.plans import lookups
 
 
-def current_task_keys(tasks: DataFrame) -> DataFrame:
-    """(job_id, task_key) of every current task."""
-    return lookups.current_tasks(tasks).select("job_id", "task_key")
-
-
 def dependency_edges(tasks: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Distinct (job_id, task_key, dep_key) for every non-null listed key."""
     cur = current if current is not None else lookups.current_tasks(tasks)

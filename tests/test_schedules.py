@@ -19,8 +19,8 @@ def field_values(text, lo, hi, names=None):
         if names:
             for n, v in names.items():
                 item = item.replace(n, str(v))
-        step = 1
-        if "/" in item:
+        step, stepped = 1, "/" in item
+        if stepped:
             item, s = item.split("/")
             step = int(s)
         if item in ("*", "?"):
@@ -29,7 +29,7 @@ def field_values(text, lo, hi, names=None):
             a, b = map(int, item.split("-"))
         else:
             a = int(item)
-            b = hi if step != 1 else a
+            b = hi if stepped else a
         out |= {v for v in range(a, b + 1, step) if lo <= v <= hi}
     return out
 
