@@ -127,7 +127,6 @@ def longest_path_levels(nodes: DataFrame, edges: DataFrame,
     nodes = nodes.select(*group, "node").distinct()
     known = _cut(nodes.join(out_deg, [*group, "node"], "left_anti")
                  .withColumn("level", F.lit(0)))
-    count = known.count()
     while True:
         lv = known.select(*group, F.col("node").alias("dst"), "level")
         agg = (e.join(lv, [*group, "dst"])
@@ -136,11 +135,9 @@ def longest_path_levels(nodes: DataFrame, edges: DataFrame,
         ready = (agg.join(out_deg, [*group, "node"]).where(F.col("done") == F.col("deg"))
                  .select(*group, "node", (F.col("top") + 1).alias("level")))
         new = _cut(ready.join(known, [*group, "node"], "left_anti"))
-        added = new.count()
-        if added == 0:
+        if new.isEmpty():
             break
         known = _cut(known.unionByName(new))
-        count += added
     return nodes.join(known, [*group, "node"], "left").select(
         *group, "node", F.col("level").cast("int").alias("level"))
 
@@ -150,7 +147,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``(node, component, size)`` where component is the smallest node id.
 
     Each round every node takes the smallest label among itself and its
-    neighbours; the loop stops when no label changes.
+    neighbours, then the label of its label (a label is always a node of the
+    same component, so this only shortcuts long chains); the loop stops when
+    no label changes.
     """
     e = edges.select("src", "dst")
     und = _cut(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -162,7 +161,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
                   .select(F.col("src").alias("node"), "label"))
         merged = (labels.unionByName(pulled).groupBy("node")
                   .agg(F.min("label").alias("label")))
-        merged = _cut(merged)
+        jumped = (merged.join(merged.select(F.col("node").alias("label"),
+                                            F.col("label").alias("label2")), "label", "left")
+                  .select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
+        merged = _cut(jumped)
         changed = (merged.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = merged

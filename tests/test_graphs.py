@@ -149,3 +149,18 @@ def test_job_flow_components(spark, base):
         comp = set(bfs(adj, n)) | {n}
         want.append((n, min(comp), len(comp)))
     assert_same_rows(spark_rows(runners.job_flow_components(spark, base)), want)
+
+
+def test_components_of_long_chains(spark):
+    from jobgov.operators.graph import connected_components
+
+    # Made-up graph for the test: two chains of 120 nodes and one separate pair.
+    edges = [(f"a{i:03d}", f"a{i + 1:03d}") for i in range(119)]
+    edges += [(f"b{i + 1:03d}", f"b{i:03d}") for i in range(119)]
+    edges += [("z1", "z0")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.node: (r.component, r.size) for r in connected_components(df).collect()}
+    assert len(got) == 242
+    assert all(v == ("a000", 120) for k, v in got.items() if k.startswith("a"))
+    assert all(v == ("b000", 120) for k, v in got.items() if k.startswith("b"))
+    assert got["z1"] == ("z0", 2) and got["z0"] == ("z0", 2)
