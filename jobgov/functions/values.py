@@ -56,10 +56,10 @@ def ts_text(c) -> Column:
     """Timestamp printed as ``yyyy-MM-dd HH:mm:ss[.ffffff]``; null prints None.
 
     The fraction appears only when it is not zero, with all six digits.
-    Requires a UTC session time zone (jobgov.session.configure).
+    The text is UTC whatever the session time zone.
     """
     c = _c(c)
-    base = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    base = F.date_format(F.to_utc_timestamp(c, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
     frac = F.pmod(F.unix_micros(c), F.lit(1_000_000))
     text = F.when(frac == 0, base).otherwise(
         F.concat(base, F.lit("."), F.lpad(frac.cast("string"), 6, "0")))

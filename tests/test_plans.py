@@ -98,3 +98,13 @@ def test_deep_history_requests_keep_the_group_limit(spark, tables):
     rows = tables.runs.where(F.col("job_id") == "900006429576152").count()
     assert text.startswith("Last 1500 runs for job 900006429576152:")
     assert text.count("\n  Run ") == min(1500, rows)
+
+
+def test_report_text_ignores_the_session_time_zone(spark, tables):
+    want = spark_rows(reports.status_report(lookups.latest_run_status(tables.runs)))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark_rows(reports.status_report(lookups.latest_run_status(tables.runs)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(got, want)
