@@ -48,7 +48,7 @@ def test_matches_a_search_word_by_word(spark):
 def test_changed_word_is_a_proximity_match(spark):
     item = [f"word{i}" for i in range(10)]
     changed = item[:5] + ["other"] + item[6:]
-    docs = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(changed)), (3, "word1")],
+    docs = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(changed)), (3, "word5 word5")],
                                  "doc_id long, text string")
     rows = {r.doc_id: [m.exact for m in r.matches] for r in find_benchmark_passages(
         docs, spark.createDataFrame([("q", " ".join(item))], "item_id string, text string")).collect()}
