@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobgov.llm import decontamination
+from jobgov.llm import decontamination, secret_scan, simhash
 from jobgov.llm.common import table
 
 
@@ -15,3 +15,13 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents hold passages of the benchmark, and how many of their words."""
     return decontamination.contamination(table(spark, base_dir, "documents"),
                                          table(spark, base_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The SimHash and near-duplicate group of every document."""
+    return simhash.near_duplicate_groups(table(spark, base_dir, "documents"))
+
+
+def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds secrets, openly or encoded."""
+    return secret_scan.secret_spans(table(spark, base_dir, "documents"))
