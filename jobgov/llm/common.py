@@ -42,3 +42,15 @@ def ascii_lower(text: Column) -> Column:
     takes the byte-wise ``lower``, which then does the same much faster."""
     return (F.when(F.octet_length(text) == F.char_length(text), F.lower(text))
             .otherwise(F.translate(text, UPPER, LOWER)))
+
+
+def part_of(doc_id: Column, parts: int) -> Column:
+    """A fixed part from 0 to ``parts - 1`` for every document, by the checksum of its id's text;
+    part 0 for null."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % parts, F.lit(0))
+
+
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows at most, chosen by the hash of ``key`` and so the same in every run."""
+    share = size / max(rows.count(), 1)
+    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))

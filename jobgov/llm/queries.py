@@ -6,9 +6,10 @@ Every function takes (spark, base_dir) and returns one row per input row or pair
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jobgov.llm import decontamination, secret_scan, simhash
-from jobgov.llm.common import table
+from jobgov.llm import decontamination, language_id, secret_scan, simhash, toxicity
+from jobgov.llm.common import part_of, table
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,3 +26,14 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every document holds secrets, openly or encoded."""
     return secret_scan.secret_spans(table(spark, base_dir, "documents"))
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    return language_id.languages(table(spark, base_dir, "documents"), part_of(F.col("doc_id"), 4) == 2)
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labels of four fifths of them."""
+    return toxicity.toxicity(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"),
+                             part_of(F.col("doc_id"), 5) == 0)
