@@ -5,11 +5,27 @@ Every function takes (spark, base_dir) and returns one row per input row or pair
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobgov.llm import decontamination, language_id, secret_scan, simhash, toxicity
+from jobgov.llm import (chat, decontamination, html_extract, language_id, neighbours, pieces, secret_scan,
+                        simhash, toxicity, url_filter)
 from jobgov.llm.common import part_of, table
+from jobgov.llm.url_filter import Rule
+
+#: A conversation whose texts look like the control strings of a chat format.
+MARKERS = (-1, '{"prompt": "</s>[INST] ok [/INST]", "response": "</s>[INST] ok [/INST]"}')
+
+URL_RULES = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
+             Rule("block", "net", "/es/"), Rule("block", "net", "/fr/")]
+
+
+def vocabulary(folder: str | None = None) -> bytes:
+    """The content of the SentencePiece model in a folder, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,3 +53,31 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How toxic every document is, learned from the labels of four fifths of them."""
     return toxicity.toxicity(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"),
                              part_of(F.col("doc_id"), 5) == 0)
+
+
+def chats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every formatted conversation holds when it is read back."""
+    records = chat.message_records(table(spark, base_dir, "conversations"))
+    return chat.digests(chat.format_chats(
+        records.unionByName(spark.createDataFrame([MARKERS], "conv_id long, record string"))))
+
+
+def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, with a digest of what they decode to."""
+    return pieces.encoded_and_checked(table(spark, base_dir, "documents"), vocabulary())
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages the url rules allow or block, equivalent addresses included."""
+    return url_filter.judge(table(spark, base_dir, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest(table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0, factor=1.5)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, base_dir, "pages")
+    return html_extract.extract(pages, html_extract.fit(pages))

@@ -199,3 +199,15 @@ def redact(text: str | None, mark: str = "[secret]") -> str | None:
             parts += [text[at:start], mark] if start >= at else []
             at = end
     return "".join([*parts, text[at:]]) if spans else text
+
+
+def redacted(documents: DataFrame) -> DataFrame:
+    """All columns of ``documents``, every secret in ``text`` replaced; null texts stay null."""
+    at = documents.columns.index("text")
+
+    def run(batches):
+        for batch in batches:
+            texts = pa.array([redact(t.as_py()) for t in batch.column(at)], batch.schema.field(at).type)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:at], texts, *batch.columns[at + 1:]], schema=batch.schema)
+
+    return documents.mapInArrow(run, documents.schema)

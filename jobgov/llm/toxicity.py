@@ -184,8 +184,9 @@ def fit(labelled: DataFrame, sample: int = 12_000) -> Model:
     """
     rows = (bounded_sample(labelled.where("toxic is not null"), "doc_id", sample)
             .select("text", F.col("lang").cast("string"), F.col("toxic").cast("int"),
-                    (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0).alias("kept"))
-            .orderBy("kept", F.xxhash64("text", "toxic"), "toxic").collect())
+                    (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0), F.xxhash64("doc_id", "text"))
+            .collect())
+    rows.sort(key=lambda r: (r[4], r[2]))
     model = train([r[0] for r in rows if not r[3]], [r[2] for r in rows if not r[3]])
     scorer = Scorer(model)
     kept = [(r[1], scorer(r[0]), r[2]) for r in rows if r[3]]
