@@ -11,6 +11,8 @@ import re
 
 import pyarrow.parquet as pq
 
+from tests import report_texts
+
 FAIL = ("ERROR", "FAILED", "TIMEDOUT")
 OPS = ("job_id", "job_creator", "job_status", "run_history", "failed_jobs", "sla_check",
        "job_tasks", "job_schedule", "table_lineage")
@@ -50,14 +52,6 @@ def by_newest(rows, order):
     return sorted(rows, key=lambda r: tuple(k(r[c]) for c in order), reverse=True)
 
 
-def text(v):
-    if v is None:
-        return "None"
-    if isinstance(v, bool):
-        return "True" if v else "False"
-    return str(v)
-
-
 class World:
     def __init__(self, base: str):
         self.jobs = load(base, "jobs")
@@ -82,34 +76,18 @@ class World:
         return min(ids) if ids else None
 
     def creator(self, job_id):
-        r = self.current.get(job_id)
-        if r is None:
-            return None
-        c = r["creator_user_name"] or r["run_as_user_name"] or r["creator_id"] or "Unknown"
-        return f"Job {job_id} was created by: {c}"
+        row = self.current.get(job_id)
+        names = [row[c] for c in ("creator_user_name", "run_as_user_name", "creator_id") if row[c]] if row else []
+        return report_texts.single("job_creator", row, creator=[*names, "Unknown"][0])
 
     def status(self, job_id):
-        r = newest(self.runs_by_id.get(job_id, []), RUN_ORDER)
-        if r is None:
-            return None
-        return (f"Job {job_id} latest run:\n"
-                f"  Status:   {text(r['result_state'])}\n"
-                f"  Trigger:  {text(r['trigger_type'])}\n"
-                f"  Started:  {text(r['period_start_time'])}\n"
-                f"  Ended:    {text(r['period_end_time'])}\n"
-                f"  Duration: {r['run_duration_seconds'] or 0}s")
+        return report_texts.single("job_status", newest(self.runs_by_id.get(job_id), RUN_ORDER))
 
     def history(self, job_id, n):
-        rows = by_newest(self.runs_by_id.get(job_id, []), RUN_ORDER)[:max(n, 0)]
-        if not rows:
-            return None
-        lines = [f"Last {n} runs for job {job_id}:\n"]
-        for i, r in enumerate(rows, 1):
-            lines.append(f"  Run {i}: {text(r['result_state'])} | "
-                         f"Started: {text(r['period_start_time'])} | "
-                         f"Duration: {r['run_duration_seconds'] or 0}s | "
-                         f"Termination: {text(r['termination_code'])}")
-        return "\n".join(lines)
+        newest_first = by_newest(self.runs_by_id.get(job_id, []), RUN_ORDER)
+        entries = [{**row, "rank": rank, "seconds": row["run_duration_seconds"] or 0}
+                   for rank, row in zip(range(1, n + 1), newest_first)]
+        return report_texts.listing("run_history", entries, n=n, job_id=job_id)
 
     def failures(self, hours, as_of):
         cutoff = as_of - dt.timedelta(hours=hours)
@@ -126,24 +104,15 @@ class World:
         return out
 
     def failure_report(self, hours, as_of):
-        rows = self.failures(hours, as_of)
-        if not rows:
-            return None
-        lines = [f"Failed jobs in last {hours} hours:\n"]
-        for _, label, state, at, reason in rows:
-            lines.append(f"  Job:    {text(label)}\n  State:  {text(state)}\n"
-                         f"  At:     {text(at)}\n  Reason: {text(reason)}\n")
-        return "\n".join(lines)
+        names = ("job_id", "label", "state", "at", "code")
+        return report_texts.listing("failed_jobs", [dict(zip(names, row)) for row in self.failures(hours, as_of)],
+                                    hours=hours)
 
     def sla(self, job_id, limit):
-        done = [r for r in self.runs_by_id.get(job_id, []) if r["result_state"] is not None]
-        r = newest(done, RUN_ORDER)
-        if r is None:
-            return None
-        d = r["run_duration_seconds"] or 0
-        verdict = "✅ COMPLIANT" if d <= limit else "❌ BREACHED"
-        return (f"SLA Check for job {job_id}:\n  Expected:  <= {limit}s\n  Actual:    {d}s\n"
-                f"  Status:    {text(r['result_state'])}\n  SLA:       {verdict}")
+        completed = [row for row in self.runs_by_id.get(job_id, ()) if row["result_state"] is not None]
+        row = newest(completed, RUN_ORDER)
+        late = row is not None and (row["run_duration_seconds"] or 0) > limit
+        return report_texts.single("sla_check", row, limit=limit, verdict="❌ BREACHED" if late else "✅ COMPLIANT")
 
     def current_tasks(self, job_id):
         live: dict[str, list] = {}
@@ -160,34 +129,19 @@ class World:
         return out
 
     def tasks_report(self, job_id):
-        cur = self.current_tasks(job_id)
-        if not cur:
-            return None
-        lines = [f"Tasks for job {job_id}:\n"]
-        for key in sorted(cur):
-            deps = cur[key]["depends_on_keys"] or []
-            joined = ", ".join(x for x in deps if x is not None) or "none"
-            lines.append(f"  Task: {key} | Depends on: {joined}")
-        return "\n".join(lines)
+        entries = [{"key": key, "needs": ", ".join(filter(lambda d: d is not None, row["depends_on_keys"] or ())) or "none"}
+                   for key, row in sorted(self.current_tasks(job_id).items())]
+        return report_texts.listing("job_tasks", entries, job_id=job_id)
 
     def schedule(self, job_id):
-        live = [r for r in self.jobs_by_id.get(job_id, []) if r["delete_time"] is None]
-        r = newest(live, JOB_ORDER)
-        if r is None:
+        row = newest([v for v in self.jobs_by_id.get(job_id, ()) if v["delete_time"] is None], JOB_ORDER)
+        if row is None:
             return None
-        if not r["trigger_type"]:
-            return f"Job {job_id} has no schedule (manual trigger only)"
-        trig = r["trigger"] or {}
-        sched = trig.get("schedule") or {}
-        per = trig.get("periodic") or {}
-        lines = [f"Schedule for job {job_id}:", f"  Trigger type: {r['trigger_type']}",
-                 f"  Paused:       {text(r['paused'])}"]
-        if sched.get("quartz_cron_expression"):
-            lines.append(f"  Cron:         {sched['quartz_cron_expression']}")
-            lines.append(f"  Timezone:     {text(sched.get('timezone_id'))}")
-        if per.get("interval"):
-            lines.append(f"  Every: {per['interval']} {text(per.get('units'))}")
-        return "\n".join(lines)
+        settings = {"schedule": {}, "periodic": {}} | {k: v for k, v in (row["trigger"] or {}).items() if v}
+        return report_texts.schedule({
+            **row, "cron": settings["schedule"].get("quartz_cron_expression"),
+            "timezone": settings["schedule"].get("timezone_id"),
+            "interval": settings["periodic"].get("interval"), "units": settings["periodic"].get("units")})
 
     def lineage_rows(self, job_id=None):
         seen = set()
@@ -203,14 +157,9 @@ class World:
         return rows
 
     def lineage_report(self, job_id):
-        rows = self.lineage_rows(job_id)
-        if not rows:
-            return None
-        lines = [f"Table lineage for job {job_id}:\n"]
-        for _, s, t, by, day in rows:
-            lines.append(f"  Source: {s or 'N/A'} → Target: {t or 'N/A'} | By: {text(by)} | "
-                         f"Date: {day.isoformat()}")
-        return "\n".join(lines)
+        entries = [{"source": source or "N/A", "target": target or "N/A", "user": user, "day": day}
+                   for _, source, target, user, day in self.lineage_rows(job_id)]
+        return report_texts.listing("table_lineage", entries, job_id=job_id)
 
     # -- requests -----------------------------------------------------------
     def answer(self, requests: list[dict], as_of: dt.datetime):

@@ -1,6 +1,7 @@
 """Streams fed in several files and stopped midway equal the batch queries."""
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -139,7 +140,7 @@ def test_request_answers_within_one_batch_in_any_order(spark, base):
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
     os.makedirs(f"{landing}/requests")
-    os.link(f"{base}/requests.parquet", f"{landing}/requests/requests.parquet")
+    shutil.copyfile(f"{base}/requests.parquet", f"{landing}/requests/requests.parquet")
     sj.start_request_answers(spark, f"{landing}/requests", t, out,
                              as_of="2026-12-01 00:00:00").awaitTermination()
     assert_same_rows(spark_rows(sj.read_request_answers(spark, out)),
