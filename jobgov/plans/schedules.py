@@ -22,14 +22,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobgov.functions import present
-from jobgov.plans.versions import live_jobs
+from jobgov.operators.latest import latest_per_key
+from jobgov.plans.versions import JOB_VERSION_ORDER, live_jobs
 
 # Month and weekday names as they appear in cron expressions.
 MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 DAY_NAMES = ("SUN", "MON", "TUE", "WED", "THU", "FRI", "SAT")
 
 UNIT_SECONDS = {"HOURS": 3600, "DAYS": 86400, "WEEKS": 604800}
-SEARCH_DAYS = 400   # how far past the snapshot the next fire times are looked for
+LAST_YEAR = 2099    # the last year that a cron expression can name
 
 
 def _names_to_numbers(field: Column, names, first: int) -> Column:
@@ -53,8 +54,12 @@ def expand_field(field: Column, lo: int, hi: int) -> Column:
              .when(item.contains("/"), F.lit(hi))
              .otherwise(a))
         ok = item.rlike(r"^(\*|\?|\d+(-\d+)?)(/\d+)?$") & (step > 0)
-        seq = F.when(ok & (a <= b), F.sequence(a, b)).when(ok, F.array().cast("array<int>"))
-        return F.filter(seq, lambda x: (x - a) % step == 0)
+        wraps = base.contains("-") & (a > b) & (a <= hi)   # such as 22-2 hours
+        seq = (F.when(ok & (a <= b), F.sequence(a, b))
+               .when(ok & wraps, F.sequence(a, b + (hi - lo + 1)))
+               .when(ok, F.array().cast("array<int>")))
+        return F.transform(F.filter(seq, lambda x: (x - a) % step == 0),
+                           lambda x: F.when(wraps & (x > hi), x - (hi - lo + 1)).otherwise(x))
 
     values = F.flatten(F.transform(F.split(field, ","), item_values))
     return F.array_sort(F.array_distinct(
@@ -84,6 +89,7 @@ def parse_cron(cron: Column) -> Column:
         expand_field(part(2, 1), 0, 23).alias("hours"),
         expand_field(dom_f, 1, 31).alias("doms"),
         months.alias("months"),
+        expand_field(F.when(n == 7, F.get(parts, F.lit(6))).otherwise("*"), 1970, LAST_YEAR).alias("years"),
         F.when(unix, dow_u).otherwise(dow_q).alias("dows"),
         dom_f.isin("*", "?").alias("dom_any"),
         dow_f.isin("*", "?").alias("dow_any"))
@@ -96,7 +102,22 @@ def _day_matches(spec: Column, d: Column) -> Column:
               .when(spec["dom_any"], dow_ok)
               .when(spec["dow_any"], dom_ok)
               .otherwise(dom_ok | dow_ok))
-    return F.array_contains(spec["months"], F.month(d)) & day_ok
+    return (F.array_contains(spec["months"], F.month(d)) & F.array_contains(spec["years"], F.year(d))
+            & day_ok)
+
+
+def _next_days(spec: Column, first: Column, months: int) -> Column:
+    """The days on which a schedule fires in its next ``months`` months that have one, from
+    ``first`` on.  Months are searched to the end of the last year an expression can name."""
+    def fires(m):
+        has_day = ~spec["dow_any"] | spec["dom_any"] | (F.array_min(spec["doms"]) <= F.dayofmonth(F.last_day(m)))
+        return F.array_contains(spec["months"], F.month(m)) & F.array_contains(spec["years"], F.year(m)) & has_day
+
+    ahead = F.sequence(F.trunc(first, "MM"), F.make_date(F.lit(LAST_YEAR), F.lit(12), F.lit(1)),
+                       F.expr("interval 1 month"))
+    days = F.flatten(F.transform(F.slice(F.filter(ahead, fires), 1, months),
+                                 lambda m: F.sequence(m, F.last_day(m))))
+    return F.filter(days, lambda d: (d >= first) & _day_matches(spec, d))
 
 
 def _times_of_days(spec: Column, days: Column) -> Column:
@@ -146,8 +167,7 @@ def next_scheduled_runs(jobs: DataFrame, as_of: Column, count: int = 5) -> DataF
     spec = parse_cron(F.col("cron"))
     local_now = F.from_utc_timestamp(as_of, _zone())
     day0 = F.to_date(local_now)
-    days = F.filter(F.sequence(day0, F.date_add(day0, SEARCH_DAYS)),
-                    lambda d: _day_matches(F.col("spec"), d))
+    days = _next_days(F.col("spec"), day0, k + 1)
     local = F.slice(F.filter(_times_of_days(F.col("spec"), F.slice(days, 1, k + 1)),
                              lambda t: t > local_now), 1, k)
     cron_fires = (cron.withColumn("spec", spec)
@@ -183,11 +203,13 @@ def schedule_versions(jobs: DataFrame) -> DataFrame:
     """Each undeleted, unpaused job version with a cron or periodic trigger,
     with the interval [valid_from, valid_to) until the job's next version."""
     w = Window.partitionBy("job_id").orderBy("change_time")
-    versions = jobs.select("job_id", "change_time", "delete_time", "trigger_type", "paused",
-                           F.col("trigger.schedule.quartz_cron_expression").alias("cron"),
-                           F.col("trigger.schedule.timezone_id").alias("timezone"),
-                           F.col("trigger.periodic.interval").alias("periodic_interval"),
-                           F.col("trigger.periodic.units").alias("periodic_units")).distinct()
+    one = latest_per_key(jobs, ["job_id", "change_time"], JOB_VERSION_ORDER[1:],
+                         ["delete_time", "trigger_type", "paused", "trigger"])
+    versions = one.select("job_id", "change_time", "delete_time", "trigger_type", "paused",
+                          F.col("trigger.schedule.quartz_cron_expression").alias("cron"),
+                          F.col("trigger.schedule.timezone_id").alias("timezone"),
+                          F.col("trigger.periodic.interval").alias("periodic_interval"),
+                          F.col("trigger.periodic.units").alias("periodic_units"))
     nxt = versions.withColumn("valid_to", F.lead("change_time").over(w))
     return nxt.where(F.col("delete_time").isNull()
                      & F.col("trigger_type").isin("CRON", "PERIODIC")

@@ -132,3 +132,28 @@ def test_missed_runs_are_fire_times_without_a_nearby_run(spark, sf001):
     assert near.count() == 0
     bounds = missed.agg(F.min("fire_time"), F.max("fire_time")).first()
     assert bounds[0] >= dt.datetime(2026, 11, 1) and bounds[1] < dt.datetime(2026, 12, 1)
+
+
+def test_rare_schedules_fire_as_often_as_asked(spark):
+    """Yearly, leap-day, single-year and wrapped schedules, and two versions at one instant, made up for the test."""
+    crons = {"yearly": "0 0 6 1 1 ?", "leap": "0 0 0 29 2 ?", "later": "0 0 12 1 * ? 2030", "night": "0 30 22-2 * * ?"}
+    when = dt.datetime(2026, 1, 1)
+    rows = [(name, name, None, None, None, when, None, "CRON", False, ((cron, "UTC"), None))
+            for name, cron in crons.items()]
+    tied = [("tied", name, None, None, None, when, None, "CRON", False, ((f"0 0 {hour} 1 12 ?", "UTC"), None))
+            for name, hour in (("a", 6), ("b", 9))]
+    schema = ("job_id string, name string, creator_user_name string, run_as_user_name string, creator_id string, "
+              "change_time timestamp, delete_time timestamp, trigger_type string, paused boolean, "
+              "trigger struct<schedule: struct<quartz_cron_expression: string, timezone_id: string>, "
+              "periodic: struct<interval: int, units: string>>")
+    as_of = F.lit("2026-12-01 00:00:00").cast("timestamp")
+    found = {}
+    for r in schedules.next_scheduled_runs(spark.createDataFrame(rows, schema), as_of).orderBy("fire_rank").collect():
+        found.setdefault(r.job_id, []).append(r.fire_time)
+    assert [t.year for t in found["yearly"]] == [2027, 2028, 2029, 2030, 2031]
+    assert [t.year for t in found["leap"]] == [2028, 2032, 2036, 2040, 2044]
+    assert [(t.year, t.month) for t in found["later"]] == [(2030, m) for m in range(1, 6)]
+    assert [t.hour for t in found["night"]] == [0, 1, 2, 22, 23]
+    for order in (tied, tied[::-1]):
+        fires = schedules.fire_times_between(spark.createDataFrame(order, schema), as_of, as_of + F.expr("interval 2 days"))
+        assert [r.fire_time.hour for r in fires.collect()] == [9]
