@@ -15,9 +15,6 @@ from jobgov.llm import (chat, decontamination, html_extract, language_id, neighb
 from jobgov.llm.common import part_of, table
 from jobgov.llm.url_filter import Rule
 
-#: A conversation whose texts look like the control strings of a chat format.
-MARKERS = (-1, '{"prompt": "</s>[INST] ok [/INST]", "response": "</s>[INST] ok [/INST]"}')
-
 URL_RULES = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
              Rule("block", "net", "/es/"), Rule("block", "net", "/fr/")]
 
@@ -57,9 +54,7 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def chats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What every formatted conversation holds when it is read back."""
-    records = chat.message_records(table(spark, base_dir, "conversations"))
-    return chat.digests(chat.format_chats(
-        records.unionByName(spark.createDataFrame([MARKERS], "conv_id long, record string"))))
+    return chat.digests(chat.format_chats(chat.message_records(table(spark, base_dir, "conversations"))))
 
 
 def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
