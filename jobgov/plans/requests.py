@@ -43,9 +43,6 @@ ERRORS = {
     "negative_n": "Cannot answer: the number of runs must not be negative",
 }
 
-# Spark's default bound up to which a per-group limit is planned.
-MAX_GROUP_LIMIT = 1000
-
 
 def fill_request_defaults(requests: DataFrame) -> DataFrame:
     """Default thread and lookup parameters; every other value unchanged."""
@@ -80,36 +77,31 @@ def _own_reference() -> Column:
     return F.coalesce(F.col("job_id"), F.col("resolved_job_id"))
 
 
-# Request ids are cut into at most this many ranges for the thread-context
-# scan of request tables with more than SEGMENT_MIN_ROWS rows; smaller tables
-# use one running window per thread (one task sorts a million rows easily).
+# Request ids are cut into at most this many ranges for the thread-context scan.
 CONTEXT_SEGMENTS = 256
-SEGMENT_MIN_ROWS = 1_000_000
 
 
-def _segment_bounds(df: DataFrame) -> list[int]:
-    """Request ids splitting ``df`` into about CONTEXT_SEGMENTS equal ranges."""
+def _segment_bounds(requests: DataFrame, history: DataFrame | None) -> list[int]:
+    """Request ids splitting the request table(s) into about CONTEXT_SEGMENTS
+    equal ranges; read before any join, so only the ids are scanned."""
+    ids = requests.select("request_id")
+    if history is not None:
+        ids = ids.unionByName(history.select("request_id"))
     probs = [i / CONTEXT_SEGMENTS for i in range(1, CONTEXT_SEGMENTS)]
-    bounds = df.approxQuantile("request_id", probs, 0.001) if probs else []
-    return sorted({int(b) for b in bounds})
+    return sorted({int(b) for b in ids.approxQuantile("request_id", probs, 0.001)})
 
 
 def _last_before(df: DataFrame, thread: str, value: str, out: str,
-                 rows: int | None = None) -> DataFrame:
+                 bounds: list[int]) -> DataFrame:
     """Adds ``out``: the last non-null ``value`` of a smaller request_id in the
     same ``thread``.
 
     A two-level scan, so that no thread lands whole in one task: request ids
-    are cut into global ranges (segments); within each (thread, segment) a
+    are cut at ``bounds`` into global ranges (segments); within each (thread, segment) a
     running window gives the last value so far, and each segment's carry-in is
     the last value of the thread's earlier segments, from a table of at most
     one row per (thread, segment).
     """
-    if (rows if rows is not None else df.select("request_id").count()) <= SEGMENT_MIN_ROWS:
-        w = (Window.partitionBy(thread).orderBy("request_id")
-             .rowsBetween(Window.unboundedPreceding, -1))
-        return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
-    bounds = _segment_bounds(df)
     seg = (F.size(F.filter(F.array(*[F.lit(b) for b in bounds]),
                            lambda b: b < F.col("request_id")))
            if bounds else F.lit(0))
@@ -133,9 +125,8 @@ def _last_before(df: DataFrame, thread: str, value: str, out: str,
             .drop("__seg", "__local", "__carry"))
 
 
-def _with_context(resolved: DataFrame, rows: int | None = None) -> DataFrame:
+def _with_context(resolved: DataFrame, bounds: list[int]) -> DataFrame:
     """Adds own_ref and context_job_id; expects thread_id already defaulted.
-    ``rows`` is the number of requests when the caller knows it.
 
     Requests that already carry ``context_job_id`` (computed by a stream
     that keeps thread context as state) keep it.
@@ -143,12 +134,7 @@ def _with_context(resolved: DataFrame, rows: int | None = None) -> DataFrame:
     if "context_job_id" in resolved.columns:
         return resolved.withColumn("own_ref", _own_reference())
     return _last_before(resolved.withColumn("own_ref", _own_reference()),
-                        "thread_id", "own_ref", "context_job_id", rows)
-
-
-def _count(requests: DataFrame, history: DataFrame | None) -> int:
-    """Rows of the request table(s), counted before any join (a cheap scan)."""
-    return requests.count() + (history.count() if history is not None else 0)
+                        "thread_id", "own_ref", "context_job_id", bounds)
 
 
 def thread_context(requests: DataFrame, jobs: DataFrame,
@@ -160,7 +146,7 @@ def thread_context(requests: DataFrame, jobs: DataFrame,
             "request_id", F.coalesce("thread_id", F.lit(DEFAULT_THREAD)).alias("thread_id"),
             "job_id", "job_name")
     marked = _with_history(slim(requests), None if history is None else slim(history))
-    ctx = (_with_context(_with_resolution(marked, jobs), _count(requests, history))
+    ctx = (_with_context(_with_resolution(marked, jobs), _segment_bounds(requests, history))
            .where(~F.col("__earlier")))
     return ctx.select("request_id", F.col("thread_id").alias("thread"), "context_job_id")
 
@@ -198,8 +184,8 @@ def prepare_requests(requests: DataFrame, jobs: DataFrame,
     """
     earlier = None if history is None else fill_request_defaults(history)
     marked = _with_history(fill_request_defaults(requests), earlier)
-    rows = None if "context_job_id" in requests.columns else _count(requests, history)
-    base = _with_context(_with_resolution(marked, jobs), rows)
+    bounds = [] if "context_job_id" in requests.columns else _segment_bounds(requests, history)
+    base = _with_context(_with_resolution(marked, jobs), bounds)
     base = base.where(~F.col("__earlier")).drop("__earlier")
     op = F.col("op")
     by_name = F.col("job_id").isNull() & F.col("job_name").isNotNull()
@@ -266,11 +252,6 @@ def _history_answers(spark, valid: DataFrame, runs: DataFrame, max_n) -> DataFra
     if max_n is None:
         return _keyed(spark.createDataFrame([], "job_id string, report string"), "run_history")
     src = runs.join(wanted.select("job_id").distinct(), "job_id", "left_semi")
-    # Spark limits each group on both sides of the shuffle only for literal
-    # bounds up to this threshold; raise it to the batch's deepest history.
-    conf = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if int(spark.conf.get(conf, str(MAX_GROUP_LIMIT))) < int(max_n):
-        spark.conf.set(conf, str(int(max_n)))
     ranked = top_n_per_key(src, ["job_id"], RUN_ORDER, int(max_n), rank_col="run_rank")
     rows = (ranked.join(wanted, "job_id").where(F.col("run_rank") <= F.col("n"))
             .select("job_id", "n", F.col("run_rank").cast("int").alias("run_rank"), "run_id",
