@@ -112,6 +112,23 @@ def distance_from_roots(edges: DataFrame, group: Sequence[str] = ()) -> DataFram
     return nodes.join(known, [*group, "node"], "left")
 
 
+def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every node that a source reaches, sources included: ``(node, hops, label)``
+    with the least number of edges from any source and the smallest label
+    among the sources that many edges away.  ``sources`` has (node, label)."""
+    e = _cut(edges.select("src", "dst").distinct())
+    least = F.min("label").alias("label")
+    known = _cut(sources.groupBy("node").agg(least).withColumn("hops", F.lit(0)))
+    frontier, hops = known, 0
+    while not frontier.isEmpty():
+        hops += 1
+        reached = (frontier.select(F.col("node").alias("src"), "label").join(e, "src")
+                   .groupBy(F.col("dst").alias("node")).agg(least))
+        frontier = _cut(reached.join(known, "node", "left_anti").withColumn("hops", F.lit(hops)))
+        known = _cut(known.unionByName(frontier))
+    return known.select("node", "hops", "label")
+
+
 def longest_path_levels(nodes: DataFrame, edges: DataFrame,
                         group: Sequence[str] = ()) -> DataFrame:
     """Level of every node: 0 without outgoing edges, else 1 plus the

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from jobgov.functions import present
 from jobgov.operators import graph
+from jobgov.plans import catalog_health, lookups
 
 
 def job_events(lineage: DataFrame) -> DataFrame:
@@ -129,3 +130,20 @@ def job_flow_components(lineage: DataFrame) -> DataFrame:
     return graph.connected_components(links).select(
         F.col("node").alias("job_id"), F.col("component").alias("component_id"),
         F.col("size").alias("component_size"))
+
+
+def tables_at_risk(lineage: DataFrame, runs: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Tables that failing jobs write, and all tables derived from them: the
+    steps from the nearest failure, the smallest failing job id that near,
+    and that job's label and creator."""
+    failing = catalog_health.consecutive_failures(runs).select("job_id")
+    written = (writes(lineage).select("job_id", "table_name").distinct()
+               .join(failing, "job_id", "left_semi")
+               .select(F.col("table_name").alias("node"), F.col("job_id").alias("label")))
+    reached = graph.nearest_sources(written, table_edges(lineage)).select(
+        F.col("node").alias("table_name"), "hops", F.col("label").alias("failing_job_id"))
+    about = (lookups.job_labels(jobs).join(lookups.job_creators(jobs), "job_id")
+             .withColumnRenamed("job_id", "failing_job_id"))
+    return reached.join(about, "failing_job_id", "left").select(
+        "table_name", "hops", "failing_job_id",
+        F.coalesce("label", "failing_job_id").alias("job_label"), "creator")

@@ -171,3 +171,13 @@ def lineage_report(lineage_rows: DataFrame) -> DataFrame:
         _lines(lineage_order(), lineage_line()).alias("body")).select(
         "job_id", F.concat(F.lit("Table lineage for job "), py_text("job_id"),
                            F.lit(":" + NL + NL), F.col("body")).alias("report"))
+
+
+def job_overview_report(overview: DataFrame) -> DataFrame:
+    """One line per job_overview row."""
+    fields = (("Job ", py_text("job_id")), (": ", py_text("name")), (" | Creator: ", py_text("creator")),
+              (" | Deleted: ", bool_text("is_deleted")), (" | Status: ", py_text("latest_state")),
+              (" | Started: ", ts_text("latest_start")), (" | Manual: ", bool_text("is_manual")),
+              (" | Tasks: ", py_text("task_count")), (" | Lineage: ", py_text("lineage_edges")))
+    return overview.select("job_id", F.concat(
+        *[part for name, value in fields for part in (F.lit(name), value)]).alias("report"))

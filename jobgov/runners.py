@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobgov import config
 from jobgov.plans import (catalog_health, current_state, learning, lineage, lookups, reports,
-                          requests, routing, schedules, task_graph)
+                          requests, routing, run_patterns, schedules, task_graph)
 from jobgov.session import configure
 from jobgov.sources import load
 from jobgov.sources.tables import GovernanceTables, read_table
@@ -106,6 +106,10 @@ def lineage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.lineage_report(lookups.job_lineage(t.lineage, ordered=False))
 
 
+def job_overview_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.job_overview_report(job_overview(spark, base_dir))
+
+
 def read_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return read_table(spark, base_dir, "requests")
@@ -200,6 +204,19 @@ def run_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog_health.run_outcomes(_tables(spark, base_dir).runs)
 
 
+def failure_streak_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_patterns.failure_streak_history(_tables(spark, base_dir).runs)
+
+
+def definition_change_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return run_patterns.definition_change_failures(t.jobs, t.runs)
+
+
+def hourly_run_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_patterns.hourly_run_concurrency(_tables(spark, base_dir).runs)
+
+
 def incomplete_latest_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog_health.incomplete_latest_runs(_tables(spark, base_dir).runs)
 
@@ -261,6 +278,11 @@ def approx_table_reader_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return lineage.approx_table_reader_counts(_tables(spark, base_dir).lineage)
 
 
+def tables_at_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return lineage.tables_at_risk(t.lineage, t.runs, t.jobs)
+
+
 def dangling_task_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
     return task_graph.dangling_task_dependencies(_tables(spark, base_dir).tasks)
 
