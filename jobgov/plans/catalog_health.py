@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from jobgov import config
 from jobgov.functions import failed, first_non_empty, is_failure, present
+from jobgov.operators.spread import spread_join
 from jobgov.plans import lookups
 from jobgov.plans.versions import RUN_ORDER, current_jobs, latest_runs, live_jobs
 
@@ -97,17 +98,15 @@ def stale_scheduled_jobs(jobs: DataFrame, runs: DataFrame, as_of=None,
 def jobs_without_runs(jobs: DataFrame, runs: DataFrame) -> DataFrame:
     """Live jobs with no timeline row at all."""
     live = current_jobs(jobs).where(F.col("delete_time").isNull()).select("job_id", "name")
-    return live.join(runs.select("job_id"), "job_id", "left_anti")
+    return live.join(runs.select("job_id").distinct(), "job_id", "left_anti")
 
 
 def orphan_runs(runs: DataFrame, jobs: DataFrame) -> DataFrame:
     """Timeline job ids that no job definition carries, with their activity."""
-    return (runs.join(jobs.select("job_id"), "job_id", "left_anti")
-            .groupBy("job_id")
-            .agg(F.count(F.lit(1)).alias("timeline_rows"),
-                 F.countDistinct("run_id").alias("distinct_runs"),
-                 F.min("period_start_time").alias("first_start"),
-                 F.max("period_start_time").alias("last_start")))
+    activity = runs.groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("timeline_rows"), F.countDistinct("run_id").alias("distinct_runs"),
+        F.min("period_start_time").alias("first_start"), F.max("period_start_time").alias("last_start"))
+    return activity.join(jobs.select("job_id").distinct(), "job_id", "left_anti")
 
 
 def deleted_jobs_with_runs(jobs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -115,7 +114,7 @@ def deleted_jobs_with_runs(jobs: DataFrame, runs: DataFrame) -> DataFrame:
     deleted = current_jobs(jobs).where(F.col("delete_time").isNotNull()).select(
         "job_id", "delete_time")
     r = runs.select("job_id", "period_start_time")
-    return (r.join(deleted, "job_id")
+    return (spread_join(r, deleted, ["job_id"])
             .where(F.col("period_start_time") > F.col("delete_time"))
             .groupBy("job_id", "delete_time")
             .agg(F.count(F.lit(1)).alias("rows_after_delete"),
@@ -185,7 +184,7 @@ def consecutive_failures(runs: DataFrame) -> DataFrame:
                .groupBy("job_id").agg(F.max(_order_struct()).alias("barrier")))
     failed_rows = done.where(failed("result_state")).select(
         "job_id", "period_start_time", _order_struct().alias("o"))
-    streak = (failed_rows.join(barrier, "job_id", "left")
+    streak = (spread_join(failed_rows, barrier, ["job_id"], "left")
               .where(F.col("barrier").isNull() | (F.col("o") > F.col("barrier"))))
     return streak.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("failure_streak"),
@@ -222,7 +221,7 @@ def failures_with_creators(runs: DataFrame, jobs: DataFrame,
     """Recent failures with the job's creator, for notifying owners."""
     creators = lookups.job_creators(jobs)
     return (lookups.recent_failures(runs, jobs, hours, as_of, ordered=False)
-            .join(creators, "job_id", "left")
+            .transform(lambda rows: spread_join(rows, creators, ["job_id"], "left"))
             .select("job_id", "job_label", "result_state", "period_start_time",
                     "termination_code", "creator"))
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobgov.functions import is_failure
+from jobgov.operators.spread import spread_join
 from jobgov.plans.versions import current_jobs
 
 SMOOTHING = 20.0   # pseudo-rows of the overall failure rate added to each job's rate
@@ -38,19 +39,18 @@ def _completed(runs: DataFrame) -> DataFrame:
             .withColumn("label", is_failure("result_state").cast("double")))
 
 
-def _rates(history: DataFrame, key: str, prefix: str) -> tuple[DataFrame, float]:
-    """Per-key failure counts of ``history`` and the overall rate."""
-    per_key = history.groupBy(key).agg(F.count(F.lit(1)).alias(f"{prefix}_n"),
-                                       F.sum("label").alias(f"{prefix}_f"))
-    overall = history.agg(F.avg("label")).first()[0]
-    return per_key, float(overall if overall is not None else 0.0)
+def _rates(history: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Per-key row and failure counts of ``history``."""
+    return history.groupBy(key).agg(F.count(F.lit(1)).alias(f"{prefix}_n"),
+                                    F.sum("label").alias(f"{prefix}_f"))
 
 
 def _features(rows: DataFrame, history: DataFrame, jobs: DataFrame) -> DataFrame:
     """Rows with features computed from ``history`` (rows strictly earlier)."""
-    job_stats, prior = _rates(history, "job_id", "job")
+    job_stats = _rates(history, "job_id", "job")
+    prior = float(history.agg(F.avg("label")).first()[0] or 0.0)
     trig = history.withColumn("trig", F.coalesce("trigger_type", F.lit("NONE")))
-    trig_stats, _ = _rates(trig, "trig", "trig")
+    trig_stats = _rates(trig, "trig", "trig")
     dev = current_jobs(jobs).select(
         "job_id", F.coalesce(F.col("name").startswith("[dev"), F.lit(False))
         .cast("double").alias("is_dev"))
@@ -62,10 +62,9 @@ def _features(rows: DataFrame, history: DataFrame, jobs: DataFrame) -> DataFrame
         p = F.least(F.greatest(p, F.lit(1e-4)), F.lit(1 - 1e-4))
         return F.log(p / (F.lit(1.0) - p))
 
-    return (rows.withColumn("trig", F.coalesce("trigger_type", F.lit("NONE")))
-            .join(job_stats, "job_id", "left")
-            .join(trig_stats, "trig", "left")
-            .join(dev, "job_id", "left")
+    about_jobs = job_stats.join(dev, "job_id", "full")
+    triggered = rows.withColumn("trig", F.coalesce("trigger_type", F.lit("NONE")))
+    return (spread_join(spread_join(triggered, about_jobs, ["job_id"], "left"), trig_stats, ["trig"], "left")
             .select("*",
                     smoothed("job").alias("job_logit"),
                     F.log1p(F.coalesce(F.col("job_n"), F.lit(0))).alias("job_volume"),
@@ -153,7 +152,7 @@ def duration_forecast(runs: DataFrame, half_life_days: float = 30.0, prior_runs:
     last = done.groupBy("job_id").agg(F.max("period_start_time").alias("last_start"))
     age_days = (F.unix_micros("last_start") - F.unix_micros("period_start_time")) / F.lit(86_400e6)
     w = F.pow(F.lit(0.5), age_days / F.lit(float(half_life_days)))
-    agg = (done.join(last, "job_id").select("job_id", "last_start", w.alias("w"), x.alias("x"))
+    agg = (spread_join(done, last, ["job_id"]).select("job_id", "last_start", w.alias("w"), x.alias("x"))
            .groupBy("job_id", "last_start")
            .agg(F.count(F.lit(1)).alias("runs_used"), F.sum("w").alias("sw"),
                 F.sum(F.col("w") * F.col("x")).alias("swx"),
@@ -171,25 +170,31 @@ def duration_forecast(runs: DataFrame, half_life_days: float = 30.0, prior_runs:
 
 
 def run_duration_anomalies(runs: DataFrame, threshold: float = 3.5,
-                           min_runs: int = 5) -> DataFrame:
+                           prior_runs: float = 10.0) -> DataFrame:
     """Completed runs whose duration is far from their job's normal one.
 
     Normal is the job's median log duration; the scale is its median absolute
     deviation (from approximate percentiles, so per-job work is a mergeable
-    sketch).  A run is flagged when its robust z-score exceeds ``threshold``
-    and the job has at least ``min_runs`` runs.
+    sketch).  Both are shrunk toward the median and spread of all runs with
+    ``prior_runs`` pseudo-runs, so jobs with few runs are judged too.  A run is
+    flagged when its robust z-score exceeds ``threshold``.
     """
     done = completed_runs(runs).withColumn(
         "x", F.log1p(F.col("run_duration_seconds").cast("double")))
-    med = done.groupBy("job_id").agg(F.percentile_approx("x", 0.5, 10_000).alias("med"),
-                                     F.count(F.lit(1)).alias("job_runs"))
-    dev = (done.join(med, "job_id")
-           .withColumn("absdev", F.abs(F.col("x") - F.col("med"))))
-    mad = dev.groupBy("job_id").agg(
-        F.percentile_approx("absdev", 0.5, 10_000).alias("mad"))
-    scale = F.greatest(F.col("mad") * F.lit(1.4826), F.lit(0.05))
-    z = (F.col("x") - F.col("med")) / scale
-    return (dev.join(mad, "job_id").where(F.col("job_runs") >= F.lit(int(min_runs)))
+    middle = lambda c: F.percentile_approx(c, 0.5, 10_000)
+    overall = done.agg(middle("x")).first()[0] or 0.0
+    spread = done.agg(middle(F.abs(F.col("x") - overall))).first()[0] or 0.0
+
+    def shrunk(own: str, prior: float):
+        return (F.col("job_runs") * F.col(own) + F.lit(prior_runs * prior)) / (F.col("job_runs") + F.lit(prior_runs))
+
+    per_job = done.groupBy("job_id").agg(middle("x").alias("own_med"), F.count(F.lit(1)).alias("job_runs"))
+    mad = (spread_join(done, per_job, ["job_id"]).groupBy("job_id")
+           .agg(middle(F.abs(F.col("x") - F.col("own_med"))).alias("own_mad")))
+    normal = per_job.join(mad, "job_id").select(
+        "job_id", shrunk("own_med", overall).alias("med"), shrunk("own_mad", spread).alias("mad"))
+    z = (F.col("x") - F.col("med")) / F.greatest(F.col("mad") * F.lit(1.4826), F.lit(0.05))
+    return (spread_join(done, normal, ["job_id"])
             .select("job_id", "run_id", "period_start_time", "final_state",
                     "run_duration_seconds",
                     F.round(F.expm1("med")).cast("bigint").alias("typical_seconds"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jobgov.functions import failed, first_non_empty, joined_keys, null_as_zero
 from jobgov.operators.latest import top_n_per_key
+from jobgov.operators.spread import spread_join
 from jobgov.plans.versions import RUN_ORDER, current_jobs, latest_runs, live_jobs, live_tasks
 
 
@@ -89,7 +90,7 @@ def recent_failures(runs: DataFrame, jobs: DataFrame, hours: int = 24, as_of=Non
     (or by id when the job is unknown or unnamed), newest first."""
     rows = failed_rows(runs, hours, as_of).select(
         "job_id", "result_state", "period_start_time", "termination_code")
-    out = (rows.join(job_labels(jobs), "job_id", "left")
+    out = (spread_join(rows, job_labels(jobs), ["job_id"], "left")
            .select("job_id", F.coalesce("label", "job_id").alias("job_label"),
                    "result_state", "period_start_time", "termination_code"))
     if ordered:

@@ -30,3 +30,26 @@ def test_overview_lines(spark, data_root):
     for job, name, creator, deleted, state, start, manual, tasks, edges in rows:
         assert got[job] == (f"Job {job}: {name} | Creator: {creator} | Deleted: {deleted} | Status: {state} | "
                             f"Started: {start} | Manual: {manual} | Tasks: {tasks} | Lineage: {edges}")
+
+
+def test_a_busy_job_is_spread_over_tasks(spark):
+    """With a third of all rows in one job, no partition after the join holds most of them."""
+    from pyspark.sql import functions as F
+
+    from jobgov.operators.spread import spread_join
+
+    # Made-up rows for the test: job 0 has a third of them.
+    rows = spark.range(30_000).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).alias("job"))
+    per_job = rows.groupBy("job").agg(F.max("id").alias("last"))
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = spread_join(rows, per_job, ["job"])
+        busy = joined.where("job = 0").groupBy(F.spark_partition_id()).count().collect()
+        same = joined.exceptAll(rows.join(per_job, "job").select(joined.columns)).count()
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    assert max(r["count"] for r in busy) < 0.5 * sum(r["count"] for r in busy)
+    assert sum(r["count"] for r in busy) == rows.where("job = 0").count() and same == 0
