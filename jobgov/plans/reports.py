@@ -65,6 +65,10 @@ def history_line() -> Column:
         F.lit("s | Termination: "), py_text("termination_code"))
 
 
+def history_heading(n: Column) -> Column:
+    return F.concat(F.lit("Last "), n, F.lit(" runs for job "), py_text("job_id"), F.lit(":"))
+
+
 def history_report(history: DataFrame, n: int = 5, keys: Sequence[str] = ("job_id",),
                    n_col: str | None = None) -> DataFrame:
     """Run-history text per job: header with the requested n, then one line
@@ -74,9 +78,7 @@ def history_report(history: DataFrame, n: int = 5, keys: Sequence[str] = ("job_i
     keys = list(keys)
     grouped = history.groupBy(*keys).agg(
         _lines([F.col("run_rank")], history_line()).alias("body"))
-    return grouped.select(*keys, F.concat(
-        F.lit("Last "), n_text, F.lit(" runs for job "), py_text("job_id"), F.lit(":" + NL + NL),
-        F.col("body")).alias("report"))
+    return grouped.select(*keys, F.concat(history_heading(n_text), F.lit(NL + NL), F.col("body")).alias("report"))
 
 
 def failure_block() -> Column:
@@ -93,13 +95,16 @@ def failure_order() -> list[Column]:
             *[F.col(c) for c in lookups.FAILURE_ORDER[1:]]]
 
 
+def failure_heading(hours: Column) -> Column:
+    return F.concat(F.lit("Failed jobs in last "), hours.cast("string"), F.lit(" hours:"))
+
+
 def failure_report_text(hours: Column, body: Column) -> Column:
     """Report text given the lookback and the joined blocks (null when none)."""
     return F.when(body.isNull() | (body == F.lit("")),
                   F.concat(F.lit("No failed jobs in the last "), hours.cast("string"),
                            F.lit(" hours ✅"))
-                  ).otherwise(F.concat(F.lit("Failed jobs in last "), hours.cast("string"),
-                                       F.lit(" hours:" + NL + NL), body))
+                  ).otherwise(F.concat(failure_heading(hours), F.lit(NL + NL), body))
 
 
 def failure_report(failures: DataFrame, hours: int = 24) -> DataFrame:
@@ -124,13 +129,18 @@ def sla_report(sla: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         .alias("report"))
 
 
+def tasks_heading() -> Column:
+    return F.concat(F.lit("Tasks for job "), py_text("job_id"), F.lit(":"))
+
+
+def task_line() -> Column:
+    return F.concat(F.lit("  Task: "), py_text("task_key"), F.lit(" | Depends on: "), F.col("depends_on"))
+
+
 def tasks_report(tasks: DataFrame) -> DataFrame:
     """Task list text per job, tasks ordered by key."""
-    line = F.concat(F.lit("  Task: "), py_text("task_key"), F.lit(" | Depends on: "),
-                    F.col("depends_on"))
-    return tasks.groupBy("job_id").agg(_lines([F.col("task_key")], line).alias("body")).select(
-        "job_id", F.concat(F.lit("Tasks for job "), py_text("job_id"), F.lit(":" + NL + NL),
-                           F.col("body")).alias("report"))
+    return tasks.groupBy("job_id").agg(_lines([F.col("task_key")], task_line()).alias("body")).select(
+        "job_id", F.concat(tasks_heading(), F.lit(NL + NL), F.col("body")).alias("report"))
 
 
 def schedule_report(schedules: DataFrame) -> DataFrame:
@@ -165,12 +175,15 @@ def lineage_order() -> list[Column]:
             *[F.col(c) for c in lookups.LINEAGE_ORDER[1:]]]
 
 
+def lineage_heading() -> Column:
+    return F.concat(F.lit("Table lineage for job "), py_text("job_id"), F.lit(":"))
+
+
 def lineage_report(lineage_rows: DataFrame) -> DataFrame:
     """Lineage text per job, newest day first."""
     return lineage_rows.groupBy("job_id").agg(
         _lines(lineage_order(), lineage_line()).alias("body")).select(
-        "job_id", F.concat(F.lit("Table lineage for job "), py_text("job_id"),
-                           F.lit(":" + NL + NL), F.col("body")).alias("report"))
+        "job_id", F.concat(lineage_heading(), F.lit(NL + NL), F.col("body")).alias("report"))
 
 
 def job_overview_report(overview: DataFrame) -> DataFrame:

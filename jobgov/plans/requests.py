@@ -25,7 +25,8 @@ from jobgov import config
 from jobgov.functions import py_text
 from jobgov.plans import lookups, reports
 from jobgov.plans.versions import RUN_ORDER, latest_runs
-from jobgov.operators.latest import top_n_per_key
+from jobgov.operators.running import day_number, last_before, running_total
+from jobgov.session import checkpoint_dir
 from jobgov.sources.tables import GovernanceTables
 
 # Lookup names a request may ask for.
@@ -43,13 +44,10 @@ ERRORS = {
     "negative_n": "Cannot answer: the number of runs must not be negative",
 }
 
-# Spark's default bound up to which a per-group limit is planned.
-MAX_GROUP_LIMIT = 1000
-
 
 def fill_request_defaults(requests: DataFrame) -> DataFrame:
     """Default thread and lookup parameters; every other value unchanged."""
-    extra = [c for c in ("context_job_id",) if c in requests.columns]
+    extra = [c for c in ("part_number", "context_job_id") if c in requests.columns]
     return requests.select(
         "request_id",
         F.coalesce(F.col("thread_id"), F.lit(DEFAULT_THREAD)).alias("thread_id"),
@@ -94,38 +92,11 @@ def _segment_bounds(requests: DataFrame, history: DataFrame | None) -> list[int]
     return sorted({int(b) for b in ids.approxQuantile("request_id", probs, 0.001)})
 
 
-def _last_before(df: DataFrame, thread: str, value: str, out: str,
-                 bounds: list[int]) -> DataFrame:
-    """Adds ``out``: the last non-null ``value`` of a smaller request_id in the
-    same ``thread``.
-
-    A two-level scan, so that no thread lands whole in one task: request ids
-    are cut at ``bounds`` into global ranges (segments); within each (thread, segment) a
-    running window gives the last value so far, and each segment's carry-in is
-    the last value of the thread's earlier segments, from a table of at most
-    one row per (thread, segment).
-    """
-    seg = (F.size(F.filter(F.array(*[F.lit(b) for b in bounds]),
-                           lambda b: b < F.col("request_id")))
-           if bounds else F.lit(0))
-    tagged = df.withColumn("__seg", seg)
-    local = (Window.partitionBy(thread, "__seg").orderBy("request_id")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    tagged = tagged.withColumn("__local", F.last(value, ignorenulls=True).over(local))
-    seg_last = (tagged.where(F.col(value).isNotNull())
-                .groupBy(thread, "__seg")
-                .agg(F.max(F.struct("request_id", value))[value].alias("__seg_last")))
-    earlier = (Window.partitionBy(thread).orderBy("__seg")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    # Every segment of a thread, so that one without values still passes on
-    # the last value of the segments before it.
-    segs = tagged.select(thread, "__seg").distinct()
-    carry = (segs.join(seg_last, [thread, "__seg"], "left")
-             .select(thread, "__seg", F.last("__seg_last", ignorenulls=True).over(
-                 earlier).alias("__carry")))
-    return (tagged.join(carry, [thread, "__seg"], "left")
-            .withColumn(out, F.coalesce("__local", "__carry"))
-            .drop("__seg", "__local", "__carry"))
+def _segment(bounds: list[int]) -> Column:
+    """The range of a request id, counted from 0."""
+    if not bounds:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col("request_id")))
 
 
 def _with_context(resolved: DataFrame, bounds: list[int]) -> DataFrame:
@@ -136,8 +107,9 @@ def _with_context(resolved: DataFrame, bounds: list[int]) -> DataFrame:
     """
     if "context_job_id" in resolved.columns:
         return resolved.withColumn("own_ref", _own_reference())
-    return _last_before(resolved.withColumn("own_ref", _own_reference()),
-                        "thread_id", "own_ref", "context_job_id", bounds)
+    order = [c for c in ("request_id", "part_number") if c in resolved.columns]
+    marked = resolved.withColumns({"own_ref": _own_reference(), "segment": _segment(bounds)})
+    return last_before(marked, ["thread_id"], "segment", order, "own_ref", "context_job_id").drop("segment")
 
 
 def thread_context(requests: DataFrame, jobs: DataFrame,
@@ -238,41 +210,37 @@ def _keyed(df: DataFrame, op: str, param: Column | None = None) -> DataFrame:
                      F.col("report").alias("a_report"))
 
 
-def _batch_bounds(valid: DataFrame):
-    """Largest history depth, number of distinct lookbacks and the largest
-    lookback of the batch, in one small aggregate over the requests."""
-    op = F.col("op")
-    row = valid.agg(
-        F.max(F.when((op == "run_history") & (F.col("n") > 0), F.col("n"))).alias("max_n"),
-        F.countDistinct(F.when(op == "failed_jobs", F.col("hours"))).alias("n_hours"),
-        F.max(F.when(op == "failed_jobs", F.col("hours"))).alias("max_h")).first()
-    return row["max_n"], row["n_hours"], row["max_h"]
-
-
-def _history_answers(spark, valid: DataFrame, runs: DataFrame, max_n) -> DataFrame:
-    wanted = valid.where((F.col("op") == "run_history") & (F.col("n") > 0)).select(
-        F.col("job_ref").alias("job_id"), "n").distinct()
-    if max_n is None:
-        return _keyed(spark.createDataFrame([], "job_id string, report string"), "run_history")
-    src = runs.join(wanted.select("job_id").distinct(), "job_id", "left_semi")
-    # Spark limits each group on both sides of the shuffle only for literal
-    # bounds up to this threshold; raise it to the batch's deepest history.
-    conf = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if int(spark.conf.get(conf, str(MAX_GROUP_LIMIT))) < int(max_n):
-        spark.conf.set(conf, str(int(max_n)))
-    ranked = top_n_per_key(src, ["job_id"], RUN_ORDER, int(max_n), rank_col="run_rank")
-    rows = (ranked.join(wanted, "job_id").where(F.col("run_rank") <= F.col("n"))
-            .select("job_id", "n", F.col("run_rank").cast("int").alias("run_rank"), "run_id",
-                    "result_state", "trigger_type", "period_start_time",
-                    F.coalesce("run_duration_seconds", F.lit(0).cast("bigint"))
-                    .alias("duration_seconds"), "termination_code"))
-    rep = reports.history_report(rows, keys=("job_id", "n"), n_col="n")
-    return _keyed(rep, "run_history", F.col("n"))
+def _asked(valid: DataFrame, op: str, *params: str) -> DataFrame:
+    """The distinct jobs (and parameters) that the batch asks one lookup about."""
+    return (valid.where((F.col("op") == op) & F.col("job_ref").isNotNull())
+            .select(F.col("job_ref").alias("job_id"), *params).distinct())
+
+
+def _history_rows(valid: DataFrame, runs: DataFrame) -> DataFrame:
+    """The timeline rows of every requested history, ranked from the newest.
+
+    Rows are counted per job and day first; only the days that hold a job's
+    newest n rows are then ranked, each day apart, so neither a busy job nor a
+    deep request puts a whole job into one task.
+    """
+    wanted = _asked(valid, "run_history", "n").where("n > 0")
+    deepest = wanted.groupBy("job_id").agg(F.max("n").alias("deepest"))
+    src = runs.join(deepest, "job_id", "left_semi").withColumn("day", -day_number("period_start_time"))
+    days = src.groupBy("job_id", "day").agg(F.count(F.lit(1)).alias("rows"))
+    earlier = Window.partitionBy("job_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    needed = (days.withColumn("newer", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+              .join(deepest, "job_id").where("newer < deepest").select("job_id", "day", "newer"))
+    newest = Window.partitionBy("job_id", "day").orderBy(*[F.col(c).desc_nulls_last() for c in RUN_ORDER])
+    ranked = (src.join(needed, ["job_id", "day"])
+              .withColumn("run_rank", F.col("newer") + F.row_number().over(newest)))
+    return (ranked.join(wanted, "job_id").where(F.col("run_rank") <= F.col("n"))
+            .select("job_id", "n", "run_rank", "run_id", "result_state", "trigger_type", "period_start_time",
+                    F.coalesce("run_duration_seconds", F.lit(0).cast("bigint")).alias("duration_seconds"),
+                    "termination_code"))
 
 
 def _sla_answers(valid: DataFrame, runs: DataFrame) -> DataFrame:
-    wanted = valid.where(F.col("op") == "sla_check").select(
-        F.col("job_ref").alias("job_id"), "expected_seconds").distinct()
+    wanted = _asked(valid, "sla_check", "expected_seconds")
     src = runs.join(wanted.select("job_id").distinct(), "job_id", "left_semi")
     latest = latest_runs(src, completed_only=True)
     dur = F.coalesce("run_duration_seconds", F.lit(0).cast("bigint"))
@@ -286,9 +254,8 @@ def _sla_answers(valid: DataFrame, runs: DataFrame) -> DataFrame:
 BANDS = 64   # at most this many join keys per requested lookback
 
 
-def _failure_answers(spark, valid: DataFrame, tables: GovernanceTables, as_of: Column,
-                     n_hours, max_h) -> DataFrame:
-    """Failure reports for every distinct lookback of the batch.
+def _failure_rows(valid: DataFrame, tables: GovernanceTables, as_of: Column) -> DataFrame:
+    """The failures of every distinct lookback (``hours``) of the batch.
 
     A failure belongs to the report of lookback h when it started within h
     hours of ``as_of``, i.e. when its age in whole hours (rounded up) is at
@@ -298,8 +265,7 @@ def _failure_answers(spark, valid: DataFrame, tables: GovernanceTables, as_of: C
     joined row is a line of the report it lands in.
     """
     hours = valid.where(F.col("op") == "failed_jobs").select("hours").distinct()
-    if not n_hours:
-        return _keyed(spark.createDataFrame([], "job_id string, report string"), "failed_jobs")
+    max_h = hours.agg(F.max("hours")).first()[0] or 0
     # Loosest cutoff of the batch, as a literal so it reaches the Parquet scan.
     failures = lookups.recent_failures(tables.runs, tables.jobs, hours=int(max_h), as_of=as_of,
                                        ordered=False)
@@ -307,91 +273,161 @@ def _failure_answers(spark, valid: DataFrame, tables: GovernanceTables, as_of: C
     aged = failures.withColumn("age", age.cast("bigint"))
     lo, hi = aged.agg(F.min("age"), F.max("age")).first()
     if lo is None:
-        lines = aged.withColumn("hours", F.lit(None).cast("int"))
-    else:
-        width = max(1, -(-(hi - lo + 1) // BANDS))
-        band = F.floor((F.col("age") - F.lit(lo)) / F.lit(width))
-        top = F.floor((F.least(F.col("hours").cast("bigint"), F.lit(hi)) - F.lit(lo))
-                      / F.lit(width))
-        probes = hours.select("hours", F.explode(
-            F.when(F.col("hours") >= F.lit(lo), F.sequence(F.lit(0).cast("bigint"), top))
-            .otherwise(F.array().cast("array<bigint>"))).alias("band"))
-        lines = (aged.withColumn("band", band).join(probes, "band")
-                 .where(F.col("age") <= F.col("hours")))
-    body = lines.groupBy("hours").agg(
-        reports._lines(reports.failure_order(), reports.failure_block()).alias("body"))
-    rep = body.select(F.lit(None).cast("string").alias("job_id"), "hours",
-                      reports.failure_report_text(F.col("hours"), F.col("body")).alias("report"))
-    return _keyed(rep, "failed_jobs", F.col("hours"))
+        return aged.withColumn("hours", F.lit(None).cast("int"))
+    width = max(1, -(-(hi - lo + 1) // BANDS))
+    band = F.floor((F.col("age") - F.lit(lo)) / F.lit(width))
+    top = F.floor((F.least(F.col("hours").cast("bigint"), F.lit(hi)) - F.lit(lo))
+                  / F.lit(width))
+    probes = hours.select("hours", F.explode(
+        F.when(F.col("hours") >= F.lit(lo), F.sequence(F.lit(0).cast("bigint"), top))
+        .otherwise(F.array().cast("array<bigint>"))).alias("band"))
+    return aged.withColumn("band", band).join(probes, "band").where(F.col("age") <= F.col("hours"))
+
+
+def _short_reports(valid: DataFrame, tables: GovernanceTables) -> list[DataFrame]:
+    """Reports of a few lines, each lookup reading only the jobs it is asked about."""
+    def of(df, op):
+        return df.join(_asked(valid, op), "job_id", "left_semi")
+
+    return [
+        _keyed(reports.creator_report(lookups.job_creators(of(tables.jobs, "job_creator"))), "job_creator"),
+        _keyed(reports.status_report(lookups.latest_run_status(of(tables.runs, "job_status"))), "job_status"),
+        _keyed(reports.schedule_report(lookups.job_schedules(of(tables.jobs, "job_schedule"))), "job_schedule"),
+        _sla_answers(valid, tables.runs),
+    ]
 
 
-def answer_requests(requests: DataFrame, tables: GovernanceTables, as_of=None,
-                    history: DataFrame | None = None) -> DataFrame:
-    """One answer per request: request_id, thread_id, op, job_id, status, answer.
+def _listings(valid: DataFrame, tables: GovernanceTables, as_of: Column) -> dict[str, DataFrame]:
+    """The rows of reports that have an entry per row, by lookup."""
+    return {
+        "run_history": _history_rows(valid, tables.runs),
+        "failed_jobs": _failure_rows(valid, tables, as_of),
+        "job_tasks": lookups.current_tasks(tables.tasks.join(_asked(valid, "job_tasks"), "job_id", "left_semi")),
+        "table_lineage": lookups.job_lineage(tables.lineage, ordered=False)
+                                .join(_asked(valid, "table_lineage"), "job_id", "left_semi"),
+    }
 
-    ``status`` is 'ok', 'not_found' or 'error'; ``answer`` holds the report,
-    the not-found message or the error text.  ``history`` (requests of
-    earlier batches) only supplies thread context.
-    """
+
+def _prepared(requests: DataFrame, tables: GovernanceTables, history: DataFrame | None, as_of):
+    """The prepared requests, those that can be looked up, and the reference
+    time.  Every lookup uses the first, so it is written once to the shared
+    checkpoint folder."""
     spark = requests.sparkSession
-    as_of_col = lookups.as_of_column(as_of) if as_of is not None else config.snapshot_time(spark)
-    # One row per request, used by every lookup branch below: kept in memory
-    # (recomputed from the request table if an executor is lost).
-    prepared = prepare_requests(requests, tables.jobs, history).persist()
-    valid = prepared.where(F.col("error").isNull() & ~F.col("name_missing"))
-    max_n, n_hours, max_h = _batch_bounds(valid)
-
-    # Every lookup reads only the jobs the batch asks about.  One list for all
-    # lookups keeps the filtered sources identical, so Spark reuses each
-    # table's filtered exchange across the lookups that read it.
-    asked = (valid.where(F.col("job_ref").isNotNull())
-             .select(F.col("job_ref").alias("job_id")).distinct())
-
-    def semi(df, op):
-        return df.join(asked, "job_id", "left_semi")
-
-    parts = [
-        _keyed(reports.creator_report(lookups.job_creators(semi(tables.jobs, "job_creator"))),
-               "job_creator"),
-        _keyed(reports.status_report(lookups.latest_run_status(semi(tables.runs, "job_status"))),
-               "job_status"),
-        _keyed(reports.tasks_report(lookups.current_tasks(semi(tables.tasks, "job_tasks"))),
-               "job_tasks"),
-        _keyed(reports.schedule_report(lookups.job_schedules(semi(tables.jobs, "job_schedule"))),
-               "job_schedule"),
-        _keyed(reports.lineage_report(
-            semi(lookups.job_lineage(tables.lineage, ordered=False), "table_lineage")),
-            "table_lineage"),
-        _history_answers(spark, valid, tables.runs, max_n),
-        _sla_answers(valid, tables.runs),
-        _failure_answers(spark, valid, tables, as_of_col, n_hours, max_h),
-    ]
-    answers = parts[0]
-    for p in parts[1:]:
-        answers = answers.unionByName(p)
+    checkpoint_dir(spark)
+    prepared = prepare_requests(requests, tables.jobs, history).checkpoint()
+    return (prepared, prepared.where(F.col("error").isNull() & ~F.col("name_missing")),
+            lookups.as_of_column(as_of) if as_of is not None else config.snapshot_time(spark))
 
+
+def _with_reports(prepared: DataFrame, answers: DataFrame) -> DataFrame:
+    """Requests left-joined with the reports (or report lines) they ask for."""
     op = F.col("op")
     param = (F.when(op == "run_history", F.col("n").cast("bigint"))
              .when(op == "sla_check", F.col("expected_seconds"))
              .when(op == "failed_jobs", F.col("hours").cast("bigint"))
              .otherwise(F.lit(0).cast("bigint")))
-    keyed = prepared.select(
-        "*", F.coalesce("job_ref", F.lit("")).alias("k_job"), param.alias("k_param"))
-    joined = keyed.join(
+    keyed = prepared.select("*", F.coalesce("job_ref", F.lit("")).alias("k_job"), param.alias("k_param"))
+    return keyed.join(
         answers,
         (keyed["op"] == answers["a_op"]) & (keyed["k_job"] == answers["a_job"])
         & (keyed["k_param"] == answers["a_param"]),
         "left")
-    found = F.col("a_report").isNotNull() | ((op == "job_id") & F.col("job_ref").isNotNull())
+
+
+def _outcome(report: Column, error: Column) -> tuple[Column, Column]:
+    """Status and text of a request, given its report (null for none)."""
+    op = F.col("op")
+    found = report.isNotNull() | ((op == "job_id") & F.col("job_ref").isNotNull())
+    missing = F.col("name_missing") | ~found
     status = (F.when(F.col("error").isNotNull(), F.lit("error"))
-              .when(F.col("name_missing") | ~found, F.lit("not_found"))
-              .otherwise(F.lit("ok")))
-    answer = (F.when(F.col("error").isNotNull(), _error_text())
-              .when(F.col("name_missing") | ~found, _not_found_text())
-              .when(op == "job_id", F.col("job_ref"))
-              .otherwise(F.col("a_report")))
-    return joined.select("request_id", "thread_id", "op", F.col("job_ref").alias("job_id"),
-                         status.alias("status"), answer.alias("answer"))
+              .when(missing, F.lit("not_found")).otherwise(F.lit("ok")))
+    text = (F.when(F.col("error").isNotNull(), error).when(missing, _not_found_text())
+            .when(op == "job_id", F.col("job_ref")).otherwise(report))
+    return status, text
+
+
+def answer_requests(requests: DataFrame, tables: GovernanceTables, as_of=None,
+                    history: DataFrame | None = None) -> DataFrame:
+    """One answer per request: request_id, thread_id, op, job_id, status, answer.
+
+    ``status`` is 'ok', 'not_found' or 'error'; ``answer`` holds the report,
+    the not-found message or the error text.  ``history`` (requests of
+    earlier batches) only supplies thread context.  A ``part_number`` that
+    numbers the parts of one request is kept.
+    """
+    prepared, valid, instant = _prepared(requests, tables, history, as_of)
+    rows = _listings(valid, tables, instant)
+    failures = rows["failed_jobs"].groupBy("hours").agg(
+        reports._lines(reports.failure_order(), reports.failure_block()).alias("body"))
+    answers = _union([
+        *_short_reports(valid, tables),
+        _keyed(reports.history_report(rows["run_history"], keys=("job_id", "n"), n_col="n"), "run_history", F.col("n")),
+        _keyed(failures.select(F.lit(None).cast("string").alias("job_id"), "hours", reports.failure_report_text(
+            F.col("hours"), F.col("body")).alias("report")), "failed_jobs", F.col("hours")),
+        _keyed(reports.tasks_report(rows["job_tasks"]), "job_tasks"),
+        _keyed(reports.lineage_report(rows["table_lineage"]), "table_lineage"),
+    ])
+    status, text = _outcome(F.col("a_report"), _error_text())
+    part = [c for c in ("part_number",) if c in requests.columns]
+    return _with_reports(prepared, answers).select(
+        "request_id", *part, "thread_id", "op", F.col("job_ref").alias("job_id"),
+        status.alias("status"), text.alias("answer"))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _numbered(entries: DataFrame, op: str, param: Column, heading: Column, segment: Column, order,
+              text: Column) -> DataFrame:
+    """A listing's report as lines: its heading, an empty line, then every
+    entry's lines in ``order``.  Lines are counted segment by segment, so a
+    long report is never gathered in one task."""
+    job = F.coalesce("job_id", F.lit("")) if op != "failed_jobs" else F.lit("")
+    names = [f"o{i}" for i in range(len(order))]
+    texts = entries.select(job.alias("a_job"), param.cast("bigint").alias("a_param"), segment.alias("segment"),
+                           *[c.alias(n) for c, n in zip(order, names)],
+                           F.split(heading, reports.NL).alias("heading"), F.split(text, reports.NL).alias("lines"))
+    keys = ["a_job", "a_param"]
+    sized = texts.withColumn("size", F.size("lines"))
+    body = (running_total(sized, keys, "segment", names, "size", "before")
+            .select(*keys, (F.size("heading") + 1 + F.col("before")).alias("before"), F.posexplode("lines")))
+    head = (texts.select(*keys, "heading").distinct()
+            .select(*keys, F.lit(0).alias("before"), F.posexplode(F.array_append("heading", F.lit("")))))
+    return body.unionByName(head).select(
+        F.lit(op).alias("a_op"), *keys, (F.col("before") + F.col("pos") + 1).alias("a_number"), F.col("col").alias("a_report"))
+
+
+def answer_request_lines(requests: DataFrame, tables: GovernanceTables, as_of=None) -> DataFrame:
+    """The answers of :func:`answer_requests` as one row per line: request_id,
+    line_number (from 1), line.  A request's lines joined by line feeds are its
+    answer, however long; an error has its code as its only line."""
+    prepared, valid, instant = _prepared(requests, tables, None, as_of)
+    rows, none = _listings(valid, tables, instant), F.lit(0)
+    minute = -F.floor(F.unix_seconds("period_start_time") / 60)
+    short = _union(_short_reports(valid, tables)).select(
+        "a_op", "a_job", "a_param", F.posexplode(F.split("a_report", reports.NL))).select(
+        "a_op", "a_job", "a_param", (F.col("pos") + 1).cast("bigint").alias("a_number"), F.col("col").alias("a_report"))
+    lines = _union([
+        short,
+        _numbered(rows["run_history"], "run_history", F.col("n"), reports.history_heading(F.col("n").cast("string")),
+                  -day_number("period_start_time"), [F.col("run_rank")], reports.history_line()),
+        _numbered(rows["failed_jobs"], "failed_jobs", F.col("hours"), reports.failure_heading(F.col("hours")),
+                  minute, reports.failure_order(), reports.failure_block()),
+        _numbered(rows["job_tasks"], "job_tasks", none, reports.tasks_heading(), F.ascii("task_key"),
+                  [F.col("task_key")], reports.task_line()),
+        _numbered(rows["table_lineage"], "table_lineage", none, reports.lineage_heading(),
+                  -F.unix_date("event_date"), reports.lineage_order(), reports.lineage_line()),
+    ])
+    _, text = _outcome(F.col("a_report"), F.col("error"))
+    # Only answers without a report still hold line feeds.
+    pieces = F.when(F.col("a_report").isNull(), F.split(text, reports.NL)).otherwise(F.array(text))
+    return (_with_reports(prepared, lines).select("request_id", "a_number", F.posexplode(pieces))
+            .select("request_id", F.coalesce("a_number", F.col("pos") + 1).cast("bigint").alias("line_number"),
+                    F.col("col").alias("line")))
 
 
 def not_found_report(answers: DataFrame) -> DataFrame:
@@ -406,3 +442,22 @@ def answer_questions(questions: DataFrame, tables: GovernanceTables, as_of=None)
     from jobgov.plans.routing import route_questions
 
     return answer_requests(route_questions(questions), tables, as_of=as_of)
+
+
+def answer_compound_questions(questions: DataFrame, tables: GovernanceTables, as_of=None) -> DataFrame:
+    """Answer every part of questions that ask several things at once: the
+    columns of :func:`answer_requests` and part_number, from 1 in text order.
+
+    A part without a job takes the job of the nearest earlier part of its
+    question that names one, else of the nearest later one.
+    """
+    from jobgov.plans.routing import question_parts, route_questions
+
+    parts = route_questions(question_parts(questions))
+    job = F.when(F.coalesce("job_id", "job_name").isNotNull(), F.struct("job_id", "job_name"))
+    whole = Window.partitionBy("request_id").orderBy("part_number")
+    before = F.last(job, ignorenulls=True).over(whole.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first(job, ignorenulls=True).over(whole.rowsBetween(0, Window.unboundedFollowing))
+    named = parts.withColumn("job", F.coalesce(before, after))
+    return answer_requests(named.withColumns({"job_id": F.col("job.job_id"), "job_name": F.col("job.job_name")})
+                           .drop("job"), tables, as_of=as_of)

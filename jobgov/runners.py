@@ -145,6 +145,14 @@ def answer_request_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return requests.answer_requests(read_requests(spark, base_dir), _tables(spark, base_dir))
 
 
+def answer_request_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.answer_request_lines(read_requests(spark, base_dir), _tables(spark, base_dir))
+
+
+def answer_compound_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.answer_compound_questions(read_questions(spark, base_dir), _tables(spark, base_dir))
+
+
 def not_found_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return requests.not_found_report(answer_request_batch(spark, base_dir))
 

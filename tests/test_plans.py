@@ -86,18 +86,21 @@ def test_results_do_not_depend_on_partitioning(tables, parts):
         assert_same_rows(spark_rows(fn(shuffled)), spark_rows(fn(tables)))
 
 
-def test_deep_history_requests_keep_the_group_limit(spark, tables):
-    # Made-up requests for the test: one history deeper than Spark's default limit.
+def test_deep_history_requests_are_complete_and_change_no_setting(spark, tables):
+    # Made-up requests for the test: a deep and a shallow history of one job.
     reqs = spark.createDataFrame(
-        [(1, "t", "run_history", "900006429576152", None, 1500, None, None)],
+        [(1, "t", "run_history", "900006429576152", None, 1500, None, None),
+         (2, "t", "run_history", "900006429576152", None, 3, None, None)],
         "request_id bigint, thread_id string, op string, job_id string, job_name string, "
         "n int, hours int, expected_seconds bigint")
-    ans = requests.answer_requests(reqs, tables, as_of="2026-12-01 00:00:00")
-    assert "WindowGroupLimit" in plan(ans)
-    text = ans.first().answer
+    limit = spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    text, short = [r.answer for r in requests.answer_requests(
+        reqs, tables, as_of="2026-12-01 00:00:00").orderBy("request_id").collect()]
+    assert spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold") == limit
     rows = tables.runs.where(F.col("job_id") == "900006429576152").count()
     assert text.startswith("Last 1500 runs for job 900006429576152:")
     assert text.count("\n  Run ") == min(1500, rows)
+    assert short.split("\n")[2:] == text.split("\n")[2:5]
 
 
 def test_report_text_ignores_the_session_time_zone(spark, tables):
