@@ -73,17 +73,54 @@ def cyclic_core(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     return e
 
 
+def _least_ancestors(edges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """``(*group, node, label)``: the least node that leads to each node, itself included."""
+    labels = _cut(edges.select(*group, F.explode(F.array("src", "dst")).alias("node")).distinct()
+                  .withColumn("label", F.col("node")))
+    while True:
+        passed = (edges.join(labels.withColumnRenamed("node", "src"), [*group, "src"])
+                  .select(*group, F.col("dst").alias("node"), "label"))
+        merged = _cut(labels.withColumn("old", F.col("label"))
+                      .unionByName(passed, allowMissingColumns=True)
+                      .groupBy(*group, "node").agg(F.min("label").alias("label"), F.max("old").alias("old")))
+        labels = merged.drop("old")
+        if merged.where("label <> old").isEmpty():
+            return labels
+
+
 def cycle_members(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Nodes on a directed cycle (self-loops included) with the size of
-    their strongly connected set: ``(*group, node, cycle_size)``."""
+    their strongly connected set: ``(*group, node, cycle_size)``.
+
+    Forward, every node takes the least node that leads to it as its label;
+    backward, the nodes of a label that lead to the label's own node form one
+    strongly connected set.  These are taken out and the rest goes on, so
+    state is a row per node, never a pair of nodes.
+    """
     group = list(group)
-    reach = closure(cyclic_core(edges, group), group)
-    back = reach.select(*group, F.col("src").alias("dst"), F.col("dst").alias("src"))
-    mutual = reach.select(*group, "src", "dst").join(back, [*group, "src", "dst"], "left_semi")
-    on_cycle = mutual.where(F.col("src") == F.col("dst")).select(*group, "src")
-    return (mutual.join(on_cycle, [*group, "src"], "left_semi")
-            .groupBy(*group, F.col("src").alias("node"))
-            .agg(F.count(F.lit(1)).alias("cycle_size")))
+    left = cyclic_core(edges, group)
+    loops = left.where("src = dst").select(*group, F.col("src").alias("node"), F.lit(True).alias("loop"))
+    found = left.select(*group, F.col("src").alias("node"), F.lit(0).cast("bigint").alias("cycle_size")).limit(0)
+    while not left.isEmpty():
+        labels = _least_ancestors(left, group)
+        same = _cut(left.join(labels.withColumnRenamed("node", "src"), [*group, "src"])
+                    .join(labels.withColumnRenamed("node", "dst"), [*group, "dst", "label"])
+                    .select(*group, "src", "dst"))
+        members = frontier = _cut(labels.where("node = label"))
+        while not frontier.isEmpty():
+            back = (same.join(frontier.withColumnRenamed("node", "dst"), [*group, "dst"])
+                    .select(*group, F.col("src").alias("node"), "label").distinct())
+            frontier = _cut(back.join(members, [*group, "node"], "left_anti"))
+            members = _cut(members.unionByName(frontier))
+        sizes = members.groupBy(*group, "label").agg(F.count(F.lit(1)).alias("cycle_size"))
+        cycles = (members.join(sizes, [*group, "label"]).join(loops, [*group, "node"], "left")
+                  .where("cycle_size > 1 or loop").select(*group, "node", "cycle_size"))
+        found = _cut(found.unionByName(cycles))
+        rest = left
+        for end in ("src", "dst"):
+            rest = rest.join(members.withColumnRenamed("node", end), [*group, end], "left_anti")
+        left = cyclic_core(rest, group)
+    return found
 
 
 def distance_from_roots(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:

@@ -2,10 +2,9 @@
 
 ``latest_per_key`` is an aggregation, not a window: it keeps, per key, the
 maximum of a struct whose leading fields are the ordering columns.  Spark
-plans it as a partial hash aggregate before the shuffle and a final one
-after, so a key holding a third of all rows is reduced to one row per input
-partition before anything moves -- no task ever sees the whole group, and
-nothing is sorted.
+aggregates partially before the shuffle (sorting each input partition by key)
+and finally after it, so a key holding a third of all rows is reduced to one
+row per input partition before anything moves, and no task sees the whole group.
 
 ``top_n_per_key`` is a ranking window with a literal bound; Spark then adds a
 ``WindowGroupLimit`` on both sides of the shuffle, which likewise ships at

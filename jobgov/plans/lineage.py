@@ -124,9 +124,18 @@ def lineage_cycles(lineage: DataFrame) -> DataFrame:
 
 def job_flow_components(lineage: DataFrame) -> DataFrame:
     """Jobs connected through tables they hand to each other, grouped: the
-    component id is the smallest job id of the group."""
-    links = job_table_handoffs(lineage).select(
-        F.col("upstream_job_id").alias("src"), F.col("downstream_job_id").alias("dst")).distinct()
+    component id is the smallest job id of the group.
+
+    All readers and writers of a table that has both are connected, so each
+    is linked to the smallest of them alone.
+    """
+    written, read = (side(lineage).select("table_name", "job_id").distinct() for side in (writes, reads))
+    users = (written.withColumn("writes", F.lit(1)).unionByName(read.withColumn("writes", F.lit(0))))
+    tables = users.groupBy("table_name").agg(
+        F.min("job_id").alias("dst"), F.min("writes").alias("least"), F.max("writes").alias("most"))
+    handed = tables.where("least = 0 and most = 1").select("table_name", "dst")
+    links = (users.join(handed, "table_name").where("job_id <> dst")
+             .select(F.col("job_id").alias("src"), "dst").distinct())
     return graph.connected_components(links).select(
         F.col("node").alias("job_id"), F.col("component").alias("component_id"),
         F.col("size").alias("component_size"))

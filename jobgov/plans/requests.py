@@ -312,11 +312,10 @@ def _prepared(requests: DataFrame, tables: GovernanceTables, history: DataFrame
     """The prepared requests, those that can be looked up, and the reference
     time.  Every lookup uses the first, so it is written once to the shared
     checkpoint folder."""
-    spark = requests.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(requests.sparkSession)
     prepared = prepare_requests(requests, tables.jobs, history).checkpoint()
     return (prepared, prepared.where(F.col("error").isNull() & ~F.col("name_missing")),
-            lookups.as_of_column(as_of) if as_of is not None else config.snapshot_time(spark))
+            lookups.as_of_column(as_of))
 
 
 def _with_reports(prepared: DataFrame, answers: DataFrame) -> DataFrame:
@@ -352,8 +351,8 @@ def answer_requests(requests: DataFrame, tables: GovernanceTables, as_of=None,
 
     ``status`` is 'ok', 'not_found' or 'error'; ``answer`` holds the report,
     the not-found message or the error text.  ``history`` (requests of
-    earlier batches) only supplies thread context.  A ``part_number`` that
-    numbers the parts of one request is kept.
+    earlier batches) only supplies thread context.  Lookbacks end at ``as_of``,
+    by default the present.  A ``part_number`` that numbers the parts of one request is kept.
     """
     prepared, valid, instant = _prepared(requests, tables, history, as_of)
     rows = _listings(valid, tables, instant)

@@ -10,8 +10,9 @@ as wall-clock times in the job's time zone and converted to UTC.
 Supported syntax: Quartz (seconds minutes hours day-of-month month
 day-of-week [year]) and five-field Unix cron (minutes hours day-of-month
 month day-of-week); per field ``*``, ``?``, numbers, ranges ``a-b``, steps
-``*/n``, ``a/n``, ``a-b/n``, lists, and month and weekday names.  ``L``,
-``W`` and ``#`` are not supported: such a schedule yields no fire times.
+``*/n``, ``a/n``, ``a-b/n``, lists, and month and weekday names; as a whole day
+field also ``L``, ``L-n``, ``nW`` and ``LW`` (last day, days before it, nearest and
+last weekday) and ``nL`` and ``n#k`` (the month's last and k-th such weekday).
 A missing or empty time zone means UTC.  A periodic trigger fires every
 ``interval`` HOURS, DAYS or WEEKS counted from the change that set it.
 """
@@ -30,6 +31,8 @@ MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "O
 DAY_NAMES = ("SUN", "MON", "TUE", "WED", "THU", "FRI", "SAT")
 
 UNIT_SECONDS = {"HOURS": 3600, "DAYS": 86400, "WEEKS": 604800}
+DOM_RULE = r"^(L|LW|L-\d+|\d+W)$"
+DOW_RULE = r"^[1-7](L|#[1-5])$"
 LAST_YEAR = 2099    # the last year that a cron expression can name
 
 
@@ -80,14 +83,19 @@ def parse_cron(cron: Column) -> Column:
     sec = F.when(unix, F.lit("0")).when(quartz, parts[0])
     dom_f, dow_f = part(3, 2), part(5, 4)
     months = expand_field(_names_to_numbers(part(4, 3), MONTH_NAMES, 1), 1, 12)
-    dow_q = expand_field(_names_to_numbers(dow_f, DAY_NAMES, 1), 1, 7)
+    dow_n = _names_to_numbers(dow_f, DAY_NAMES, 1)
+    dow_n = F.when(dow_n == "L", "7").otherwise(dow_n)
+    dom_rule = F.when(quartz & F.upper(dom_f).rlike(DOM_RULE), F.upper(dom_f))
+    dow_rule = F.when(quartz & dow_n.rlike(DOW_RULE), dow_n)
+    dow_q = expand_field(F.when(dow_rule.isNotNull(), "*").otherwise(dow_n), 1, 7)
     dow_u = F.array_sort(F.array_distinct(F.transform(
         expand_field(_names_to_numbers(dow_f, DAY_NAMES, 0), 0, 7), lambda x: x % 7 + 1)))
     return F.struct(
         expand_field(sec, 0, 59).alias("secs"),
         expand_field(part(1, 0), 0, 59).alias("mins"),
         expand_field(part(2, 1), 0, 23).alias("hours"),
-        expand_field(dom_f, 1, 31).alias("doms"),
+        expand_field(F.when(dom_rule.isNotNull(), "*").otherwise(dom_f), 1, 31).alias("doms"),
+        dom_rule.alias("dom_rule"), dow_rule.alias("dow_rule"),
         months.alias("months"),
         expand_field(F.when(n == 7, F.get(parts, F.lit(6))).otherwise("*"), 1970, LAST_YEAR).alias("years"),
         F.when(unix, dow_u).otherwise(dow_q).alias("dows"),
@@ -95,9 +103,29 @@ def parse_cron(cron: Column) -> Column:
         dow_f.isin("*", "?").alias("dow_any"))
 
 
+def _dom_rule_matches(rule: Column, d: Column) -> Column:
+    """Whether a day is the one that L, L-n, LW or nW names in its month."""
+    last = F.dayofmonth(F.last_day(d))
+    number = F.regexp_extract(rule, r"(\d+)", 1).try_cast("int")
+    day = F.when(rule.isin("L", "LW"), last).when(rule.startswith("L"), last - number).otherwise(number)
+    weekday = F.dayofweek(F.date_add(F.trunc(d, "MM"), day - 1))
+    nearest = (F.when(weekday == 7, F.when(day == 1, 3).otherwise(day - 1))
+               .when(weekday == 1, F.when(day == last, day - 2).otherwise(day + 1)).otherwise(day))
+    return (day <= last) & (F.dayofmonth(d) == F.when(rule.endswith("W"), nearest).otherwise(day))
+
+
+def _dow_rule_matches(rule: Column, d: Column) -> Column:
+    """Whether a day is the weekday that nL or n#k names in its month."""
+    day, last = F.dayofmonth(d), F.dayofmonth(F.last_day(d))
+    return (F.dayofweek(d) == F.substring(rule, 1, 1).cast("int")) & F.when(
+        rule.endswith("L"), day > last - 7).otherwise(F.ceil(day / 7) == F.substring(rule, 3, 1).try_cast("int"))
+
+
 def _day_matches(spec: Column, d: Column) -> Column:
-    dom_ok = F.array_contains(spec["doms"], F.dayofmonth(d))
-    dow_ok = F.array_contains(spec["dows"], F.dayofweek(d))
+    dom_ok = F.when(spec["dom_rule"].isNotNull(), _dom_rule_matches(spec["dom_rule"], d)).otherwise(
+        F.array_contains(spec["doms"], F.dayofmonth(d)))
+    dow_ok = F.when(spec["dow_rule"].isNotNull(), _dow_rule_matches(spec["dow_rule"], d)).otherwise(
+        F.array_contains(spec["dows"], F.dayofweek(d)))
     day_ok = (F.when(spec["dom_any"] & spec["dow_any"], F.lit(True))
               .when(spec["dom_any"], dow_ok)
               .when(spec["dow_any"], dom_ok)
@@ -115,7 +143,9 @@ def _next_days(spec: Column, first: Column, months: int) -> Column:
 
     ahead = F.sequence(F.trunc(first, "MM"), F.make_date(F.lit(LAST_YEAR), F.lit(12), F.lit(1)),
                        F.expr("interval 1 month"))
-    days = F.flatten(F.transform(F.slice(F.filter(ahead, fires), 1, months),
+    # Not every month has a fifth Friday or a 31st: look at all of them.
+    ruled = F.coalesce(spec["dom_rule"], spec["dow_rule"]).isNotNull()
+    days = F.flatten(F.transform(F.slice(F.filter(ahead, fires), 1, F.when(ruled, F.size(ahead)).otherwise(months)),
                                  lambda m: F.sequence(m, F.last_day(m))))
     return F.filter(days, lambda d: (d >= first) & _day_matches(spec, d))
 
@@ -265,7 +295,10 @@ def missed_schedule_runs(jobs: DataFrame, runs: DataFrame, span_start: Column,
     busy job's runs spread over many join keys instead of one.
     """
     fires = fire_times_between(jobs, span_start, span_end)
-    starts = (runs.groupBy("job_id", "run_id")
+    scheduled = fires.select("job_id").distinct()
+    near = runs.where(F.col("period_start_time") <= span_end + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(int(late_minutes))))
+    starts = (near.join(scheduled, "job_id", "left_semi").groupBy("job_id", "run_id")
               .agg(F.min("period_start_time").alias("run_start"))
               .select("job_id", "run_start",
                       F.floor(F.unix_seconds("run_start") / 3600).alias("bucket")))

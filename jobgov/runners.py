@@ -142,15 +142,15 @@ def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def answer_request_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    return requests.answer_requests(read_requests(spark, base_dir), _tables(spark, base_dir))
+    return requests.answer_requests(read_requests(spark, base_dir), _tables(spark, base_dir), config.snapshot_time(spark))
 
 
 def answer_request_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return requests.answer_request_lines(read_requests(spark, base_dir), _tables(spark, base_dir))
+    return requests.answer_request_lines(read_requests(spark, base_dir), _tables(spark, base_dir), config.snapshot_time(spark))
 
 
 def answer_compound_questions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return requests.answer_compound_questions(read_questions(spark, base_dir), _tables(spark, base_dir))
+    return requests.answer_compound_questions(read_questions(spark, base_dir), _tables(spark, base_dir), config.snapshot_time(spark))
 
 
 def not_found_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def route_questions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def answer_question_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    return requests.answer_questions(read_questions(spark, base_dir), _tables(spark, base_dir))
+    return requests.answer_questions(read_questions(spark, base_dir), _tables(spark, base_dir), config.snapshot_time(spark))
 
 
 # -- governance checks -----------------------------------------------------
@@ -421,7 +421,7 @@ def run_failure_risk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duration_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    return learning.duration_forecast(_tables(spark, base_dir).runs)
+    return learning.duration_forecast(_tables(spark, base_dir).runs, as_of=config.snapshot_time(spark))
 
 
 def run_duration_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:

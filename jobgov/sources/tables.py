@@ -81,7 +81,10 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet`` and conform it to its schema."""
+    """Read ``<base_dir>/<name>.parquet`` and conform it to its schema; a base
+    ``catalog:<schema>`` names the catalog tables ``<schema>.<name>`` instead."""
+    if base_dir.startswith("catalog:"):
+        return conform(spark.table(f"{base_dir.removeprefix('catalog:')}.{name}"), name)
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     return conform(spark.read.parquet(path), name)
 

@@ -157,3 +157,26 @@ def test_rare_schedules_fire_as_often_as_asked(spark):
     for order in (tied, tied[::-1]):
         fires = schedules.fire_times_between(spark.createDataFrame(order, schema), as_of, as_of + F.expr("interval 2 days"))
         assert [r.fire_time.hour for r in fires.collect()] == [9]
+
+
+def test_last_nearest_and_counted_weekdays(spark):
+    """Schedules made up for the test, with their first fires after 2026-12-01."""
+    fires = {
+        "0 0 6 L * ?": ["2026-12-31", "2027-01-31", "2027-02-28"],
+        "0 0 6 L-2 * ?": ["2026-12-29", "2027-01-29", "2027-02-26"],
+        "0 0 6 LW * ?": ["2026-12-31", "2027-01-29", "2027-02-26"],
+        "0 0 6 1W 5,8 ?": ["2027-05-03", "2027-08-02", "2028-05-01"],
+        "0 0 6 ? * FRIL": ["2026-12-25", "2027-01-29", "2027-02-26"],
+        "0 0 6 ? * 2#5": ["2027-03-29", "2027-05-31", "2027-08-30"],
+    }
+    rows = [(cron, None, None, None, None, dt.datetime(2026, 1, 1), None, "CRON", False, ((cron, "UTC"), None))
+            for cron in fires]
+    jobs = spark.createDataFrame(rows, (
+        "job_id string, name string, creator_user_name string, run_as_user_name string, creator_id string, "
+        "change_time timestamp, delete_time timestamp, trigger_type string, paused boolean, "
+        "trigger struct<schedule: struct<quartz_cron_expression: string, timezone_id: string>, "
+        "periodic: struct<interval: int, units: string>>"))
+    got = {}
+    for r in schedules.next_scheduled_runs(jobs, F.lit("2026-12-01 00:00:00").cast("timestamp"), 3).orderBy("fire_rank").collect():
+        got.setdefault(r.job_id, []).append(str(r.fire_time.date()))
+    assert got == fires
