@@ -142,9 +142,19 @@ def _source(pieces: list[Piece], start: int, end: int) -> tuple[int, int]:
     return place(start, False), place(end - 1, True)
 
 
+def _uncovered(known: list[tuple[int, int, int]], more: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans of ``more`` that lie in no other span of their kind."""
+    out, reach = [], [-1] * len(KINDS)
+    for start, back, new, kind in sorted([(a, -b, False, k) for a, k, b in known] + [(a, -b, True, k) for a, k, b in more]):
+        if new and -back > reach[kind]:
+            out.append((start, kind, -back))
+        reach[kind] = max(reach[kind], -back)
+    return out
+
+
 def find_secrets(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Spans (start, kind number, end) that stand openly in a text, and those with the
-    ones hidden in encoded passages.  A hidden span that meets a known one of its kind is left out."""
+    ones hidden in encoded passages.  A hidden span inside a known one of its kind is left out."""
     layer = text or ""
     base = scan(layer)
     found, seen, layers = list(base), set(), []
@@ -157,11 +167,12 @@ def find_secrets(text: str | None) -> tuple[list[tuple[int, int, int]], list[tup
         if sha256(layer.encode("utf-8", "surrogatepass")).digest() in seen:
             break
         layers.append(pieces)
+        hidden = []
         for start, kind, end in scan(layer):
             for pieces in reversed(layers):
                 start, end = _source(pieces, start, end)
-            if not any(k == kind and a < end and start < b for a, k, b in found):
-                found.append((start, kind, end))
+            hidden.append((start, kind, end))
+        found += _uncovered(found, hidden)
     return base, sorted(found)
 
 
