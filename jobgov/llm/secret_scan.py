@@ -32,9 +32,13 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 
 PERCENT = r"(?:%[0-9A-Fa-f]{2})+"
 ESCAPE = r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};)+"
-BASE64 = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}={0,2}"
+#: Also a passage that is wrapped over several, perhaps indented lines.
+BASE64 = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}"
 ENCODED = re.compile(f"(?P<percent>{PERCENT})|(?P<escape>{ESCAPE})|(?P<base64>{BASE64})")
 ONLY_BASE64 = re.compile(f"(?P<base64>{BASE64})")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64_PART = re.compile(r"[A-Za-z0-9+/_=-]+")
+PLAIN_BASE64 = str.maketrans("-_", "+/", "= \t\r\n")
 ONE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#([0-9]+);|&#[xX]([0-9A-Fa-f]+);")
 
 #: A compressed passage is unpacked up to this size, so that a small text can't fill a task's memory.
@@ -43,7 +47,9 @@ UNPACKED_BYTES = 64 << 20
 
 class Piece(NamedTuple):
     """A decoded passage: its place in the new layer, in the old one, and the characters
-    of the old layer that ``step`` bytes of the new one took (0: only the whole passage)."""
+    of the old layer that ``step`` bytes of the new one took (None: only the whole passage).
+    ``lines`` says for each line of the passage how many encoded characters and how many
+    characters at all come before it."""
 
     start: int
     end: int
@@ -51,6 +57,7 @@ class Piece(NamedTuple):
     source_end: int
     text: str
     step: tuple[int, int] | None
+    lines: list[tuple[int, int]]
 
 
 def scan(text: str) -> list[tuple[int, int, int]]:
@@ -99,7 +106,7 @@ def _decode(kind: str, run: str) -> tuple[str, tuple[int, int] | None] | None:
         text = text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
         even = len(run) % len(codes) == 0 and text.isascii() and len(text) == len(codes)
         return text, (1, len(run) // len(codes)) if even else None
-    plain = run.rstrip("=").replace("-", "+").replace("_", "/")
+    plain = run.translate(PLAIN_BASE64)
     if len(plain) % 4 == 1:
         return None
     try:
@@ -111,16 +118,36 @@ def _decode(kind: str, run: str) -> tuple[str, tuple[int, int] | None] | None:
     return text and (text, (3, 4) if packed is None else None)
 
 
+def _lines(run: str) -> list[tuple[int, int]]:
+    """For each line of an encoded passage, the encoded characters and all characters before it."""
+    if "\n" not in run:
+        return [(0, 0)]
+    lines, before = [], 0
+    for m in BASE64_PART.finditer(run):
+        lines.append((before, m.start()))
+        before += len(m[0])
+    return lines
+
+
+def _runs(m: re.Match) -> list[tuple[int, int]]:
+    """The places of an encoded passage: the whole, then its lines, which may be passages of their own."""
+    whole = m.span()
+    if m.lastgroup != "base64" or "\n" not in m[0]:
+        return [whole]
+    return [whole, *(line.span() for line in BASE64_LINE.finditer(m.string, *whole))]
+
+
 def _peel(text: str) -> tuple[str, list[Piece]]:
     """The text with its encoded passages decoded once, and those passages."""
     parts, pieces, at, size = [], [], 0, 0
     escaped = "%" in text or "\\" in text or "&#" in text
     for m in (ENCODED if escaped else ONLY_BASE64).finditer(text):
-        if decoded := _decode(m.lastgroup, m[0]):
-            size += m.start() - at
-            parts += [text[at:m.start()], decoded[0]]
-            pieces.append(Piece(size, size + len(decoded[0]), m.start(), m.end(), *decoded))
-            at, size = m.end(), size + len(decoded[0])
+        for start, end in _runs(m):
+            if start >= at and (decoded := _decode(m.lastgroup, text[start:end])):
+                size += start - at
+                parts += [text[at:start], decoded[0]]
+                pieces.append(Piece(size, size + len(decoded[0]), start, end, *decoded, _lines(text[start:end])))
+                at, size = end, size + len(decoded[0])
     return "".join([*parts, text[at:]]), pieces
 
 
@@ -136,8 +163,10 @@ def _source(pieces: list[Piece], start: int, end: int) -> tuple[int, int]:
         if not p.step:
             return p.source_end if last else p.source_start
         many, taken = p.step
-        byte = len(p.text[:at - p.start + last].encode("utf-8")) - last
-        return min(p.source_start + (byte // many + last) * taken, p.source_end)
+        byte = at - p.start if p.text.isascii() else len(p.text[:at - p.start + last].encode("utf-8")) - last
+        encoded = (byte // many + last) * taken - last
+        before, skipped = p.lines[bisect_right(p.lines, encoded, key=lambda x: x[0]) - 1]
+        return min(p.source_start + skipped + encoded - before + last, p.source_end)
 
     return place(start, False), place(end - 1, True)
 
