@@ -5,19 +5,22 @@ Unicode escapes and character references, base64, compressed base64) is replaced
 what it stands for, and the result is scanned again, until nothing is left to
 replace or a layer repeats.  Spans found in deeper layers are mapped back to the code points
 of the text that they come from.
+
+What base64 stands for takes its place only if it is printable text.  Anything else may be a long
+word that looks like base64, so the passage stays, and its bytes are searched as a text of their own.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
-import gzip
 import lzma
 import re
 import zlib
 from bisect import bisect_right
+from collections.abc import Iterator
 from hashlib import sha256
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,8 +44,11 @@ BASE64_PART = re.compile(r"[A-Za-z0-9+/_=-]+")
 PLAIN_BASE64 = str.maketrans("-_", "+/", "= \t\r\n")
 ONE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#([0-9]+);|&#[xX]([0-9A-Fa-f]+);")
 
-#: A compressed passage is unpacked up to this size, so that a small text can't fill a task's memory.
-UNPACKED_BYTES = 64 << 20
+#: A compressed passage is unpacked and searched in blocks of about this size, so that a small text can't
+#: fill a task's memory.
+BLOCK_BYTES = 8 << 20
+#: So much of a block is searched again with the next one, for what lies across their border.
+OVERLAP_BYTES = 1 << 20
 
 
 class Piece(NamedTuple):
@@ -72,50 +78,77 @@ def scan(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _unpack(data: bytes) -> bytes | None:
-    """What compressed data holds, or None for other data."""
-    try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and not int.from_bytes(data[:2]) % 31:
-            return zlib.decompressobj(47).decompress(data, UNPACKED_BYTES)
-        if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, UNPACKED_BYTES)
-        if data[:6] == b"\xfd7zXZ\x00":
-            return lzma.LZMADecompressor().decompress(data, UNPACKED_BYTES)
-    except (zlib.error, OSError, EOFError, lzma.LZMAError, gzip.BadGzipFile):
-        pass
-    return None
+def _unpacker(data: bytes):
+    """A decompressor for data that begins like compressed data, or None."""
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and not int.from_bytes(data[:2]) % 31:
+        return zlib.decompressobj(47)
+    if data[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor() if data[:6] == b"\xfd7zXZ\x00" else None
+
+
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """What all members of compressed data hold, in pieces; ``data`` itself if it isn't compressed,
+    and what follows the last member as it is."""
+    while data:
+        unpacker, rest = _unpacker(data), data
+        try:
+            while unpacker and not unpacker.eof:
+                piece = unpacker.decompress(rest, BLOCK_BYTES)
+                rest = getattr(unpacker, "unconsumed_tail", b"")
+                if piece:
+                    yield piece
+                elif not unpacker.eof:  # it ends early, or only looked compressed
+                    unpacker = None
+        except (zlib.error, OSError, EOFError, lzma.LZMAError):
+            unpacker = None
+        if not unpacker:
+            yield data
+            return
+        data = unpacker.unused_data
+
 
+def _text(data: bytes) -> str:
+    """Data as text; a byte that is no UTF-8 becomes one character that no pattern matches."""
+    return data.decode("utf-8", "surrogateescape")
 
-def _readable(data: bytes) -> str | None:
-    """Data as text, or None if it is no text."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
+
+def _readable(text: str) -> bool:
+    return text.isprintable() or all(c.isprintable() or c in "\t\r\n" for c in text)
+
+
+def _base64_texts(run: str) -> Iterator[tuple[str, tuple[int, int] | None]]:
+    """The text that base64 stands for, and its step; several overlapping texts if it unpacks to a long one."""
+    plain = run.translate(PLAIN_BASE64)
+    plain = plain[:len(plain) - (len(plain) % 4 == 1)]
+    data = base64.b64decode(plain + "=" * (-len(plain) % 4))
+    pieces = _unpacked(data)
+    first = next(pieces, b"")
+    if first is data:
+        yield _text(data), (3, 4)
+        return
+    block = bytearray()
+    for piece in chain([first], pieces):
+        block += piece
+        if len(block) >= BLOCK_BYTES:
+            yield _text(bytes(block)), None
+            del block[:-OVERLAP_BYTES]
+    yield _text(bytes(block)), None
 
 
 def _decode(kind: str, run: str) -> tuple[str, tuple[int, int] | None] | None:
-    """The text that an encoded passage stands for, and its step; None if it stands for none."""
+    """The text that takes the place of an encoded passage, and its step; None if the passage stays."""
     if kind == "percent":
-        text = _readable(bytes.fromhex(run.replace("%", "")))
-        return text and (text, (1, 3))
+        return _text(bytes.fromhex(run.replace("%", ""))), (1, 3)
     if kind == "escape":
         codes = [int(m[1] or m[2] or m[4], 16) if not m[3] else int(m[3]) for m in ONE_ESCAPE.finditer(run)]
         text = "".join(chr(c) if c < 0x110000 else "�" for c in codes)
         text = text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
         even = len(run) % len(codes) == 0 and text.isascii() and len(text) == len(codes)
         return text, (1, len(run) // len(codes)) if even else None
-    plain = run.translate(PLAIN_BASE64)
-    if len(plain) % 4 == 1:
-        return None
-    try:
-        data = base64.b64decode(plain + "=" * (-len(plain) % 4))
-    except binascii.Error:
-        return None
-    packed = _unpack(data)
-    text = _readable(data if packed is None else packed)
-    return text and (text, (3, 4) if packed is None else None)
+    texts = _base64_texts(run)
+    first = next(texts)
+    return first if first[0] and _readable(first[0]) and next(texts, None) is None else None
 
 
 def _lines(run: str) -> list[tuple[int, int]]:
@@ -137,18 +170,22 @@ def _runs(m: re.Match) -> list[tuple[int, int]]:
     return [whole, *(line.span() for line in BASE64_LINE.finditer(m.string, *whole))]
 
 
-def _peel(text: str) -> tuple[str, list[Piece]]:
-    """The text with its encoded passages decoded once, and those passages."""
-    parts, pieces, at, size = [], [], 0, 0
+def _peel(text: str) -> tuple[str, list[Piece], list[tuple[int, int]]]:
+    """The text with its encoded passages decoded once, those passages, and the places of base64 that stays."""
+    parts, pieces, stays, at, size = [], [], [], 0, 0
     escaped = "%" in text or "\\" in text or "&#" in text
     for m in (ENCODED if escaped else ONLY_BASE64).finditer(text):
         for start, end in _runs(m):
-            if start >= at and (decoded := _decode(m.lastgroup, text[start:end])):
+            if start < at:
+                continue
+            if decoded := _decode(m.lastgroup, text[start:end]):
                 size += start - at
                 parts += [text[at:start], decoded[0]]
                 pieces.append(Piece(size, size + len(decoded[0]), start, end, *decoded, _lines(text[start:end])))
                 at, size = end, size + len(decoded[0])
-    return "".join([*parts, text[at:]]), pieces
+            else:
+                stays.append((start, end))
+    return "".join([*parts, text[at:]]), pieces, stays
 
 
 def _source(pieces: list[Piece], start: int, end: int) -> tuple[int, int]:
@@ -163,7 +200,7 @@ def _source(pieces: list[Piece], start: int, end: int) -> tuple[int, int]:
         if not p.step:
             return p.source_end if last else p.source_start
         many, taken = p.step
-        byte = at - p.start if p.text.isascii() else len(p.text[:at - p.start + last].encode("utf-8")) - last
+        byte = at - p.start if p.text.isascii() else len(p.text[:at - p.start + last].encode("utf-8", "surrogateescape")) - last
         encoded = (byte // many + last) * taken - last
         before, skipped = p.lines[bisect_right(p.lines, encoded, key=lambda x: x[0]) - 1]
         return min(p.source_start + skipped + encoded - before + last, p.source_end)
@@ -181,28 +218,42 @@ def _uncovered(known: list[tuple[int, int, int]], more: list[tuple[int, int, int
     return out
 
 
-def find_secrets(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
-    """Spans (start, kind number, end) that stand openly in a text, and those with the
-    ones hidden in encoded passages.  A hidden span inside a known one of its kind is left out."""
-    layer = text or ""
-    base = scan(layer)
-    found, seen, layers = list(base), set(), []
+def _hidden(text: str, above: frozenset[bytes] = frozenset()) -> Iterator[list[tuple[int, int, int]]]:
+    """Spans of the secrets in encoded passages, for each text that is decoded.  ``above`` has the digests
+    of the texts that this one comes from, to end where a text holds itself."""
+    seen, layers, layer = set(above), [], text
+
+    def placed(spans, layers):
+        for start, kind, end in spans:
+            for pieces in reversed(layers):
+                start, end = _source(pieces, start, end)
+            yield start, kind, end
+
     while True:
-        deeper, pieces = _peel(layer)
+        deeper, pieces, stays = _peel(layer)
+        digest = sha256(layer.encode("utf-8", "surrogatepass")).digest() if pieces or stays else None
+        if not digest or digest in seen:
+            return
+        seen.add(digest)
+        for start, end in stays:
+            for inner, step in _base64_texts(layer[start:end]):
+                for spans in chain([scan(inner)], _hidden(inner, frozenset(seen))):
+                    if spans:
+                        piece = Piece(0, len(inner), start, end, inner, step, _lines(layer[start:end]))
+                        yield list(placed(spans, [*layers, [piece]]))
         if not pieces:
-            break
-        seen.add(sha256(layer.encode("utf-8", "surrogatepass")).digest())
-        layer = deeper
-        if sha256(layer.encode("utf-8", "surrogatepass")).digest() in seen:
-            break
+            return
         layers.append(pieces)
-        hidden = []
-        for start, kind, end in scan(layer):
-            for pieces in reversed(layers):
-                start, end = _source(pieces, start, end)
-            hidden.append((start, kind, end))
-        found += _uncovered(found, hidden)
-    return base, sorted(found)
+        layer = deeper
+        yield list(placed(scan(layer), layers))
+
+
+def find_secrets(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """Spans (start, kind number, end) that stand openly in a text, and those with the
+    ones hidden in encoded passages.  A hidden span inside a known one of its kind is left out."""
+    base = scan(text or "")
+    hidden = {span for spans in _hidden(text or "") for span in spans}
+    return base, sorted(base + _uncovered(base, list(hidden)))
 
 
 def _listed(spans: list[tuple[int, int, int]]) -> str:
