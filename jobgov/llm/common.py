@@ -53,4 +53,4 @@ def part_of(doc_id: Column, parts: int) -> Column:
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """About ``size`` rows at most, chosen by the hash of ``key`` and so the same in every run."""
     share = size / max(rows.count(), 1)
-    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+    return rows if share >= 1 else rows.where(F.xxhash64(key) < F.lit(int(share * 2**64) - 2**63))

@@ -8,7 +8,8 @@ content than not make up the main text.
 
 The potentials are counted on labelled pages.  Pages with an article element label
 themselves; each is also used with furniture planted around and inside the article, and with the article in a
-plain division, so that the model knows layouts the sample has few of.
+plain division, so that the model knows layouts the sample has few of.  Where no page labels itself, the
+potentials come from plain layouts with the usual names of content and furniture.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 NAME = re.compile(r"[a-z]+")
 #: Elements whose content is no text of the page.
-HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "head", "title", "object"}
+HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "title", "object"}
 #: Elements that begin a block of their own.
 BLOCKS = {"html", "body", "main", "article", "section", "div", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt",
           "dd", "table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption", "blockquote", "pre", "figure", "figcaption", "nav",
@@ -176,6 +177,26 @@ def labelled_pages(pages: list[str], seed: int = 3) -> list[tuple[list[Node], li
     return out
 
 
+def usual_layouts() -> list[str]:
+    """Pages with an article and the usual names of content and furniture."""
+    links = '<ul><li><a href="/">text</a></li><li><a href="/">text</a></li></ul>'
+    said = "<h1>text</h1><p>text</p><p>text</p><h2>text</h2><p>text</p><ul><li>text</li></ul><blockquote>text</blockquote><p>text</p>"
+    return [f'<html><body><header>text</header><nav>{links}</nav><div class="{other}"><p>text</p>{links}</div>'
+            f'<article class="{name}"><div><div>{said}</div></div></article><aside>{links}</aside><footer>text</footer></body></html>'
+            for name in CONTENT_NAMES for other in FURNITURE_NAMES]
+
+
+def without_article(nodes: list[Node], labels: list[bool]) -> tuple[list[Node], list[bool]]:
+    """A labelled page whose article elements are replaced by what they hold, so that its body is the content."""
+    place, kept = [], []
+    for i, n in enumerate(nodes):
+        parent = place[n.parent] if i else -1
+        place.append(parent if n.tag == "article" else len(kept))
+        if n.tag != "article":
+            kept.append((n._replace(parent=parent), labels[i] or n.tag in ("#root", "html", "body")))
+    return [n for n, _ in kept], [label for _, label in kept]
+
+
 def train(pages: list[tuple[list[Node], list[bool]]]) -> Model:
     """Potentials from counts on labelled pages, each count raised by one half."""
     seen = {True: Counter(), False: Counter()}
@@ -216,9 +237,13 @@ def main_text(html: str | None, model: Model) -> str:
 
 
 def fit(pages: DataFrame, sample: int = 1000) -> Model:
-    """A model from about ``sample`` pages with an article element at most."""
+    """A model from about ``sample`` pages with an article element at most, or from the usual layouts if there are none."""
     rows = bounded_sample(pages.where(F.col("html").contains("<article")), "page_id", sample)
-    return train(labelled_pages(sorted(r[0] for r in rows.select("html").collect())))
+    labelled = labelled_pages(sorted(r[0] for r in rows.select("html").collect()))
+    if not labelled:
+        usual = labelled_pages(usual_layouts())
+        labelled = usual + [without_article(*page) for page in usual]
+    return train(labelled)
 
 
 def extract(pages: DataFrame, model: Model) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+from jobgov.llm.common import bounded_sample
 from jobgov.llm.html_extract import content_chances, extract, fit, labelled_pages, main_text, parse, train
 
 
@@ -24,6 +25,31 @@ def test_held_out_pages():
         assert sum(main_text(html, model) == text for html, text in pages) >= 95
 
 
+def test_head_without_an_end_tag():
+    model = train(labelled_pages([page(i)[0] for i in range(50)]))
+    html, text = page(7)
+    assert main_text(html.replace("</head>", ""), model) == text
+    assert main_text(html.replace("</head><body>", ""), model) == text
+
+
+def test_pages_without_an_article(spark):
+    rows = [(i, "u", page(i, "div")[0]) for i in range(100)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r.page_id: r.text for r in extract(pages, fit(pages)).collect()}
+    assert sum(got[i] == page(i, "div")[1] for i in got) >= 95
+    plain = "<html><body><h1>One</h1><p>Two words</p><p>Three more words</p></body></html>"
+    assert main_text(plain, fit(pages)) == "One\n\nTwo words\n\nThree more words"
+
+
+def test_small_share_of_a_large_table_is_sampled(spark):
+    class Large:
+        """A table that says it has far more rows than it holds."""
+        def __init__(self, rows): self.rows = rows
+        def count(self): return 2 * 10**9
+        def where(self, condition): return self.rows.where(condition)
+    assert 0 < bounded_sample(Large(spark.range(20_000_000)), "id", 1000).count() < 40
+
+
 def test_messages_give_the_exact_marginals():
     model = train(labelled_pages([page(i)[0] for i in range(20)]))._replace(below_other=0.3, below_content=0.6)
     model = model._replace(odds={k: v / 5 for k, v in model.odds.items()})
