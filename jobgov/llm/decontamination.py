@@ -2,11 +2,11 @@
 
 The index holds one posting (term, document, position) per occurrence of a
 search term.  A benchmark item is searched as windows of consecutive words.
-For every window the two terms that are rarest in the corpus are its probes;
-only their posting lists are stored and read.  Each posting, shifted back by the
+For every window the terms that are rarest in the corpus are its probes, two more than a
+proximity match may lack; only their posting lists are stored and read.  Each posting, shifted back by the
 probe's place in the item, says where the item would have to begin in the
-document; places on which two probes of a window agree are the intersection of the
-shifted lists.  There the document's words are compared with every
+document; places on which two probes agree, but for a few words put in or left out between them, are
+the intersection of the shifted lists.  There the document's words are compared with every
 window: equal words are a phrase match, and a window whose words nearly all
 stand close by is a proximity match.
 
@@ -17,7 +17,9 @@ documents themselves are shuffled.  One posting list is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobgov.llm.common import ascii_lower, broadcast_if_small, stored
@@ -33,6 +35,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), BETWEEN), "")
 
 
+def _document() -> Column:
+    """Tells documents apart, also those without an id.  Those that share it are still compared each by itself."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _items(benchmark: DataFrame) -> DataFrame:
     """One row per distinct item text that has words: (item, item_id, words)."""
     return stored(benchmark.select("item_id", words(F.col("text")).alias("item_words")).distinct()
@@ -40,21 +47,22 @@ def _items(benchmark: DataFrame) -> DataFrame:
                   .withColumn("item", F.xxhash64(F.col("item_id").cast("string"), "item_words")))
 
 
-def _probes(items: DataFrame, terms: DataFrame, window: int) -> DataFrame:
-    """The two rarest terms of every window as (term, item, place, need), where
+def _probes(items: DataFrame, terms: DataFrame, window: int, count: int) -> DataFrame:
+    """The ``count`` rarest terms of every window as (term, item, place, need), where
     ``need`` is how many probes have to agree on a place of the item."""
     width = F.least(F.lit(window), F.size("item_words"))
     spread = (items
-              .select("item", "item_words", width.alias("need"),
+              .select("item", "item_words", width.alias("width"),
                       F.explode(F.sequence(F.lit(0), F.size("item_words") - width)).alias("first"))
-              .select("item", "first", "need",
-                      F.posexplode(F.slice("item_words", F.col("first") + 1, F.col("need")))
+              .select("item", "first",
+                      F.posexplode(F.slice("item_words", F.col("first") + 1, F.col("width")))
                       .alias("place", "term"))
+              .groupBy("item", "first", "term").agg(F.min("place").alias("place"))
               .join(terms, "term", "left")
-              .groupBy("item", "first", "need")
+              .groupBy("item", "first")
               .agg(F.slice(F.sort_array(F.collect_list(F.struct(
-                  F.coalesce("n", F.lit(0)).alias("n"), "term", "place"))), 1, 2).alias("rare")))
-    return (spread.select("item", "first", F.least("need", F.lit(2)).alias("need"),
+                  F.coalesce("n", F.lit(0)).alias("n"), "term", "place"))), 1, count).alias("rare")))
+    return (spread.select("item", "first", F.least(F.size("rare"), F.lit(2)).alias("need"),
                           F.explode("rare").alias("r"))
             .select("item", (F.col("first") + F.col("r.place")).alias("place"),
                     F.col("r.term").alias("term"), "need").distinct())
@@ -62,9 +70,9 @@ def _probes(items: DataFrame, terms: DataFrame, window: int) -> DataFrame:
 
 def postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """The positional index of ``documents`` over ``terms``: one row
-    (term, doc_id, position) per occurrence, positions from 0."""
-    return (documents.select("doc_id", F.posexplode(words(F.col("text"))).alias("position", "term"))
-            .join(terms, "term").select("term", "doc_id", "position"))
+    (term, document, position) per occurrence, positions from 0."""
+    return (documents.select(_document().alias("document"), F.posexplode(words(F.col("text"))).alias("position", "term"))
+            .join(terms, "term").select("term", "document", "position"))
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
@@ -74,7 +82,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     ``matches`` has a struct (item_id, item_start, doc_start, length, exact) for
     each window of an item found in the document, positions in words from 0.  With
     ``exact`` the words are equal.  Otherwise it is a proximity match: two of the
-    window's rare terms stand at their places, and at least ``near_words`` of its
+    item's rare terms stand at their places or up to ``slack`` words off, and at least ``near_words`` of its
     distinct words stand within ``slack`` words around it.
 
     Null and wordless texts have no words and no matches; items without
@@ -87,15 +95,19 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     docs = documents.select("doc_id", "text")
     terms = (docs.select(F.explode(words(F.col("text"))).alias("term"))
              .join(vocabulary, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n")))
-    probes = stored(_probes(items, stored(terms), window))
+    lacking = window - ceil(window * near_words)
+    probes = stored(_probes(items, stored(terms), window, lacking + 2))
     searched = broadcast_if_small(stored(probes.select("term").distinct()), 128)
     index = stored(postings(docs, searched))
+    nearby = Window.partitionBy("document", "item").orderBy("shift").rangeBetween(-slack, slack)
     places = (index.join(broadcast_if_small(probes, 160), "term")
-              .groupBy("doc_id", "item", (F.col("position") - F.col("place")).alias("shift"))
-              .agg(F.count(F.lit(1)).alias("agree"), F.min("need").alias("need"))
-              .where("agree >= need"))
+              .groupBy("document", "item", (F.col("position") - F.col("place")).alias("shift"))
+              .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.min("need").alias("need"))
+              .select("document", "item", "shift", "need",
+                      F.min("first").over(nearby).alias("first"), F.max("last").over(nearby).alias("last"))
+              .where("need = 1 or first < last"))
     found = (places.join(broadcast_if_small(items, 4096), "item")
-             .groupBy("doc_id")
+             .groupBy("document")
              .agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("places")))
 
     def compare(place: Column) -> Column:
@@ -117,7 +129,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
                         lambda m: m.isNotNull())
 
     none = F.array().cast(MATCH.format(id=items.schema["item_id"].dataType.simpleString()))
-    return (docs.join(found, "doc_id", "left")
+    return (docs.withColumn("document", _document()).join(found, "document", "left")
             .select("doc_id", "places", words(F.col("text")).alias("words"))
             .select("doc_id", F.size("words").cast("long").alias("n_words"),
                     F.coalesce(F.array_distinct(F.flatten(F.transform("places", compare))), none)

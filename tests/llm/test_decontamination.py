@@ -55,6 +55,22 @@ def test_changed_word_is_a_proximity_match(spark):
     assert rows == {1: [True], 2: [False], 3: []}
 
 
+def test_edited_passages_are_proximity_matches(spark):
+    item = [f"word{i}" for i in range(10)]
+    texts = [" ".join(item[:i] + ["other"] + item[i + 1:]) for i in range(10)]
+    texts += [" ".join(item[:i] + ["other"] + item[i:]) for i in range(1, 10)]
+    texts += [" ".join(item[:i] + item[i + 1:j] + item[j + 1:]) for j in range(10) for i in range(j)]
+    docs = spark.createDataFrame([*enumerate(texts), (1000, "word1 word2 and word3 word9")], "doc_id long, text string")
+    found = contamination(docs, spark.createDataFrame([("q", " ".join(item))], "item_id string, text string")).collect()
+    assert {r.doc_id for r in found if r.n_near_items == 1 and not r.contaminated} == set(range(len(texts)))
+
+
+def test_documents_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "a passage of the test"), (None, "clean"), (None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "passage of the test")], "item_id int, text string")
+    assert sorted((r.n_words, r.contaminated) for r in contamination(docs, items).collect()) == [(0, False), (1, False), (5, True)]
+
+
 @pytest.mark.parametrize("empty", ["documents", "benchmark"])
 def test_empty_tables(spark, empty):
     docs = spark.createDataFrame([] if empty == "documents" else [(1, "a b", "", "")], DOCS)
