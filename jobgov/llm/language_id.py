@@ -1,8 +1,8 @@
 """Tell the language of texts with bit-sliced Bloom filters of character n-grams.
 
 Each language has a Bloom filter of the byte 4-grams that are typical of it.  The filters
-share their hash functions and lie side by side: slot ``i`` holds one bit per language, so
-and-ing an n-gram's slots gives all languages that contain it at once.  A text's
+share their hash functions and lie side by side: slot ``i`` holds one bit per language, in as
+many words as the languages need, so and-ing an n-gram's slots gives all languages that contain it at once.  A text's
 n-grams are counted per language, the counts are corrected for the filters' false
 positives, and the language with the most n-grams wins.
 """
@@ -52,15 +52,19 @@ def _places(grams: np.ndarray) -> list[np.ndarray]:
 
 def build_filters(typical: list[tuple[str, int]]) -> Filters:
     """Filters of (language, n-gram) pairs."""
-    languages = sorted({lang for lang, _ in typical})
-    kind = next(k for k, bits in ((np.uint8, 8), (np.uint16, 16), (np.uint32, 32), (np.uint64, 64))
-                if len(languages) <= bits)
-    slots = np.zeros(1 << SLOT_BITS, kind)
+    grams: dict[str, list[int]] = {}
+    for lang, gram in typical:
+        grams.setdefault(lang, []).append(gram)
+    languages = sorted(grams)
+    kind, bits = next(((k, bits) for k, bits in ((np.uint8, 8), (np.uint16, 16), (np.uint32, 32))
+                       if len(languages) <= bits), (np.uint64, 64))
+    slots = np.zeros((1 << SLOT_BITS, max(-(-len(languages) // bits), 1)), kind)
+    fill = np.zeros(len(languages))
     for i, lang in enumerate(languages):
-        grams = np.array([g for known, g in typical if known == lang], np.uint32)
-        for places in _places(grams):
-            slots[places] |= kind(1 << i)
-    fill = np.array([np.mean(slots >> kind(i) & kind(1)) for i in range(len(languages))])
+        word, bit = slots[:, i // bits], kind(1 << i % bits)
+        for places in _places(np.array(grams[lang], np.uint32)):
+            word[places] |= bit
+        fill[i] = np.count_nonzero(word & bit) / len(word)
     return Filters(languages, slots, fill ** len(HASHES))
 
 
@@ -71,10 +75,14 @@ def predict(text: str | None, filters: Filters) -> tuple[str, float]:
     counts, total = np.zeros(len(filters.languages)), 0
     for grams in ngrams(text):
         first, *others = _places(grams)
-        masks = filters.slots[first]
-        for places in others:
-            masks &= filters.slots[places]
-        counts += [np.count_nonzero(masks & masks.dtype.type(1 << i)) for i in range(len(counts))]
+        found = []
+        for word in filters.slots.T:
+            masks = word[first]
+            for places in others:
+                masks &= word[places]
+            found += [np.count_nonzero(masks & masks.dtype.type(1 << i))
+                      for i in range(min(masks.dtype.itemsize * 8, len(counts) - len(found)))]
+        counts += found
         total += len(grams)
     true = np.maximum(counts - total * filters.false_positives, 0) / (1 - filters.false_positives)
     best = int(true.argmax())

@@ -27,6 +27,12 @@ def test_filters_hold_every_ngram():
     assert predict("no evidence", build_filters([])) == ("und", 0.0)
 
 
+def test_any_number_of_languages():
+    known = {f"lang{i:03}": "".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=200)) for i in range(150)}
+    filters = build_filters([(lang, int(g)) for lang, text in known.items() for grams in ngrams(text) for g in grams])
+    assert [predict(text, filters)[0] for text in known.values()] == list(known)
+
+
 def test_long_texts_are_read_to_the_end():
     text = "x" * 3_000_000
     assert sum(len(g) for g in ngrams(text)) == len(text) + 1
