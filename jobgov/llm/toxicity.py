@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from jobgov.llm.common import bounded_sample
 
@@ -205,9 +206,8 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array([scorer(t.as_py()) for t in batch.column(2)], pa.float64())],
                 ["doc_id", "lang", "score"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.col("lang").cast("string"), "text").mapInArrow(
-        run, f"doc_id {kind}, lang string, score double")
+    rows = documents.select("doc_id", F.col("lang").cast("string"), "text")
+    return rows.mapInArrow(run, StructType([*rows.schema.fields[:2], StructField("score", DoubleType())]))
 
 
 def toxicity(documents: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
