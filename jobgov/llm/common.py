@@ -30,11 +30,11 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
-    """Mark a stored table for broadcasting if its row count times
-    ``row_bytes`` (a bound on one row) is within BROADCAST_BYTES; beyond it
-    the planner shuffles both sides."""
-    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+def broadcast_if_small(df: DataFrame, row_bytes: int | Column) -> DataFrame:
+    """Mark a stored table for broadcasting if its rows, of ``row_bytes`` each, are within
+    BROADCAST_BYTES together; beyond it the planner shuffles both sides."""
+    size = df.agg(F.sum(row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df.hint("merge")
 
 
 def ascii_lower(text: Column) -> Column:

@@ -1,18 +1,18 @@
 """Find benchmark passages in training documents with a positional index.
 
-The index holds one posting (term, document, position) per occurrence of a
-search term.  A benchmark item is searched as windows of consecutive words.
+The index holds the postings (document, term, position) of search terms, terms as 32-bit hashes.
+A benchmark item is searched as windows of consecutive words.
 For every window the terms that are rarest in the corpus are its probes, two more than a
 proximity match may lack; only their posting lists are stored and read.  Each posting, shifted back by the
 probe's place in the item, says where the item would have to begin in the
 document; places on which two probes agree, but for a few words put in or left out between them, are
 the intersection of the shifted lists.  There the document's words are compared with every
 window: equal words are a phrase match, and a window whose words nearly all
-stand close by is a proximity match.
+stand close by is a proximity match.  Two terms of one hash add places to compare, never matches.
 
 Everything runs as DataFrame expressions.  The corpus is scanned three times
-(term counts, postings, comparison) and only postings of rare terms and the
-documents themselves are shuffled.  One posting list is spread over many tasks.
+(term counts, postings, comparison).  Postings are dealt out once, by document, and so are the
+documents; all steps of the intersection then run where the postings are.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def _document() -> Column:
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """One row per distinct item text that has words: (item, item_id, words)."""
+    """One row per distinct item text that has words: (item, item_id, item_words)."""
     return stored(benchmark.select("item_id", words(F.col("text")).alias("item_words")).distinct()
                   .where(F.size("item_words") > 0)
                   .withColumn("item", F.xxhash64(F.col("item_id").cast("string"), "item_words")))
@@ -56,23 +56,23 @@ def _probes(items: DataFrame, terms: DataFrame, window: int, count: int) -> Data
                       F.explode(F.sequence(F.lit(0), F.size("item_words") - width)).alias("first"))
               .select("item", "first",
                       F.posexplode(F.slice("item_words", F.col("first") + 1, F.col("width")))
-                      .alias("place", "term"))
-              .groupBy("item", "first", "term").agg(F.min("place").alias("place"))
+                      .alias("place", "word"))
+              .groupBy("item", "first", F.hash("word").alias("term")).agg(F.min("place").alias("place"))
               .join(terms, "term", "left")
               .groupBy("item", "first")
               .agg(F.slice(F.sort_array(F.collect_list(F.struct(
                   F.coalesce("n", F.lit(0)).alias("n"), "term", "place"))), 1, count).alias("rare")))
-    return (spread.select("item", "first", F.least(F.size("rare"), F.lit(2)).alias("need"),
-                          F.explode("rare").alias("r"))
-            .select("item", (F.col("first") + F.col("r.place")).alias("place"),
-                    F.col("r.term").alias("term"), "need").distinct())
+    return (spread.select("item", (F.size("rare") > 1).cast("int").alias("more"), "first", F.explode("rare").alias("r"))
+            .groupBy(F.col("r.term").alias("term"), "item", (F.col("first") + F.col("r.place")).alias("place"))
+            .agg((F.min("more") + 1).alias("need")))
 
 
 def postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """The positional index of ``documents`` over ``terms``: one row
-    (term, document, position) per occurrence, positions from 0."""
-    return (documents.select(_document().alias("document"), F.posexplode(words(F.col("text"))).alias("position", "term"))
-            .join(terms, "term").select("term", "document", "position"))
+    (document, term, position) per occurrence, positions from 0."""
+    return (documents.select(_document().alias("document"), F.posexplode(words(F.col("text"))).alias("position", "word"))
+            .select("document", F.hash("word").alias("term"), "position").join(terms, "term")
+            .select("document", "term", "position"))
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
@@ -87,26 +87,26 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
 
     Null and wordless texts have no words and no matches; items without
     words match nothing; repeated items count once; items with fewer than
-    ``window`` words are one window.  Extra columns are ignored.
+    ``window`` words are one window.  Extra columns are ignored.  The result is a stored
+    table: a filter on it reads that table and splits no text again.
     """
     items = _items(benchmark)
+    number = 48  # bytes of a row of a few numbers
     vocabulary = broadcast_if_small(
-        stored(items.select(F.explode("item_words").alias("term")).distinct()), 128)
+        stored(items.select(F.explode("item_words").alias("word")).select(F.hash("word").alias("term")).distinct()), number)
     docs = documents.select("doc_id", "text")
-    terms = (docs.select(F.explode(words(F.col("text"))).alias("term"))
+    terms = (docs.select(F.explode(words(F.col("text"))).alias("word")).select(F.hash("word").alias("term"))
              .join(vocabulary, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n")))
     lacking = window - ceil(window * near_words)
     probes = stored(_probes(items, stored(terms), window, lacking + 2))
-    searched = broadcast_if_small(stored(probes.select("term").distinct()), 128)
-    index = stored(postings(docs, searched))
+    index = stored(postings(docs, broadcast_if_small(stored(probes.select("term").distinct()), number)))
     nearby = Window.partitionBy("document", "item").orderBy("shift").rangeBetween(-slack, slack)
-    places = (index.join(broadcast_if_small(probes, 160), "term")
-              .groupBy("document", "item", (F.col("position") - F.col("place")).alias("shift"))
-              .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.min("need").alias("need"))
-              .select("document", "item", "shift", "need",
-                      F.min("first").over(nearby).alias("first"), F.max("last").over(nearby).alias("last"))
-              .where("need = 1 or first < last"))
-    found = (places.join(broadcast_if_small(items, 4096), "item")
+    places = (index.repartition("document").join(broadcast_if_small(probes, number), "term")
+              .select("document", "item", (F.col("position") - F.col("place")).alias("shift"), "place", "need")
+              .withColumns({"first": F.min("place").over(nearby), "last": F.max("place").over(nearby)})
+              .where("need = 1 or first < last").select("document", "item", "shift").distinct())
+    wordy = F.octet_length(F.concat_ws(" ", "item_words")) + 24 * F.size("item_words") + number
+    found = (places.join(broadcast_if_small(items, wordy), "item")
              .groupBy("document")
              .agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("places")))
 
@@ -129,11 +129,11 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
                         lambda m: m.isNotNull())
 
     none = F.array().cast(MATCH.format(id=items.schema["item_id"].dataType.simpleString()))
-    return (docs.withColumn("document", _document()).join(found, "document", "left")
-            .select("doc_id", "places", words(F.col("text")).alias("words"))
-            .select("doc_id", F.size("words").cast("long").alias("n_words"),
-                    F.coalesce(F.array_distinct(F.flatten(F.transform("places", compare))), none)
-                    .alias("matches")))
+    return stored(docs.withColumn("document", _document()).join(found, "document", "left")
+                  .select("doc_id", "places", words(F.col("text")).alias("words"))
+                  .select("doc_id", F.size("words").cast("long").alias("n_words"),
+                          F.coalesce(F.array_distinct(F.flatten(F.transform("places", compare))), none)
+                          .alias("matches")))
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
