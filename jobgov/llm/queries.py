@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobgov.llm import (chat, decontamination, html_extract, language_id, neighbours, pieces, secret_scan,
-                        simhash, toxicity, url_filter)
+from jobgov.llm import (chat, decontamination, filter_audit, hard_negatives, html_extract, language_id, minhash,
+                        neighbours, pieces, secret_scan, simhash, toxicity, url_filter)
 from jobgov.llm.common import part_of, table
 from jobgov.llm.url_filter import Rule
 
@@ -76,3 +76,23 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = table(spark, base_dir, "pages")
     return html_extract.extract(pages, html_extract.fit(pages))
+
+
+def mined_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five hard negatives for each of the five positives of every hundredth vector.
+
+    Every seventh vector takes the next of ten labels, so that near vectors of another label exist.
+    """
+    vectors = table(spark, base_dir, "embeddings").withColumn("label", F.when(
+        F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    return filter_audit.audit(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their word pairs."""
+    return minhash.near_duplicate_groups(table(spark, base_dir, "documents"), size=2)
