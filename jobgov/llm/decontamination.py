@@ -103,15 +103,16 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     nearby = Window.partitionBy("document", "item").orderBy("shift").rangeBetween(-slack, slack)
     places = (index.repartition("document").join(broadcast_if_small(probes, number), "term")
               .select("document", "item", (F.col("position") - F.col("place")).alias("shift"), "place", "need")
-              .withColumns({"first": F.min("place").over(nearby), "last": F.max("place").over(nearby)})
-              .where("need = 1 or first < last").select("document", "item", "shift").distinct())
+              .withColumn("others", F.collect_set("place").over(nearby))
+              .where((F.col("need") == 1) | F.exists("others", lambda p: (p != F.col("place")) & (F.abs(p - F.col("place")) < window)))
+              .groupBy("document", "item", "shift").agg(F.min("place").alias("first"), F.max("place").alias("last")))
     wordy = F.octet_length(F.concat_ws(" ", "item_words")) + 24 * F.size("item_words") + number
     found = (places.join(broadcast_if_small(items, wordy), "item")
              .groupBy("document")
-             .agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("places")))
+             .agg(F.collect_list(F.struct("item_id", "item_words", "shift", "first", "last")).alias("places")))
 
     def compare(place: Column) -> Column:
-        """Matches of every window of an item laid at one place."""
+        """Matches of the windows that hold a probe, with their item laid at one place."""
         length = F.least(F.lit(window), F.size(place["item_words"]))
 
         def at(first: Column) -> Column:
@@ -125,8 +126,9 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
                 place["item_id"].alias("item_id"), first.alias("item_start"),
                 start.alias("doc_start"), length.alias("length"), here.alias("exact")))
 
-        return F.filter(F.transform(F.sequence(F.lit(0), F.size(place["item_words"]) - length), at),
-                        lambda m: m.isNotNull())
+        starts = F.sequence(F.greatest(place["first"] - length + 1, F.lit(0)),
+                            F.least(place["last"], F.size(place["item_words"]) - length))
+        return F.filter(F.transform(starts, at), lambda m: m.isNotNull())
 
     none = F.array().cast(MATCH.format(id=items.schema["item_id"].dataType.simpleString()))
     return stored(docs.withColumn("document", _document()).join(found, "document", "left")
