@@ -54,7 +54,7 @@ class Shingler:
             return np.zeros(0, np.uint64)
         if len(self.known) > self.REMEMBERED:
             self.known.clear()
-        for w in set(words) - self.known.keys():
+        for w in {w for w in words if w not in self.known}:
             self.known[w] = xxhash.xxh64_intdigest(w, 1)
         numbers = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
         size = min(self.size, len(words))
