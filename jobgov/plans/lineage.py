@@ -156,3 +156,45 @@ def tables_at_risk(lineage: DataFrame, runs: DataFrame, jobs: DataFrame) -> Data
     return reached.join(about, "failing_job_id", "left").select(
         "table_name", "hops", "failing_job_id",
         F.coalesce("label", "failing_job_id").alias("job_label"), "creator")
+
+
+HOUR = 3600
+
+
+def run_of_lineage_event(lineage: DataFrame, runs: DataFrame) -> DataFrame:
+    """The run that made each distinct table read or write of a job, and its outcome.
+
+    A run is going from the start to the end of each of its timeline rows.  If several
+    runs of the job are going at the event, the one that started last is taken, ties to the greater run_id; without
+    any, the event is kept with 0 ``going_runs``.  Events and timeline rows meet by job and clock hour, so a
+    busy job is dealt out by time.
+    """
+    events = job_events(lineage).select("job_id", "event_time", F.col("source_table_full_name").alias("source_table"),
+                                        F.col("target_table_full_name").alias("target_table")).distinct()
+    span = F.sequence(F.floor(F.unix_seconds("period_start_time") / HOUR), F.floor(F.unix_seconds("period_end_time") / HOUR))
+    periods = (runs.where("period_start_time < period_end_time").select("job_id", "run_id", "period_start_time", "period_end_time").distinct()
+               .withColumn("hour", F.explode(span)))
+    outcomes = catalog_health.run_outcomes(runs).select("job_id", "run_id", "first_start", "final_state")
+    instants = events.select("job_id", "event_time", F.floor(F.unix_seconds("event_time") / HOUR).alias("hour")).distinct()
+    going = (instants.join(periods, ["job_id", "hour"])
+             .where("period_start_time <= event_time and event_time < period_end_time")
+             .select("job_id", "event_time", "run_id").distinct()
+             .join(outcomes, ["job_id", "run_id"]).groupBy("job_id", "event_time")
+             .agg(F.count(F.lit(1)).alias("going_runs"), F.max(F.struct("first_start", "run_id", "final_state")).alias("run")))
+    return (events.join(going, ["job_id", "event_time"], "left")
+            .select("job_id", "event_time", "source_table", "target_table", F.col("run.run_id").alias("run_id"),
+                    F.col("run.final_state").alias("final_state"), F.coalesce("going_runs", F.lit(0).cast("bigint")).alias("going_runs")))
+
+
+def writes_outside_jobs(lineage: DataFrame) -> DataFrame:
+    """Tables that jobs write and that others write too: by whom, how often and when last.
+
+    A write belongs to a job if its event is one of a job or names one.  Events of one instant count as one write.
+    """
+    table = F.col("target_table_full_name").alias("table_name")
+    of_job = F.coalesce(F.col("entity_type") == "JOB", F.lit(False)) | F.col("entity_metadata.job_info.job_id").isNotNull()
+    written = lineage.where(present("target_table_full_name"))
+    by_jobs = written.where(of_job).groupBy(table).agg(F.max("event_time").alias("last_job_write_time"))
+    others = (written.where(~of_job).groupBy(table, "entity_type", "created_by")
+              .agg(F.count_distinct("event_time").alias("writes"), F.max("event_time").alias("last_write_time")))
+    return others.join(by_jobs, "table_name")

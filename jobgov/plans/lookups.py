@@ -76,6 +76,11 @@ def failed_rows(runs: DataFrame, hours: int = 24, as_of=None) -> DataFrame:
     return runs.where(failed("result_state") & (F.col("period_start_time") >= cutoff))
 
 
+def age_in_hours(as_of: Column) -> Column:
+    """How long before ``as_of`` a timeline row started, in whole hours, rounded up."""
+    return F.ceil((F.unix_micros(as_of) - F.unix_micros("period_start_time")) / F.lit(3600e6)).cast("bigint")
+
+
 def job_labels(jobs: DataFrame) -> DataFrame:
     """job_id and its current name when neither null nor empty."""
     return current_jobs(jobs).select("job_id", F.nullif(F.col("name"), F.lit("")).alias("label"))

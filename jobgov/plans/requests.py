@@ -25,6 +25,7 @@ from jobgov import config
 from jobgov.functions import py_text
 from jobgov.plans import lookups, reports
 from jobgov.plans.versions import RUN_ORDER, latest_runs
+from jobgov.operators.ranges import join_up_to
 from jobgov.operators.running import day_number, last_before, running_total
 from jobgov.session import checkpoint_dir
 from jobgov.sources.tables import GovernanceTables
@@ -251,37 +252,19 @@ def _sla_answers(valid: DataFrame, runs: DataFrame) -> DataFrame:
     return _keyed(rep, "sla_check", F.col("expected_seconds"))
 
 
-BANDS = 64   # at most this many join keys per requested lookback
-
-
 def _failure_rows(valid: DataFrame, tables: GovernanceTables, as_of: Column) -> DataFrame:
     """The failures of every distinct lookback (``hours``) of the batch.
 
     A failure belongs to the report of lookback h when it started within h
     hours of ``as_of``, i.e. when its age in whole hours (rounded up) is at
-    most h.  Ages are cut into at most ``BANDS`` bands; each lookback is
-    exploded into the bands it covers and joined on the band (an equi-join,
-    so neither side needs to be broadcast), then filtered exactly.  Every
-    joined row is a line of the report it lands in.
+    most h.  Every joined row is a line of the report it lands in.
     """
     hours = valid.where(F.col("op") == "failed_jobs").select("hours").distinct()
     max_h = hours.agg(F.max("hours")).first()[0] or 0
     # Loosest cutoff of the batch, as a literal so it reaches the Parquet scan.
     failures = lookups.recent_failures(tables.runs, tables.jobs, hours=int(max_h), as_of=as_of,
                                        ordered=False)
-    age = F.ceil((F.unix_micros(as_of) - F.unix_micros("period_start_time")) / F.lit(3600e6))
-    aged = failures.withColumn("age", age.cast("bigint"))
-    lo, hi = aged.agg(F.min("age"), F.max("age")).first()
-    if lo is None:
-        return aged.withColumn("hours", F.lit(None).cast("int"))
-    width = max(1, -(-(hi - lo + 1) // BANDS))
-    band = F.floor((F.col("age") - F.lit(lo)) / F.lit(width))
-    top = F.floor((F.least(F.col("hours").cast("bigint"), F.lit(hi)) - F.lit(lo))
-                  / F.lit(width))
-    probes = hours.select("hours", F.explode(
-        F.when(F.col("hours") >= F.lit(lo), F.sequence(F.lit(0).cast("bigint"), top))
-        .otherwise(F.array().cast("array<bigint>"))).alias("band"))
-    return aged.withColumn("band", band).join(probes, "band").where(F.col("age") <= F.col("hours"))
+    return join_up_to(failures.withColumn("age", lookups.age_in_hours(as_of)), "age", hours, "hours")
 
 
 def _short_reports(valid: DataFrame, tables: GovernanceTables) -> list[DataFrame]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobgov.functions import is_failure
+from jobgov.functions import failed, is_failure
 from jobgov.operators.running import day_number, last_before, running_total
 from jobgov.plans.catalog_health import run_outcomes
 from jobgov.plans.versions import RUN_ORDER
@@ -45,6 +45,26 @@ def failure_streak_history(runs: DataFrame) -> DataFrame:
         "first_failure_start", "last_failure_start", "recovery_start")
 
 
+def failure_incidents(runs: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Failures of all jobs with the same termination code, null included, that follow each other within
+    ``gap_minutes``: one row per incident with its span and its distinct runs and jobs.
+
+    Each failure looks back to the one before it, day by day, and begins an incident if that is too long ago.
+    """
+    order = ["period_start_time", "job_id", "run_id"]
+    failures = (runs.where(failed("result_state")).select("termination_code", *order).distinct()
+                .withColumns({"series": F.coalesce(F.concat(F.lit("="), "termination_code"), F.lit("")),
+                              "day": day_number("period_start_time")}))
+    placed = last_before(failures, ["series"], "day", order, "period_start_time", "previous")
+    gap = F.unix_micros("period_start_time") - F.unix_micros("previous")
+    placed = placed.withColumn("begins", F.coalesce(gap > gap_minutes * MINUTE, F.lit(True)).cast("int"))
+    return (running_total(placed, ["series"], "day", order, "begins", "earlier")
+            .groupBy("termination_code", (F.col("earlier") + F.col("begins")).alias("incident"))
+            .agg(F.min("period_start_time").alias("first_failure"), F.max("period_start_time").alias("last_failure"),
+                 F.count_distinct("job_id", "run_id").alias("failed_runs"), F.count_distinct("job_id").alias("failed_jobs"))
+            .drop("incident"))
+
+
 def definition_change_failures(jobs: DataFrame, runs: DataFrame) -> DataFrame:
     """Completed and failed runs under each version of a job's definition,
     with the failure rate of the version that had runs before it.

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobgov import config
-from jobgov.plans import (catalog_health, current_state, learning, lineage, lookups, reports,
-                          requests, routing, run_patterns, schedules, task_graph)
+from jobgov.plans import (catalog_health, chains, change_audit, close_names, current_state, learning, lineage, lookups,
+                          reports, requests, routing, run_patterns, schedules, task_graph)
 from jobgov.session import configure
 from jobgov.sources import load
 from jobgov.sources.tables import GovernanceTables, read_table
@@ -153,6 +153,32 @@ def answer_compound_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     return requests.answer_compound_questions(read_questions(spark, base_dir), _tables(spark, base_dir), config.snapshot_time(spark))
 
 
+def answer_chained_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables = _tables(spark, base_dir)
+    return chains.answer_chained_questions(read_table(spark, base_dir, "chained_questions"), tables, config.snapshot_time(spark))
+
+
+def close_job_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return close_names.close_job_names(read_requests(spark, base_dir), _tables(spark, base_dir).jobs)
+
+
+def run_of_lineage_event(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return lineage.run_of_lineage_event(t.lineage, t.runs)
+
+
+def writes_outside_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lineage.writes_outside_jobs(_tables(spark, base_dir).lineage)
+
+
+def failure_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_patterns.failure_incidents(_tables(spark, base_dir).runs)
+
+
+def job_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return change_audit.job_change_audit(_tables(spark, base_dir).jobs)
+
+
 def not_found_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return requests.not_found_report(answer_request_batch(spark, base_dir))
 

@@ -92,6 +92,7 @@ SCHEMAS = {
     "job_tasks": JOB_TASKS,
     "table_lineage": TABLE_LINEAGE,
     "questions": QUESTIONS,
+    "chained_questions": QUESTIONS,
     "requests": REQUESTS,
 }
 
@@ -104,5 +105,6 @@ IDENTIFIERS = {
     "job_tasks": ("job_id",),
     "table_lineage": (),
     "questions": ("thread_id",),
+    "chained_questions": ("thread_id",),
     "requests": ("thread_id", "job_id"),
 }
