@@ -9,7 +9,6 @@ positives, and the language with the most n-grams wins.
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,6 @@ UNKNOWN = "und"
 SLOT_BITS = 20
 #: Odd multipliers of the multiply-and-shift hash functions.
 HASHES = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
-LETTER = re.compile(r"[^\W\d_]")
 #: Bytes of a text whose n-grams are looked up at once.
 BLOCK = 1 << 20
 #: An n-gram is typical of a language if it makes up this share of its n-grams at least ...
@@ -70,7 +68,7 @@ def build_filters(typical: list[tuple[str, int]]) -> Filters:
 
 def predict(text: str | None, filters: Filters) -> tuple[str, float]:
     """The most likely language and its share of the evidence; ('und', 0) for a text without letters."""
-    if not text or not filters.languages or not LETTER.search(text):
+    if not text or not filters.languages or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
     counts, total = np.zeros(len(filters.languages)), 0
     for grams in ngrams(text):

@@ -76,3 +76,9 @@ def test_empty_tables(spark, empty):
     docs = spark.createDataFrame([] if empty == "documents" else [(1, "a b", "", "")], DOCS)
     items = spark.createDataFrame([] if empty == "benchmark" else [(1, "a b")], "item_id int, text string")
     assert [r.contaminated for r in contamination(docs, items).collect()] == [False] * docs.count()
+
+
+def test_a_filter_on_the_result_splits_no_text(spark):
+    docs = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")
+    found = contamination(docs, spark.createDataFrame([(1, "b c")], "item_id int, text string")).where("contaminated")
+    assert "split(" not in found._jdf.queryExecution().optimizedPlan().toString() and found.count() == 1

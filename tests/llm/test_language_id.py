@@ -40,7 +40,7 @@ def test_long_texts_are_read_to_the_end():
 
 def test_accuracy_and_odd_rows(spark):
     rows = [(i, sentence(lang, 20 + i), lang, "x") for i in range(60) for lang in PARTS]
-    rows += [(1000, None, "en", "x"), (1001, "", None, None), (1002, "12 %% 3", "de", None), (None, sentence("de"), None, None)]
+    rows += [(1000, None, "en", "x"), (1001, "", None, None), (1002, "12 %% 3 ½ ²", "de", None), (None, sentence("de"), None, None)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, score string")
     got = languages(docs, F.coalesce(F.col("doc_id") % 3 == 0, F.lit(True)))
     found = {(r.doc_id, r.lang_pred) for r in got.collect()}
