@@ -212,9 +212,13 @@ def _keyed(df: DataFrame, op: str, param: Column | None = None) -> DataFrame:
 
 
 def _asked(valid: DataFrame, op: str, *params: str) -> DataFrame:
-    """The distinct jobs (and parameters) that the batch asks one lookup about."""
+    """The jobs (and parameters) that the batch asks one lookup about, one row per request.
+
+    Rows of jobs are semi-joined with this as it is: Spark splits a busy job in such a join
+    only if both sides are shuffled for the join alone, not for a ``distinct`` before it.
+    """
     return (valid.where((F.col("op") == op) & F.col("job_ref").isNotNull())
-            .select(F.col("job_ref").alias("job_id"), *params).distinct())
+            .select(F.col("job_ref").alias("job_id"), *params))
 
 
 def _history_rows(valid: DataFrame, runs: DataFrame) -> DataFrame:
@@ -224,9 +228,10 @@ def _history_rows(valid: DataFrame, runs: DataFrame) -> DataFrame:
     newest n rows are then ranked, each day apart, so neither a busy job nor a
     deep request puts a whole job into one task.
     """
-    wanted = _asked(valid, "run_history", "n").where("n > 0")
+    asked = _asked(valid, "run_history", "n").where("n > 0")
+    wanted = asked.distinct()
     deepest = wanted.groupBy("job_id").agg(F.max("n").alias("deepest"))
-    src = runs.join(deepest, "job_id", "left_semi").withColumn("day", -day_number("period_start_time"))
+    src = runs.join(asked, "job_id", "left_semi").withColumn("day", -day_number("period_start_time"))
     days = src.groupBy("job_id", "day").agg(F.count(F.lit(1)).alias("rows"))
     earlier = Window.partitionBy("job_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     needed = (days.withColumn("newer", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
@@ -241,9 +246,9 @@ def _history_rows(valid: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _sla_answers(valid: DataFrame, runs: DataFrame) -> DataFrame:
-    wanted = _asked(valid, "sla_check", "expected_seconds")
-    src = runs.join(wanted.select("job_id").distinct(), "job_id", "left_semi")
-    latest = latest_runs(src, completed_only=True)
+    asked = _asked(valid, "sla_check", "expected_seconds")
+    wanted = asked.distinct()
+    latest = latest_runs(runs.join(asked, "job_id", "left_semi"), completed_only=True)
     dur = F.coalesce("run_duration_seconds", F.lit(0).cast("bigint"))
     checked = latest.join(wanted, "job_id").select(
         "job_id", "expected_seconds", dur.alias("duration_seconds"), "result_state",

@@ -295,7 +295,8 @@ def missed_schedule_runs(jobs: DataFrame, runs: DataFrame, span_start: Column,
     busy job's runs spread over many join keys instead of one.
     """
     fires = fire_times_between(jobs, span_start, span_end)
-    scheduled = fires.select("job_id").distinct()
+    # Rows as stored, not made distinct, so that Spark can split a busy job in the semi-join.
+    scheduled = jobs.where(F.col("trigger").isNotNull()).select("job_id")
     near = runs.where(F.col("period_start_time") <= span_end + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(int(late_minutes))))
     starts = (near.join(scheduled, "job_id", "left_semi").groupBy("job_id", "run_id")
