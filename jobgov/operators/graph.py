@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from jobgov.session import checkpoint_dir
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut(df: DataFrame) -> DataFrame:
     """Materialize ``df`` into the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -34,8 +34,8 @@ def closure(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """
     group = list(group)
     e = edges.select(*group, "src", "dst").distinct()
-    e = _cut(e)
-    known = _cut(e.withColumn("hops", F.lit(1)))
+    e = cut(e)
+    known = cut(e.withColumn("hops", F.lit(1)))
     frontier = known
     hops = 1
     while True:
@@ -44,11 +44,11 @@ def closure(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
         step = (f.join(e.select(*group, F.col("src").alias("mid"), F.col("dst")),
                        [*group, "mid"])
                 .select(*group, "src", "dst").distinct())
-        new = _cut(step.join(known.select(*group, "src", "dst"), [*group, "src", "dst"],
+        new = cut(step.join(known.select(*group, "src", "dst"), [*group, "src", "dst"],
                              "left_anti").withColumn("hops", F.lit(hops)))
         if new.isEmpty():
             return known
-        known = _cut(known.unionByName(new))
+        known = cut(known.unionByName(new))
         frontier = new
 
 
@@ -56,7 +56,7 @@ def cyclic_core(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Edges among nodes that have both an incoming and an outgoing edge,
     repeatedly.  Every node on a cycle survives; acyclic fringes vanish."""
     group = list(group)
-    e = _cut(edges.select(*group, "src", "dst").distinct())
+    e = cut(edges.select(*group, "src", "dst").distinct())
     size = e.count()
     while size:
         outs = e.select(*group, F.col("src").alias("node")).distinct()
@@ -64,7 +64,7 @@ def cyclic_core(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
         alive = outs.join(ins, [*group, "node"], "left_semi")
         trimmed = (e.join(alive.withColumnRenamed("node", "src"), [*group, "src"], "left_semi")
                    .join(alive.withColumnRenamed("node", "dst"), [*group, "dst"], "left_semi"))
-        trimmed = _cut(trimmed)
+        trimmed = cut(trimmed)
         new_size = trimmed.count()
         e = trimmed
         if new_size == size:
@@ -75,12 +75,12 @@ def cyclic_core(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 
 def _least_ancestors(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """``(*group, node, label)``: the least node that leads to each node, itself included."""
-    labels = _cut(edges.select(*group, F.explode(F.array("src", "dst")).alias("node")).distinct()
+    labels = cut(edges.select(*group, F.explode(F.array("src", "dst")).alias("node")).distinct()
                   .withColumn("label", F.col("node")))
     while True:
         passed = (edges.join(labels.withColumnRenamed("node", "src"), [*group, "src"])
                   .select(*group, F.col("dst").alias("node"), "label"))
-        merged = _cut(labels.withColumn("old", F.col("label"))
+        merged = cut(labels.withColumn("old", F.col("label"))
                       .unionByName(passed, allowMissingColumns=True)
                       .groupBy(*group, "node").agg(F.min("label").alias("label"), F.max("old").alias("old")))
         labels = merged.drop("old")
@@ -103,19 +103,19 @@ def cycle_members(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     found = left.select(*group, F.col("src").alias("node"), F.lit(0).cast("bigint").alias("cycle_size")).limit(0)
     while not left.isEmpty():
         labels = _least_ancestors(left, group)
-        same = _cut(left.join(labels.withColumnRenamed("node", "src"), [*group, "src"])
+        same = cut(left.join(labels.withColumnRenamed("node", "src"), [*group, "src"])
                     .join(labels.withColumnRenamed("node", "dst"), [*group, "dst", "label"])
                     .select(*group, "src", "dst"))
-        members = frontier = _cut(labels.where("node = label"))
+        members = frontier = cut(labels.where("node = label"))
         while not frontier.isEmpty():
             back = (same.join(frontier.withColumnRenamed("node", "dst"), [*group, "dst"])
                     .select(*group, F.col("src").alias("node"), "label").distinct())
-            frontier = _cut(back.join(members, [*group, "node"], "left_anti"))
-            members = _cut(members.unionByName(frontier))
+            frontier = cut(back.join(members, [*group, "node"], "left_anti"))
+            members = cut(members.unionByName(frontier))
         sizes = members.groupBy(*group, "label").agg(F.count(F.lit(1)).alias("cycle_size"))
         cycles = (members.join(sizes, [*group, "label"]).join(loops, [*group, "node"], "left")
                   .where("cycle_size > 1 or loop").select(*group, "node", "cycle_size"))
-        found = _cut(found.unionByName(cycles))
+        found = cut(found.unionByName(cycles))
         rest = left
         for end in ("src", "dst"):
             rest = rest.join(members.withColumnRenamed("node", end), [*group, end], "left_anti")
@@ -128,23 +128,23 @@ def distance_from_roots(edges: DataFrame, group: Sequence[str] = ()) -> DataFram
     to every node: ``(*group, node, depth)``, depth null when no root
     reaches the node.  One frontier of nodes per round, not of pairs."""
     group = list(group)
-    e = _cut(edges.select(*group, "src", "dst").distinct())
+    e = cut(edges.select(*group, "src", "dst").distinct())
     nodes = (e.select(*group, F.col("src").alias("node"))
              .unionByName(e.select(*group, F.col("dst").alias("node"))).distinct())
     roots = nodes.join(e.select(*group, F.col("dst").alias("node")), [*group, "node"],
                        "left_anti")
-    known = _cut(roots.withColumn("depth", F.lit(0)))
+    known = cut(roots.withColumn("depth", F.lit(0)))
     frontier = known
     depth = 0
     while True:
         depth += 1
         nxt = (frontier.select(*group, F.col("node").alias("src"))
                .join(e, [*group, "src"]).select(*group, F.col("dst").alias("node")).distinct())
-        new = _cut(nxt.join(known, [*group, "node"], "left_anti")
+        new = cut(nxt.join(known, [*group, "node"], "left_anti")
                    .withColumn("depth", F.lit(depth)))
         if new.isEmpty():
             break
-        known = _cut(known.unionByName(new))
+        known = cut(known.unionByName(new))
         frontier = new
     return nodes.join(known, [*group, "node"], "left")
 
@@ -153,16 +153,16 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Every node that a source reaches, sources included: ``(node, hops, label)``
     with the least number of edges from any source and the smallest label
     among the sources that many edges away.  ``sources`` has (node, label)."""
-    e = _cut(edges.select("src", "dst").distinct())
+    e = cut(edges.select("src", "dst").distinct())
     least = F.min("label").alias("label")
-    known = _cut(sources.groupBy("node").agg(least).withColumn("hops", F.lit(0)))
+    known = cut(sources.groupBy("node").agg(least).withColumn("hops", F.lit(0)))
     frontier, hops = known, 0
     while not frontier.isEmpty():
         hops += 1
         reached = (frontier.select(F.col("node").alias("src"), "label").join(e, "src")
                    .groupBy(F.col("dst").alias("node")).agg(least))
-        frontier = _cut(reached.join(known, "node", "left_anti").withColumn("hops", F.lit(hops)))
-        known = _cut(known.unionByName(frontier))
+        frontier = cut(reached.join(known, "node", "left_anti").withColumn("hops", F.lit(hops)))
+        known = cut(known.unionByName(frontier))
     return known.select("node", "hops", "label")
 
 
@@ -175,11 +175,11 @@ def longest_path_levels(nodes: DataFrame, edges: DataFrame,
     resolved are on a cycle or depend on one.
     """
     group = list(group)
-    e = _cut(edges.select(*group, "src", "dst").distinct())
+    e = cut(edges.select(*group, "src", "dst").distinct())
     out_deg = e.groupBy(*group, F.col("src").alias("node")).agg(
         F.count(F.lit(1)).alias("deg"))
     nodes = nodes.select(*group, "node").distinct()
-    known = _cut(nodes.join(out_deg, [*group, "node"], "left_anti")
+    known = cut(nodes.join(out_deg, [*group, "node"], "left_anti")
                  .withColumn("level", F.lit(0)))
     while True:
         lv = known.select(*group, F.col("node").alias("dst"), "level")
@@ -188,10 +188,10 @@ def longest_path_levels(nodes: DataFrame, edges: DataFrame,
                .agg(F.count(F.lit(1)).alias("done"), F.max("level").alias("top")))
         ready = (agg.join(out_deg, [*group, "node"]).where(F.col("done") == F.col("deg"))
                  .select(*group, "node", (F.col("top") + 1).alias("level")))
-        new = _cut(ready.join(known, [*group, "node"], "left_anti"))
+        new = cut(ready.join(known, [*group, "node"], "left_anti"))
         if new.isEmpty():
             break
-        known = _cut(known.unionByName(new))
+        known = cut(known.unionByName(new))
     return nodes.join(known, [*group, "node"], "left").select(
         *group, "node", F.col("level").cast("int").alias("level"))
 
@@ -206,9 +206,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     no label changes.
     """
     e = edges.select("src", "dst")
-    und = _cut(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    und = cut(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                .distinct())
-    labels = _cut(und.select(F.col("src").alias("node")).distinct()
+    labels = cut(und.select(F.col("src").alias("node")).distinct()
                   .withColumn("label", F.col("node")))
     while True:
         pulled = (und.join(labels.select(F.col("node").alias("dst"), "label"), "dst")
@@ -218,7 +218,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         jumped = (merged.join(merged.select(F.col("node").alias("label"),
                                             F.col("label").alias("label2")), "label", "left")
                   .select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        merged = _cut(jumped)
+        merged = cut(jumped)
         changed = (merged.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = merged

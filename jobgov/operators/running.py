@@ -53,3 +53,15 @@ def last_before(df: DataFrame, keys: Sequence[str], segment: str, order: Sequenc
     return (df.withColumn("__within", within).join(carried, [*keys, segment])
             .withColumn(out, F.coalesce("__within", "__carried"))
             .drop("__within", "__carried"))
+
+
+def greatest_before(df: DataFrame, keys: Sequence[str], segment: str, order: Sequence[str],
+                    value: str, out: str) -> DataFrame:
+    """Adds ``out``: the greatest ``value`` among the group's rows before this one, null if there is none."""
+    keys = list(keys)
+    tops = df.groupBy(*keys, segment).agg(F.max(value).alias("__top"))
+    carried = tops.select(*keys, segment, F.max("__top").over(_before(keys, [segment])).alias("__carried"))
+    within = F.max(value).over(_before([*keys, segment], order))
+    return (df.withColumn("__within", within).join(carried, [*keys, segment])
+            .withColumn(out, F.greatest("__within", "__carried"))
+            .drop("__within", "__carried"))

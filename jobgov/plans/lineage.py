@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from jobgov.functions import present
 from jobgov.operators import graph
+from jobgov.operators.running import day_number, greatest_before
 from jobgov.plans import catalog_health, lookups
 
 
@@ -116,6 +117,36 @@ def table_lineage_depth(lineage: DataFrame) -> DataFrame:
         F.col("node").alias("table_name"), F.col("depth").cast("int").alias("depth"))
 
 
+def table_data_age(lineage: DataFrame) -> DataFrame:
+    """Per table written from others: its last write, and the latest read of raw data that can have reached it.
+
+    Raw tables are never written from others.  Data moves on only in time order: an event passes on what
+    was written to its source strictly before.  Each round carries the data one event further, for all
+    events at once; it ends when nothing fresher arrives.  A way that comes back to a table brings it nothing new, so
+    there are at most as many rounds as tables on one way.  ``raw_data_time`` is null for tables that
+    no raw data reaches.
+    """
+    named = job_events(lineage).where(present("source_table_full_name") & present("target_table_full_name"))
+    events = named.select(F.col("source_table_full_name").alias("src"), F.col("target_table_full_name").alias("dst"),
+                          F.col("event_time").alias("at")).distinct()
+    derived = events.select(F.col("dst").alias("src"), F.lit(True).alias("derived")).distinct()
+    events = graph.cut(events.join(derived, "src", "left").select(
+        "src", "dst", "at", "derived", F.when(F.col("derived").isNull(), F.col("at")).alias("raw")))
+    reads = events.where("derived").select(F.col("src").alias("table"), "at").distinct().withColumn("write", F.lit(0))
+    while True:
+        arrived = (events.where("raw is not null").groupBy(F.col("dst").alias("table"), "at")
+                   .agg(F.max("raw").alias("raw")).withColumn("write", F.lit(1)))
+        steps = reads.unionByName(arrived, allowMissingColumns=True).withColumn("day", day_number("at"))
+        held = (greatest_before(steps, ["table"], "day", ["at", "write"], "raw", "held").where("write = 0")
+                .select(F.col("table").alias("src"), "at", "held"))
+        passed = graph.cut(events.join(held, ["src", "at"], "left"))
+        events = passed.withColumn("raw", F.greatest("raw", "held")).drop("held")
+        if passed.where("held > raw or (raw is null and held is not null)").isEmpty():
+            break
+    return events.groupBy(F.col("dst").alias("table_name")).agg(
+        F.max("at").alias("last_write_time"), F.max("raw").alias("raw_data_time"))
+
+
 def lineage_cycles(lineage: DataFrame) -> DataFrame:
     """Tables that feed back into themselves, with the size of their cycle set."""
     return graph.cycle_members(table_edges(lineage)).select(
@@ -186,7 +217,7 @@ def run_of_lineage_event(lineage: DataFrame, runs: DataFrame) -> DataFrame:
                     F.col("run.final_state").alias("final_state"), F.coalesce("going_runs", F.lit(0).cast("bigint")).alias("going_runs")))
 
 
-def writes_outside_jobs(lineage: DataFrame) -> DataFrame:
+def arrivedoutside_jobs(lineage: DataFrame) -> DataFrame:
     """Tables that jobs write and that others write too: by whom, how often and when last.
 
     A write belongs to a job if its event is one of a job or names one.  Events of one instant count as one write.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jobgov.functions import failed, is_failure
 from jobgov.operators.running import day_number, last_before, running_total
+from jobgov.operators.spread import spread_join
 from jobgov.plans.catalog_health import run_outcomes
 from jobgov.plans.versions import RUN_ORDER
 
@@ -65,6 +66,34 @@ def failure_incidents(runs: DataFrame, gap_minutes: int = 60) -> DataFrame:
             .drop("incident"))
 
 
+def duration_shifts(runs: DataFrame, min_runs: int = 10) -> DataFrame:
+    """Since when each job runs slower or faster: the split of its completed runs into an earlier and a later
+    group, of ``min_runs`` or more each, whose durations lie closest to their group's mean (least squares).
+
+    With n runs of total T, and k earlier ones of total t, the squares fall most where (n*t - k*T)^2 / (k*(n - k)) is
+    greatest, so running sums judge every split at once.  The
+    difference is taken in whole numbers, so long durations that vary little lose no precision.  Equally good
+    splits give the earliest; jobs without a split, or with equal means, give no row.
+    """
+    order = ["first_start", "run_id"]
+    done = (run_outcomes(runs).where("final_state is not null and run_duration_seconds is not null")
+            .select("job_id", *order, F.col("run_duration_seconds").alias("seconds"),
+                    day_number("first_start").alias("day"), F.lit(1).alias("one")))
+    totals = done.groupBy("job_id").agg(F.count(F.lit(1)).alias("n"), F.sum("seconds").alias("total"))
+    before = running_total(done, ["job_id"], "day", order, "one", "k")
+    before = running_total(before, ["job_id"], "day", order, "seconds", "sum")
+    exact = lambda name: F.col(name).cast("decimal(19,0)")
+    gain = (exact("n") * exact("sum") - exact("k") * exact("total")).cast("double")
+    after = F.col("n") - F.col("k")
+    best = F.max(F.struct((gain * gain / (F.col("k") * after.cast("double"))).alias("gain"), (-F.col("k")).alias("earliest"),
+                          "first_start", "k", "sum", "n", "total")).alias("s")
+    return (spread_join(before, totals, ["job_id"]).where((F.col("k") >= min_runs) & (after >= min_runs))
+            .groupBy("job_id").agg(best).where("s.gain > 0")
+            .select("job_id", F.col("s.first_start").alias("shift_start"), F.col("s.k").alias("runs_before"),
+                    (F.col("s.n") - F.col("s.k")).alias("runs_after"), (F.col("s.sum") / F.col("s.k")).alias("mean_before"),
+                    ((F.col("s.total") - F.col("s.sum")) / (F.col("s.n") - F.col("s.k"))).alias("mean_after")))
+
+
 def definition_change_failures(jobs: DataFrame, runs: DataFrame) -> DataFrame:
     """Completed and failed runs under each version of a job's definition,
     with the failure rate of the version that had runs before it.
