@@ -175,6 +175,10 @@ def failure_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_patterns.failure_incidents(_tables(spark, base_dir).runs)
 
 
+def duration_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_patterns.duration_shifts(_tables(spark, base_dir).runs)
+
+
 def job_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return change_audit.job_change_audit(_tables(spark, base_dir).jobs)
 
@@ -343,6 +347,10 @@ def table_lineage_depth(spark: SparkSession, base_dir: str) -> DataFrame:
     return lineage.table_lineage_depth(_tables(spark, base_dir).lineage)
 
 
+def table_data_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lineage.table_data_age(_tables(spark, base_dir).lineage)
+
+
 def lineage_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
     return lineage.lineage_cycles(_tables(spark, base_dir).lineage)
 
@@ -366,6 +374,13 @@ def failure_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_jobs.read_failure_alerts(spark, out)
 
 
+def overdue_runs_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    out = _run_stream(spark, "overdue-runs", lambda o: stream_jobs.start_overdue_alerts(
+        spark, base_dir, t.jobs, o))
+    return stream_jobs.read_overdue_alerts(spark, out)
+
+
 def latest_status_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     out = _run_stream(spark, "latest-status", lambda o: stream_jobs.start_latest_status(

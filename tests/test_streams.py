@@ -3,11 +3,14 @@
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from jobgov import runners
+from jobgov.plans import lookups
+from jobgov.sources import schemas
 from jobgov.sources.tables import GovernanceTables
 from jobgov.streaming import jobs as sj
 from tests.compare import assert_same_rows, spark_rows
@@ -79,6 +82,51 @@ def test_latest_status_and_sla(spark, base):
                      spark_rows(runners.sla_check(spark, base)))
 
 
+def test_current_table_is_whole_after_each_micro_batch(spark, data_root):
+    """Midway the table equals the lookup over the files so far, and old versions don't pile up."""
+    landing, out = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("landing-", "out-"))
+    files = split(f"{data_root}/odd", "job_run_timeline", landing)
+    assert sj.read_latest_status(spark, out).isEmpty()
+    for upto in (2, PARTS):
+        feed(files, landing, "job_run_timeline", upto)
+        folder = f"{landing}/job_run_timeline"
+        sj.start_latest_status(spark, folder, out, max_files_per_trigger=1).awaitTermination()
+        newest = max(f for f in os.listdir(f"{out}/table"))
+        rows = spark.read.parquet(f"{out}/table/{newest}")
+        want = lookups.latest_run_status(spark.read.parquet(folder))
+        assert rows.count() == want.count()
+        assert_same_rows(spark_rows(sj.read_latest_status(spark, out)), spark_rows(want))
+    assert len(os.listdir(f"{out}/table")) <= 4    # two of each start
+
+
+def test_overdue_runs(spark, base):
+    t = GovernanceTables.from_dir(spark, base)
+    out = run_in_two_halves(spark, base, "job_run_timeline", lambda s, o: sj.start_overdue_alerts(
+        spark, s, t.jobs, o, max_files_per_trigger=1))
+    spans = {}
+    for r in pq.read_table(f"{base}/job_run_timeline.parquet").to_pylist():
+        start, end = spans.get((r["job_id"], r["run_id"]), (r["period_start_time"], r["period_end_time"]))
+        spans[r["job_id"], r["run_id"]] = min(start, r["period_start_time"]), max(end, r["period_end_time"])
+    labels = dict(spark_rows(lookups.job_labels(t.jobs)))
+    want = [(job, run, labels.get(job) or job) for (job, run), (start, end) in spans.items()
+            if (end - start).total_seconds() > 900]
+    assert want
+    assert_same_rows([r[:3] for r in spark_rows(sj.read_overdue_alerts(spark, out))], want)
+
+
+def test_overdue_alert_comes_while_the_run_goes_on(spark):
+    # Made-up rows for the test: the run's second hour has no result yet, its third is late by one file.
+    hour = lambda h: datetime(2026, 6, 1, h)
+    landing, out = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("landing-", "out-"))
+    jobs = spark.createDataFrame([], schemas.JOBS)
+    for i, (start, end, state) in enumerate([(8, 8, None), (9, 10, None), (10, 11, "SUCCEEDED"), (7, 8, None)]):
+        row = ("1", "r", state, "CRON", hour(start), hour(end), None, None)
+        spark.createDataFrame([row], schemas.JOB_RUN_TIMELINE).coalesce(1).write.mode("append").parquet(f"{landing}/runs")
+        sj.start_overdue_alerts(spark, f"{landing}/runs", jobs, out).awaitTermination()
+        alerts = spark_rows(sj.read_overdue_alerts(spark, out))
+        assert alerts == ([("1", "r", "1", hour(8))] if i else [])
+
+
 def test_lineage_edges(spark, base):
     out = run_in_two_halves(spark, base, "table_lineage", lambda s, o: sj.start_lineage_edges(
         spark, s, o, max_files_per_trigger=1))
