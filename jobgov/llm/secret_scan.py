@@ -8,6 +8,8 @@ of the text that they come from.
 
 What base64 stands for takes its place only if it is printable text.  Anything else may be a long
 word that looks like base64, so the passage stays, and its bytes are searched as a text of their own.
+Letters, digits or slashes may stand right before base64, as in a path; such a passage is read from each of
+the four places where a group of characters can begin, and from where compressed data does.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ ENCODED = re.compile(f"(?P<percent>{PERCENT})|(?P<escape>{ESCAPE})|(?P<base64>{B
 ONLY_BASE64 = re.compile(f"(?P<base64>{BASE64})")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 BASE64_PART = re.compile(r"[A-Za-z0-9+/_=-]+")
+#: How compressed data begins in base64: gzip, bzip2, xz, and after a slash zlib.
+PACKED = re.compile(r"H4sI|Qlpo|[/_]Td6WF|(?<=[/_])e(?:J[w-z]|N[o-r]|AE)")
 PLAIN_BASE64 = str.maketrans("-_", "+/", "= \t\r\n")
 ONE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#([0-9]+);|&#[xX]([0-9A-Fa-f]+);")
 
@@ -170,6 +174,11 @@ def _runs(m: re.Match) -> list[tuple[int, int]]:
     return [whole, *(line.span() for line in BASE64_LINE.finditer(m.string, *whole))]
 
 
+def _begins(run: str) -> list[int]:
+    """Where base64 may begin in a passage that looks like it."""
+    return sorted({0, 1, 2, 3} | {m.start() for m in PACKED.finditer(run)})
+
+
 def _peel(text: str) -> tuple[str, list[Piece], list[tuple[int, int]]]:
     """The text with its encoded passages decoded once, those passages, and the places of base64 that stays."""
     parts, pieces, stays, at, size = [], [], [], 0, 0
@@ -235,7 +244,7 @@ def _hidden(text: str, above: frozenset[bytes] = frozenset()) -> Iterator[list[t
         if not digest or digest in seen:
             return
         seen.add(digest)
-        for start, end in stays:
+        for start, end in ((a + at, b) for a, b in stays for at in _begins(layer[a:b])):
             for inner, step in _base64_texts(layer[start:end]):
                 for spans in chain([scan(inner)], _hidden(inner, frozenset(seen))):
                     if spans:
