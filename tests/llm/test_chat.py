@@ -2,6 +2,7 @@
 
 import json
 import random
+from hashlib import sha256
 
 import pytest
 
@@ -44,3 +45,20 @@ def test_tables(spark):
     assert digests(format_chats(message_records(chats.limit(0)))).count() == 0
     odd = spark.createDataFrame([(1, None), (2, json.dumps({"prompt": None, "response": "a"}))], "conv_id int, record string")
     assert sorted((r.conv_id, r.n_turns) for r in digests(format_chats(odd)).collect()) == [(1, 0), (2, 2)]
+
+
+def test_digests_equal_those_of_the_original_turns(spark):
+    rng = random.Random(8)
+    parts = ["<|im_end|>\n", "</s>", "[INST]", "[\\/INST]", "é", "𝄞", "\r\n", "\n", " ", "word", "<"]
+    chats = {c: [(rng.choice(["user", "assistant", "system"]), "".join(rng.choices(parts, k=rng.randint(0, 9))))
+                 for _ in range(rng.randint(1, 6))] for c in range(200)}
+    rows = [(c, turn, role, text) for c, turns in chats.items() for turn, (role, text) in enumerate(turns)]
+    rng.shuffle(rows)
+    table = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+    digest = lambda text: sha256(text.encode()).hexdigest()
+    for r in digests(format_chats(message_records(table))).collect():
+        turns = chats.pop(r.conv_id)
+        learned = "".join(text for role, text in turns if role == "assistant")
+        assert (r.n_turns, r.turns_sha256) == (len(turns), digest("".join(f"{role}\n{text}\n" for role, text in turns)))
+        assert (r.loss_chars, r.loss_sha256) == (len(learned), digest(learned))
+    assert not chats

@@ -48,3 +48,18 @@ def test_accuracy_and_odd_rows(spark):
     assert {(1000, "und"), (1001, "und"), (1002, "und"), (None, "de")} <= found
     assert got.count() == len(rows)
     assert languages(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_predictions_equal_exact_ngram_sets():
+    """The share of a text's n-grams that each language has, without filters."""
+    known = {lang: {int(g) for n in (20, 40, 80) for grams in ngrams(sentence(lang, n)) for g in grams} for lang in PARTS}
+    filters = build_filters([(lang, g) for lang, grams in known.items() for g in grams])
+    rng = random.Random(6)
+    for _ in range(300):
+        words = [w for lang in PARTS for w in rng.choices(sentence(lang, 80).split(), k=rng.choice([0, 0, 3, 20]))] or ["the"]
+        text = " ".join(words)
+        counts = {lang: sum(int(g) in grams for part in ngrams(text) for g in part) for lang, grams in known.items()}
+        lang, score = predict(text, filters)
+        best = max(counts.values())
+        assert best - counts[lang] <= 1
+        assert abs(score - best / sum(counts.values())) < 0.02

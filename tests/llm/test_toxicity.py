@@ -5,7 +5,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from jobgov.llm.toxicity import Scorer, _best_threshold, fit, is_toxic, score, toxicity, train
+from jobgov.llm.toxicity import (DIMENSIONS, FILTERS, PLACES, WIDTHS, Scorer, _best_threshold, features, fit, is_toxic,
+                                 score, split, toxicity, train)
 
 
 def texts(n, seed):
@@ -44,3 +45,51 @@ def test_odd_rows(spark):
     assert toxicity(docs.limit(0), labels.limit(0), F.lit(False)).count() == 0
     model = fit(docs.drop("toxic").join(labels.select("doc_id", "toxic"), "doc_id"))
     assert score(docs, model).where(is_toxic(model)).count() >= 80
+
+
+def plain_score(model, text):
+    """The network's answer, one filter and one place at a time."""
+    vectors = [sum(model.embeddings[row].astype(float) for row in rows) for rows in features(split(text))]
+    total = model.bias
+    for w, width in enumerate(WIDTHS):
+        for f in range(FILTERS):
+            answers = [sum(float(vectors[at + k] @ model.filters[PLACES.index((w, k)), :, f]) for k in range(width))
+                       for at in range(len(vectors) - max(WIDTHS) + 1)]
+            total += max(max(answers) + model.biases[w, f], 0) * model.weights[w, f]
+    return 1 / (1 + np.exp(-total))
+
+
+def test_scores_equal_a_plain_forward_pass():
+    rows = list(texts(200, 4))
+    model = train([t for t, _ in rows], [y for _, y in rows], epochs=2)
+    scorer = Scorer(model)
+    for text in [t for t, _ in rows[:40]] + ["", "one", None]:
+        assert abs(scorer(text) - plain_score(model, text)) < 1e-4
+
+
+def test_first_step_follows_the_slope_of_the_loss():
+    """One batch moves every weight against the measured slope of the mean logarithmic loss."""
+    rows = [(t, y) for t, y in texts(24, 5)]
+    before, after = (train([t for t, _ in rows], [y for _, y in rows], epochs=n) for n in (0, 1))
+    double = before._replace(**{n: getattr(before, n).astype(float) for n in ("embeddings", "filters", "biases", "weights")})
+
+    def loss():
+        scores = [plain_score(double, t) for t, _ in rows]
+        return -np.mean([np.log(s if y else 1 - s) for s, (_, y) in zip(scores, rows)])
+
+    rng = np.random.default_rng(1)
+    word = features(["nastyword"])[0, 1]
+    places = [("weights", (rng.integers(len(WIDTHS)), rng.integers(FILTERS))) for _ in range(4)]
+    places += [("biases", (rng.integers(len(WIDTHS)), rng.integers(FILTERS))) for _ in range(4)]
+    places += [("filters", (rng.integers(len(PLACES)), rng.integers(DIMENSIONS), rng.integers(FILTERS))) for _ in range(4)]
+    places += [("embeddings", (word, d)) for d in range(3)]
+    for name, at in places:
+        array, step = getattr(double, name), 1e-5
+        value, sides = array[at], []
+        for moved in (value + step, value - step):
+            array[at] = moved
+            sides.append(loss())
+        array[at] = value
+        slope = (sides[0] - sides[1]) / (2 * step)
+        change = float(getattr(after, name)[at]) - float(getattr(before, name)[at])
+        assert abs(change + 0.05 * slope / np.sqrt(1e-3 + slope ** 2)) < 1e-3, (name, at)

@@ -1,5 +1,7 @@
 """Rules and equivalent addresses."""
 
+import random
+
 from jobgov.llm.url_filter import Rule, judge
 
 RULES = [Rule("allow", "good.org"), Rule("block", "bad.org"), Rule("allow", "bad.org", "/fine/"), Rule("block", "org", "/x")]
@@ -24,3 +26,33 @@ def test_rules_and_aliases(spark):
     pages = spark.createDataFrame([(4, "http://notbad.org/a", None)], "page_id int, url string, html string")
     assert judge(pages, RULES, extra).first().verdict == "block"
     assert judge(pages.limit(0), RULES).count() == 0
+
+
+def test_random_links_equal_a_search_from_every_page(spark):
+    """Chains, stars and loops of links, each page judged by walking its links in both directions."""
+    rng = random.Random(3)
+    hosts = [f"h{i}.net" for i in range(300)] + ["good.org", "bad.org", "x.bad.org"]
+    urls = [f"http://{h}/{n}" for h in hosts for n in range(2)]
+    links = {u: rng.choice(urls) for u in urls if rng.random() < 0.45}
+    near = {u: set() for u in urls}
+    for a, b in links.items():
+        near[a].add(b)
+        near[b].add(a)
+
+    def rule(url):
+        return "allow" if "//good.org" in url else "block" if "bad.org" in url else None
+
+    def verdict(url):
+        seen, todo = {url}, [url]
+        while todo:
+            new = near[todo.pop()] - seen
+            seen |= new
+            todo += new
+        shared = {rule(u) for u in seen}
+        return rule(url) or ("block" if "block" in shared and "allow" not in shared else "allow")
+
+    pages = [(i, u, f'<link rel="canonical" href="{links[u]}">' if u in links else "") for i, u in enumerate(urls)]
+    got = judge(spark.createDataFrame(pages, "page_id int, url string, html string"), RULES[:2])
+    want = {i: verdict(u) for i, u, _ in pages}
+    assert {r.page_id: r.verdict for r in got.collect()} == want
+    assert {v for i, v in want.items() if not rule(urls[i])} == {"allow", "block"}
