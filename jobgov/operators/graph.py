@@ -11,6 +11,8 @@ row counts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +26,19 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def closure(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+def closure(edges: DataFrame, group: Sequence[str] = (), first: DataFrame | None = None) -> DataFrame:
     """All pairs (src, dst) with dst reachable from src by one or more edges,
     with the least number of edges ``hops``.
 
     Breadth-first from every source at once: round k extends the pairs found
     in round k-1 by one edge and keeps those not seen before, so each pair
-    is first found at its shortest distance.
+    is first found at its shortest distance.  ``first`` may give the distinct edges to begin
+    with, to search from their sources only.
     """
     group = list(group)
     e = edges.select(*group, "src", "dst").distinct()
     e = cut(e)
-    known = cut(e.withColumn("hops", F.lit(1)))
+    known = cut((e if first is None else first).withColumn("hops", F.lit(1)))
     frontier = known
     hops = 1
     while True:
@@ -52,6 +55,22 @@ def closure(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
         frontier = new
 
 
+def reach(edges: DataFrame, block: int = 10_000) -> DataFrame:
+    """(node, reached, farthest) for every source: how many nodes it leads to, and the greatest of their least distances.
+
+    Searches from about ``block`` sources at a time and keeps their counts only, so the pairs at
+    hand are at most ``block`` times the nodes.
+    """
+    e = cut(edges.select("src", "dst").distinct())
+    blocks = max(ceil(e.select("src").distinct().count() / block), 1)
+    counts = []
+    for i in range(blocks):
+        pairs = closure(e, first=e.where(F.pmod(F.xxhash64("src"), F.lit(blocks)) == i))
+        counts.append(cut(pairs.groupBy(F.col("src").alias("node")).agg(
+            F.count(F.lit(1)).alias("reached"), F.max("hops").alias("farthest"))))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def cyclic_core(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Edges among nodes that have both an incoming and an outgoing edge,
     repeatedly.  Every node on a cycle survives; acyclic fringes vanish."""

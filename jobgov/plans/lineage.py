@@ -105,10 +105,9 @@ def approx_table_reader_counts(lineage: DataFrame, rsd: float = 0.01) -> DataFra
 def lineage_downstream_impact(lineage: DataFrame) -> DataFrame:
     """Per source table: distinct tables reachable downstream and the
     farthest least-hop distance among them."""
-    reach = graph.closure(table_edges(lineage))
-    return reach.groupBy(F.col("src").alias("table_name")).agg(
-        F.count(F.lit(1)).alias("downstream_tables"),
-        F.max("hops").cast("int").alias("max_hops"))
+    return graph.reach(table_edges(lineage)).select(
+        F.col("node").alias("table_name"), F.col("reached").alias("downstream_tables"),
+        F.col("farthest").cast("int").alias("max_hops"))
 
 
 def table_lineage_depth(lineage: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import deque
 import pytest
 
 from jobgov import runners
+from jobgov.operators import graph
 from tests import brute
 from tests.compare import assert_same_rows, spark_rows
 
@@ -109,6 +110,15 @@ def test_lineage_downstream_impact(spark, base):
     assert_same_rows(spark_rows(runners.lineage_downstream_impact(spark, base)), want)
 
 
+def test_reach_is_the_same_in_blocks(spark):
+    # A made-up graph for the test: a ring with a tail.
+    edges = [(i, (i + 1) % 12) for i in range(12)] + [(5, 20), (20, 21)]
+    df = spark.createDataFrame(edges, "src int, dst int")
+    want = [(i, 14, max(12, (5 - i) % 12 + 2)) for i in range(12)] + [(20, 1, 1)]
+    for block in (5, 100):
+        assert_same_rows(spark_rows(graph.reach(df, block)), want)
+
+
 def test_lineage_cycles(spark, base):
     want = list(cycles(table_graph(base)).items())
     assert_same_rows(spark_rows(runners.lineage_cycles(spark, base)), want)
