@@ -1,6 +1,7 @@
 """Cron and periodic fire times against a plain-Python cron matcher."""
 
 import datetime as dt
+from bisect import bisect_left
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -121,17 +122,25 @@ def test_hand_made_schedules(spark):
     assert sorted(got["f"]) == [ts(2026, 12, 1, 6), ts(2026, 12, 1, 12), ts(2026, 12, 1, 18)]
 
 
-def test_missed_runs_are_fire_times_without_a_nearby_run(spark, sf001):
-    missed = runners.missed_schedule_runs(spark, sf001)
-    runs = runners._tables(spark, sf001).runs
-    starts = runs.groupBy("job_id", "run_id").agg(F.min("period_start_time").alias("s"))
-    near = (missed.join(starts, "job_id")
-            .where((F.col("s") >= F.col("fire_time") - F.expr("INTERVAL 5 MINUTES"))
-                   & (F.col("s") <= F.col("fire_time") + F.expr("INTERVAL 30 MINUTES"))))
-    assert missed.count() > 0
-    assert near.count() == 0
-    bounds = missed.agg(F.min("fire_time"), F.max("fire_time")).first()
-    assert bounds[0] >= dt.datetime(2026, 11, 1) and bounds[1] < dt.datetime(2026, 12, 1)
+def test_missed_runs_are_all_fire_times_without_a_nearby_run(spark, sf001):
+    """The whole result, from every fire time and a sorted list of each job's run starts."""
+    t = runners._tables(spark, sf001)
+    span = [F.to_timestamp(F.lit(day)) for day in ("2026-11-01", "2026-12-01")]
+    starts = {}
+    for r in t.runs.groupBy("job_id", "run_id").agg(F.min("period_start_time").alias("s")).collect():
+        starts.setdefault(r.job_id, []).append(r.s)
+    for times in starts.values():
+        times.sort()
+
+    def missed(job, fire):
+        times = starts.get(job, [])
+        at = bisect_left(times, fire - dt.timedelta(minutes=5))
+        return at == len(times) or times[at] > fire + dt.timedelta(minutes=30)
+
+    fires = [(r.job_id, r.fire_time) for r in schedules.fire_times_between(t.jobs, *span).collect()]
+    want = {f for f in fires if missed(*f)}
+    got = [(r.job_id, r.fire_time) for r in runners.missed_schedule_runs(spark, sf001).collect()]
+    assert 0 < len(want) < len(fires) and len(got) == len(want) and set(got) == want
 
 
 def test_rare_schedules_fire_as_often_as_asked(spark):
