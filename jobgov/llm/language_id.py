@@ -121,7 +121,7 @@ def fit(documents: DataFrame, sample: int = 50_000) -> Filters:
 def identify(documents: DataFrame, filters: Filters) -> DataFrame:
     """(doc_id, lang_pred, score) of every document, from its whole text alone.
 
-    Null texts and texts without a letter are 'und' with score 0.
+    Null texts and texts without a letter are 'und' with score 0; repeated rows give repeated results.
     """
     def run(batches):
         for batch in batches:

@@ -99,7 +99,8 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 5, factor: float =
     """(query_id, rank, vec_id, score): the ``k`` vectors of largest cosine for every query row.
 
     Ties go to the smaller vec_id.  Rows that are null, zero, or hold a null or non-finite
-    component take no part; vectors are compared with those of their length.  Extra columns are ignored.
+    component take no part; vectors are compared with those of their length.  Rows that
+    repeat a vec_id are taken for copies and count once.  Extra columns are ignored.
     """
     limit = float(np.finfo(np.float64).max)
     rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("asks"))
@@ -115,6 +116,7 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 5, factor: float =
                                       F.pmod(share, F.lit(blocks)).cast("int").alias("block"))
 
     def run(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        vectors, queries = (part.drop_duplicates("vec_id") for part in (vectors, queries))  # copies share a shard and a block
         found = [] if vectors.empty or queries.empty else search_shard(
             vectors.vec_id.to_numpy(), np.stack(vectors.embedding), queries.vec_id.to_numpy(),
             np.stack(queries.embedding), k, factor)

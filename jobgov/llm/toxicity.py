@@ -212,7 +212,9 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
 
 def toxicity(documents: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     """Every document as (doc_id, held_out, score, predicted), where ``predicted`` is 1 from 0.5 on,
-    learned from the labels of documents that are not held out."""
+    learned from the labels of documents that are not held out.
+
+    Repeated documents give repeated results; a repeated document or label counts as often in training."""
     labelled = documents.select("doc_id", "text", "lang").where(~held_out).join(
         labels.select("doc_id", "toxic"), "doc_id")
     return score(documents, fit(labelled)).select(

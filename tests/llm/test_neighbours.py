@@ -39,6 +39,8 @@ def test_copies_shards_and_odd_rows(spark, monkeypatch):
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, score int")
     got = {(r.query_id, r["rank"], r.vec_id) for r in nearest(table, F.col("vec_id") % 50 == 0).collect()}
     assert got == brute(np.arange(400), vectors, np.arange(400) % 50 == 0, 5)
+    twice = nearest(table.unionByName(table), F.col("vec_id") % 50 == 0).collect()
+    assert len(twice) == len(got) and {(r.query_id, r["rank"], r.vec_id) for r in twice} == got
     assert nearest(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
     few = nearest(table.where("vec_id in (0, 1)"), F.col("vec_id") % 50 == 0).collect()
     assert [(r.query_id, r["rank"], r.vec_id) for r in few] == [(0, 1, 1)]
