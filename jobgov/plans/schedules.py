@@ -255,15 +255,18 @@ def fire_times_between(jobs: DataFrame, span_start: Column, span_end: Column) ->
     hi = F.least(F.coalesce(F.col("valid_to"), span_end), span_end)
     v = v.select("*", lo.alias("lo"), hi.alias("hi")).where(F.col("lo") < F.col("hi"))
 
-    cron = v.where((F.col("trigger_type") == "CRON") & present("cron")).withColumn(
-        "spec", parse_cron(F.col("cron")))
+    # A version can fire thousands of times: deal the versions out before that.  The shuffle also keeps
+    # Spark from merging the steps, which would parse the expression again for every day and minute.
+    tasks = int(jobs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cron = (v.where((F.col("trigger_type") == "CRON") & present("cron"))
+            .withColumn("spec", parse_cron(F.col("cron"))).repartition(tasks, "job_id", "valid_from"))
     local_lo = F.from_utc_timestamp("lo", _zone())
     local_hi = F.from_utc_timestamp("hi", _zone())
     days = F.filter(F.sequence(F.to_date(local_lo), F.to_date(local_hi)),
                     lambda d: _day_matches(F.col("spec"), d))
-    cron_fires = (cron.select("job_id", "trigger_type", "timezone", "lo", "hi",
-                              F.col("cron").alias("schedule"),
-                              F.explode(_times_of_days(F.col("spec"), days)).alias("local_time"))
+    cron_fires = (cron.select("*", F.explode(days).alias("day"))
+                  .select("job_id", "trigger_type", "timezone", "lo", "hi", F.col("cron").alias("schedule"),
+                          F.explode(_times_of_days(F.col("spec"), F.array("day"))).alias("local_time"))
                   .select("job_id", "trigger_type", "timezone", "schedule", "lo", "hi",
                           F.to_utc_timestamp("local_time", _zone()).alias("fire_time"))
                   .where((F.col("fire_time") >= F.col("lo")) & (F.col("fire_time") < F.col("hi"))))
@@ -290,27 +293,22 @@ def missed_schedule_runs(jobs: DataFrame, runs: DataFrame, span_start: Column,
     """Scheduled fire times in the span with no run of the job starting
     between ``early_minutes`` before and ``late_minutes`` after them.
 
-    Fire times and run starts meet in an equi-join on (job, hour bucket):
-    each fire time looks in the buckets its tolerance window touches, so a
-    busy job's runs spread over many join keys instead of one.
+    Fire times and run starts meet by job and clock hour: a run counts in every hour that can hold a
+    fire time it answers.  So a busy job is dealt out by time, and fire times, of which there are far more than
+    schedules, are made and moved once.  The join is merged, since the planner judges fire times by the size of
+    the job table and could broadcast them through the driver.
     """
-    fires = fire_times_between(jobs, span_start, span_end)
+    fires = fire_times_between(jobs, span_start, span_end).withColumn("hour", F.floor(F.unix_seconds("fire_time") / 3600))
     # Rows as stored, not made distinct, so that Spark can split a busy job in the semi-join.
     scheduled = jobs.where(F.col("trigger").isNotNull()).select("job_id")
-    near = runs.where(F.col("period_start_time") <= span_end + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(int(late_minutes))))
+    early, late = (F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(m))) for m in (early_minutes, late_minutes))
+    near = runs.where(F.col("period_start_time") <= span_end + late)
     starts = (near.join(scheduled, "job_id", "left_semi").groupBy("job_id", "run_id")
-              .agg(F.min("period_start_time").alias("run_start"))
-              .select("job_id", "run_start",
-                      F.floor(F.unix_seconds("run_start") / 3600).alias("bucket")))
-    early, late = int(early_minutes) * 60, int(late_minutes) * 60
-    fs = F.unix_seconds("fire_time")
-    probes = fires.select("job_id", "fire_time", F.explode(F.array_distinct(F.array(
-        F.floor((fs - early) / 3600), F.floor((fs + late) / 3600)))).alias("bucket"))
-    served = (probes.join(starts, ["job_id", "bucket"])
-              .where((F.col("run_start") >= F.col("fire_time") - F.make_dt_interval(
-                  F.lit(0), F.lit(0), F.lit(0), F.lit(early)))
-                  & (F.col("run_start") <= F.col("fire_time") + F.make_dt_interval(
-                      F.lit(0), F.lit(0), F.lit(0), F.lit(late))))
-              .select("job_id", "fire_time").distinct())
-    return fires.join(served, ["job_id", "fire_time"], "left_anti")
+              .agg(F.min("period_start_time").alias("run_start")).where(F.col("run_start") >= span_start - early))
+    hours = F.sequence(F.floor(F.unix_seconds(F.col("run_start") - late) / 3600),
+                       F.floor(F.unix_seconds(F.col("run_start") + early) / 3600))
+    answered = (starts.select("job_id", "run_start", F.explode(hours).alias("hour")).groupBy("job_id", "hour")
+                .agg(F.collect_set("run_start").alias("starts")))
+    served = F.exists("starts", lambda t: (t >= F.col("fire_time") - early) & (t <= F.col("fire_time") + late))
+    return (fires.join(answered.hint("merge"), ["job_id", "hour"], "left")
+            .where(~F.coalesce(served, F.lit(False))).drop("hour", "starts"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from jobgov import runners
 from jobgov.plans import schedules
+from jobgov.sources import schemas
 
 NAMES_M = {n: i + 1 for i, n in enumerate(schedules.MONTH_NAMES)}
 NAMES_D = {n: i for i, n in enumerate(schedules.DAY_NAMES)}
@@ -189,3 +190,18 @@ def test_last_nearest_and_counted_weekdays(spark):
     for r in schedules.next_scheduled_runs(jobs, F.lit("2026-12-01 00:00:00").cast("timestamp"), 3).orderBy("fire_rank").collect():
         got.setdefault(r.job_id, []).append(str(r.fire_time.date()))
     assert got == fires
+
+
+def test_late_runs_answer_and_fire_times_stay_out_of_broadcasts(spark):
+    # Made up for the test: one job that fires every hour and whose only run starts 100 minutes after 02:00.
+    trigger = {"schedule": {"quartz_cron_expression": "0 0 * * * ?", "timezone_id": "UTC"}, "periodic": None}
+    jobs = spark.createDataFrame([("a", None, None, None, None, dt.datetime(2026, 1, 1), None, "CRON", False, trigger)], schemas.JOBS)
+    start = dt.datetime(2026, 6, 1, 3, 40)
+    runs = spark.createDataFrame([("a", "r", "SUCCEEDED", "CRON", start, start + dt.timedelta(minutes=1), 60, None)],
+                                 schemas.JOB_RUN_TIMELINE)
+    span = [F.to_timestamp(F.lit(f"2026-06-01 {hour}:00:00")) for hour in ("00", "06")]
+    missed = schedules.missed_schedule_runs(jobs, runs, *span, late_minutes=180)
+    assert sorted(r.fire_time.hour for r in missed.collect()) == [0, 4, 5]
+    # Broadcast fire times would pass through the driver.
+    plan = missed._jdf.queryExecution().sparkPlan().toString()
+    assert "fire_time" in plan and not any("hour" in line or "bucket" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
