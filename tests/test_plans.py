@@ -1,9 +1,12 @@
 """Plan shape and result properties of the core lookups."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from jobgov.plans import lookups, reports, requests
+from jobgov.plans import lineage, lookups, reports, requests
+from jobgov.sources import schemas
 from jobgov.sources.tables import GovernanceTables, read_table
 from tests.compare import assert_same_rows, spark_rows
 
@@ -111,3 +114,14 @@ def test_report_text_ignores_the_session_time_zone(spark, tables):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(got, want)
+
+
+def test_writes_outside_jobs_of_own_rows(spark):
+    # Made-up lineage events for the test: a notebook writes a table of a job and one of its own.
+    day = dt.datetime(2026, 6, 1)
+    job = {"job_info": {"job_id": "1"}}
+    rows = [("JOB", job, None, "a", "ann", day.date(), day), ("NOTEBOOK", None, None, "a", "bob", day.date(), day),
+            ("NOTEBOOK", None, None, "b", "bob", day.date(), day)]
+    got = lineage.writes_outside_jobs(spark.createDataFrame(rows * 2, schemas.TABLE_LINEAGE)).collect()
+    assert [(r.table_name, r.entity_type, r.created_by, r.writes, r.last_write_time, r.last_job_write_time) for r in got] == [
+        ("a", "NOTEBOOK", "bob", 1, day, day)]
