@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobgov.session import checkpoint_dir
+from jobgov.session import stored
 
 #: A table is broadcast only when its stored size is at most this.
 BROADCAST_BYTES = 64 << 20
@@ -20,16 +18,6 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet in the session's shared checkpoint
-    folder and read back: a lost executor rereads files, and the planner knows
-    the true size."""
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def broadcast_if_small(df: DataFrame, row_bytes: int | Column) -> DataFrame:
     """Mark a stored table for broadcasting if its rows, of ``row_bytes`` each, are within
     BROADCAST_BYTES together; beyond it the planner shuffles both sides."""
