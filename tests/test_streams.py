@@ -193,3 +193,18 @@ def test_request_answers_within_one_batch_in_any_order(spark, base):
                              as_of="2026-12-01 00:00:00").awaitTermination()
     assert_same_rows(spark_rows(sj.read_request_answers(spark, out)),
                      spark_rows(runners.answer_request_batch(spark, base)))
+
+
+@pytest.mark.parametrize("questions", [False, True])
+def test_a_report_is_stored_once_for_all_its_requests(spark, data_root, questions):
+    # Made-up requests for the test: all ask for the same failures.
+    landing, out = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("landing-", "out-"))
+    rows = ([(i, "t", "Which jobs failed in the last 72 hours?") for i in range(40)] if questions else
+            [(i, "t", "failed_jobs", None, None, None, 72, None) for i in range(40)])
+    spark.createDataFrame(rows, schemas.QUESTIONS if questions else schemas.REQUESTS).write.parquet(f"{landing}/asked")
+    sj.start_request_answers(spark, f"{landing}/asked", GovernanceTables.from_dir(spark, f"{data_root}/sf0.01"), out,
+                             questions=questions, as_of="2026-12-01 00:00:00").awaitTermination()
+    answers = [r.answer for r in sj.read_request_answers(spark, out).collect()]
+    assert len(answers) == 40 and len(set(answers)) == 1 and answers[0].startswith("Failed jobs in last 72 hours:")
+    stored = [str(r) for d in os.listdir(out) if d != "_checkpoint" for r in spark.read.parquet(f"{out}/{d}").collect()]
+    assert sum("Failed jobs in last" in r for r in stored) == 1
