@@ -119,6 +119,20 @@ def test_reach_is_the_same_in_blocks(spark):
         assert_same_rows(spark_rows(graph.reach(df, block)), want)
 
 
+def test_reach_takes_no_more_jobs_for_more_sources(spark):
+    def jobs(pairs):
+        group = f"reach-{pairs}"
+        spark.sparkContext.setJobGroup(group, group)
+        got = graph.reach(spark.range(pairs).selectExpr("id * 2 as src", "id * 2 + 1 as dst"))
+        assert got.where("reached = 1 and farthest = 1").count() == pairs
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    try:
+        assert jobs(30_000) <= 1.5 * jobs(300)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_lineage_cycles(spark, base):
     want = list(cycles(table_graph(base)).items())
     assert_same_rows(spark_rows(runners.lineage_cycles(spark, base)), want)
