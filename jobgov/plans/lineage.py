@@ -15,6 +15,7 @@ from jobgov.functions import present
 from jobgov.operators import graph
 from jobgov.operators.running import day_number, greatest_before
 from jobgov.plans import catalog_health, lookups
+from jobgov.session import stored
 
 
 def job_events(lineage: DataFrame) -> DataFrame:
@@ -120,30 +121,42 @@ def table_data_age(lineage: DataFrame) -> DataFrame:
     """Per table written from others: its last write, and the latest read of raw data that can have reached it.
 
     Raw tables are never written from others.  Data moves on only in time order: an event passes on what
-    was written to its source strictly before.  Each round carries the data one event further, for all
-    events at once; it ends when nothing fresher arrives.  A way that comes back to a table brings it nothing new, so
+    was written to its source strictly before.  Each round carries what was fresher in the last one an event
+    further, for all events at once; it ends when nothing fresher arrives.  A way that comes back to a table brings it nothing new, so
     there are at most as many rounds as tables on one way.  ``raw_data_time`` is null for tables that
     no raw data reaches.
     """
     named = job_events(lineage).where(present("source_table_full_name") & present("target_table_full_name"))
-    events = named.select(F.col("source_table_full_name").alias("src"), F.col("target_table_full_name").alias("dst"),
-                          F.col("event_time").alias("at")).distinct()
-    derived = events.select(F.col("dst").alias("src"), F.lit(True).alias("derived")).distinct()
-    events = graph.cut(events.join(derived, "src", "left").select(
-        "src", "dst", "at", "derived", F.when(F.col("derived").isNull(), F.col("at")).alias("raw")))
-    reads = events.where("derived").select(F.col("src").alias("table"), "at").distinct().withColumn("write", F.lit(0))
-    while True:
-        arrived = (events.where("raw is not null").groupBy(F.col("dst").alias("table"), "at")
-                   .agg(F.max("raw").alias("raw")).withColumn("write", F.lit(1)))
-        steps = reads.unionByName(arrived, allowMissingColumns=True).withColumn("day", day_number("at"))
-        held = (greatest_before(steps, ["table"], "day", ["at", "write"], "raw", "held").where("write = 0")
-                .select(F.col("table").alias("src"), "at", "held"))
-        passed = graph.cut(events.join(held, ["src", "at"], "left"))
-        events = passed.withColumn("raw", F.greatest("raw", "held")).drop("held")
-        if passed.where("held > raw or (raw is null and held is not null)").isEmpty():
-            break
-    return events.groupBy(F.col("dst").alias("table_name")).agg(
-        F.max("at").alias("last_write_time"), F.max("raw").alias("raw_data_time"))
+    tables, events = graph.numbered(named.select(
+        F.col("source_table_full_name").alias("src"), F.col("target_table_full_name").alias("dst"),
+        F.col("event_time").alias("at")).distinct())
+    none = F.lit(None).cast("timestamp")
+    direct = events.where("not src_reached").select("dst", "at", F.col("at").alias("raw"), "dst_leads")
+    # Only tables that are read again pass data on; writes of all others wait for the end.
+    moved = events.where("src_reached and dst_leads").select("src", "dst", "at", none.alias("raw"))
+    fresh = direct.where("dst_leads")
+    while not fresh.isEmpty():
+        moved = stored(_with_data_held(moved, fresh))
+        fresh = moved.where("fresher")
+    ends = events.where("src_reached and not dst_leads").select("src", "dst", "at", none.alias("raw"))
+    ends = _with_data_held(ends, direct.where("dst_leads").unionByName(moved, allowMissingColumns=True))
+    columns = ["dst", "at", "raw"]
+    return (direct.select(columns).unionByName(moved.select(columns)).unionByName(ends.select(columns))
+            .groupBy(F.col("dst").alias("number")).agg(F.max("at").alias("last_write_time"), F.max("raw").alias("raw_data_time"))
+            .join(tables, "number").select(F.col("node").alias("table_name"), "last_write_time", "raw_data_time"))
+
+
+def _with_data_held(events: DataFrame, written: DataFrame) -> DataFrame:
+    """Events (src, dst, at, raw) with the latest raw data that ``written`` (dst, at, raw) brought to their
+    source strictly before, and whether it is ``fresher`` than what they had."""
+    steps = events.select(F.col("src").alias("table"), "at", F.lit(0).alias("write"), "dst", F.col("raw").alias("had")).unionByName(
+        written.where("raw is not null").select(F.col("dst").alias("table"), "at", F.lit(1).alias("write"), "raw"),
+        allowMissingColumns=True)
+    # Events without a time come before all others.
+    day = F.coalesce(day_number("at"), F.lit(-2**40))
+    held = greatest_before(steps.withColumn("day", day), ["table"], "day", ["at", "write"], "raw", "held").where("write = 0")
+    return held.select(F.col("table").alias("src"), "dst", "at", F.greatest("had", "held").alias("raw"),
+                       F.coalesce(F.col("held") > F.col("had"), F.col("held").isNotNull() & F.col("had").isNull()).alias("fresher"))
 
 
 def lineage_cycles(lineage: DataFrame) -> DataFrame:

@@ -97,3 +97,19 @@ def test_data_age_of_cycles_and_equal_times(spark):
     rows = [("JOB", {"job_info": {"job_id": "1"}}, src, dst, "u", at.date(), at) for src, dst, at in edges]
     got = spark_rows(lineage.table_data_age(spark.createDataFrame(rows * 2, schemas.TABLE_LINEAGE)))
     assert_same_rows(got, [("x", day(3), day(1)), ("y", day(9), day(1)), ("w", day(1), None), ("z", day(4), None)])
+
+
+def test_data_age_moves_only_fresher_data_on(spark, monkeypatch):
+    # Made-up events for the test: data goes along t0, t1, ... t6, a table a day.
+    day = lambda i: datetime(2026, 6, 1 + i)
+    rows = [("JOB", {"job_info": {"job_id": "1"}}, f"t{i}", f"t{i + 1}", "u", day(i).date(), day(i)) for i in range(6)]
+    carried, greatest_before = [], lineage.greatest_before
+
+    def counted(steps, *args):
+        carried.append(steps.where("raw is not null").count())
+        return greatest_before(steps, *args)
+
+    monkeypatch.setattr(lineage, "greatest_before", counted)
+    got = spark_rows(lineage.table_data_age(spark.createDataFrame(rows, schemas.TABLE_LINEAGE)))
+    assert_same_rows(got, [(f"t{i + 1}", day(i), day(0)) for i in range(6)])
+    assert carried[:-1] == [1] * (len(carried) - 1)
