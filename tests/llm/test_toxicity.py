@@ -5,8 +5,9 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from jobgov.llm import toxicity as operator
 from jobgov.llm.toxicity import (DIMENSIONS, FILTERS, PLACES, WIDTHS, Scorer, _best_threshold, features, fit, is_toxic,
-                                 score, split, toxicity, train)
+                                 learn, score, split, toxicity, train)
 
 
 def texts(n, seed):
@@ -47,6 +48,25 @@ def test_odd_rows(spark):
     assert score(docs, model).where(is_toxic(model)).count() >= 80
 
 
+def test_every_labelled_row_is_learned_from(spark, monkeypatch):
+    """A word that only one learner meets, whichever that is, changes the model."""
+    monkeypatch.setattr(operator, "LEARNER", 150)
+    rows = [(i, f"{t} onlyhere{i}", y) for i, (t, y) in enumerate(texts(600, 6))]
+    model, new = learn(spark.createDataFrame(rows, "doc_id int, text string, toxic int")), train([], [])
+    moved = np.abs(model.embeddings - new.embeddings).sum(1) > 0
+    scorer = Scorer(model)
+    assert np.mean([(scorer(t) >= 0.5) == bool(y) for t, y in texts(200, 7)]) > 0.95
+    own = [moved[features([f"onlyhere{i}"])[0, 0]] for i, _, _ in rows]
+    assert {i % 10 for i, m in enumerate(own) if m} == set(range(10))
+
+
+def test_thresholds_count_rows_of_equal_score():
+    scores, toxic, rows = np.array([0.9, 0.4, 0.1]), np.array([5, 3, 0]), np.array([5, 4, 90])
+    one_by_one = [(s, i < t) for s, t, n in zip(scores, toxic, rows) for i in range(n)]
+    want = _best_threshold(np.array([s for s, _ in one_by_one]), np.array([int(y) for _, y in one_by_one]))
+    assert _best_threshold(scores, toxic, rows) == want == 0.25
+
+
 def plain_score(model, text):
     """The network's answer, one filter and one place at a time."""
     vectors = [sum(model.embeddings[row].astype(float) for row in rows) for rows in features(split(text))]
