@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobgov.llm import decontamination, pieces, secret_scan, simhash, toxicity
-from jobgov.llm.common import stored, table
+from jobgov.llm.common import broadcast_if_small, stored, table
 from jobgov.llm.queries import vocabulary
 
 
@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Learns from the labels of the documents at hand.  Every document is judged by itself, whatever its id.
     """
     labelled = docs.select("doc_id", "text", "lang").join(
-        table(spark, sf_dir, "labels").select("doc_id", "toxic"), "doc_id")
+        broadcast_if_small(table(spark, sf_dir, "labels").select("doc_id", "toxic"), toxicity.LABEL_BYTES), "doc_id")
     model = toxicity.fit(labelled)
     whole = docs.select(F.struct(*docs.columns).alias("doc_id"), "lang", "text")
     return toxicity.score(whole, model).where(~toxicity.is_toxic(model)).select("doc_id.*")
