@@ -7,12 +7,15 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from jobgov import runners
 from jobgov.plans import lookups
+from jobgov.session import configure
 from jobgov.sources import schemas
 from jobgov.sources.tables import GovernanceTables
 from jobgov.streaming import jobs as sj
+from jobgov.streaming.sources import write_batch
 from tests.compare import assert_same_rows, spark_rows
 
 PARTS = 4
@@ -208,3 +211,27 @@ def test_a_report_is_stored_once_for_all_its_requests(spark, data_root, question
     assert len(answers) == 40 and len(set(answers)) == 1 and answers[0].startswith("Failed jobs in last 72 hours:")
     stored = [str(r) for d in os.listdir(out) if d != "_checkpoint" for r in spark.read.parquet(f"{out}/{d}").collect()]
     assert sum("Failed jobs in last" in r for r in stored) == 1
+
+
+def test_long_reports_are_dealt_to_tasks_by_their_text(spark, tmp_path, monkeypatch):
+    """Texts that take little room when stored are not gathered in one task."""
+    monkeypatch.setattr(sj, "TASK_TEXT", 20_000)
+    reports = [("job_tasks", str(i), 0, f"{i} " * 10_000) for i in range(40)]
+    requests = [(i, "t", "job_tasks", None, 5, 24, None, str(i % 41), None, False) for i in range(200)]
+    write_batch(spark.createDataFrame(reports, sj._REPORTS), f"{tmp_path}/reports", 0)
+    write_batch(spark.createDataFrame(requests, sj._LOOKED_UP), f"{tmp_path}/table", 0)
+    answers = sj.read_request_answers(spark, str(tmp_path))
+    got = answers.select("request_id", "status", "answer", F.spark_partition_id()).collect()
+    missing = "No tasks found for job ID '40'"
+    assert {r[:3] for r in got} == {(i, *(("not_found", missing) if i % 41 == 40 else ("ok", reports[i % 41][3]))) for i in range(200)}
+    assert len({r[3] for r in got}) > 8
+
+
+def test_a_text_that_comes_back_is_stored_once(spark, tmp_path):
+    """Also when the texts of a file take more than 64 MB together."""
+    configure(spark)
+    text = F.concat(F.floor(F.col("id") / 10).cast("string"), F.repeat(F.lit("abcdefghi\n"), 300_000))
+    spark.range(0, 300, 1, 1).select(text.alias("answer")).write.parquet(f"{tmp_path}/answers")
+    file, = tmp_path.glob("answers/*.parquet")
+    columns = [pq.ParquetFile(file).metadata.row_group(i).column(0) for i in range(pq.ParquetFile(file).num_row_groups)]
+    assert sum(c.total_uncompressed_size for c in columns) < 100_000_000
