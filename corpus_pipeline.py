@@ -23,8 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labelled = docs.select("doc_id", "text", "lang").join(
         broadcast_if_small(table(spark, sf_dir, "labels").select("doc_id", "toxic"), toxicity.LABEL_BYTES), "doc_id")
     model = toxicity.fit(labelled)
-    whole = docs.select(F.struct(*docs.columns).alias("doc_id"), "lang", "text")
-    return toxicity.score(whole, model).where(~toxicity.is_toxic(model)).select("doc_id.*")
+    return toxicity.score_rows(docs, model).where(~toxicity.is_toxic(model)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ encoded as bytes, so that decoding returns every text exactly.
 from __future__ import annotations
 
 import re
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -77,13 +78,28 @@ def _batches(columns: list[pa.Array], arrays: list[np.ndarray], names: list[str]
 def encode(documents: DataFrame, model: bytes, size: int = CHUNK) -> DataFrame:
     """(doc_id, token_ids) of every document.  Null and empty texts have no ids; repeated rows
     give repeated results."""
+    short, joined = _encoded(documents, model, size, False)
+    return short.unionByName(joined)
+
+
+def _digest(codec: Codec, ids: np.ndarray) -> str:
+    """The digest of the text that ids decode to."""
+    return sha256(codec.decode(ids.tolist()).encode()).hexdigest()
+
+
+def _encoded(documents: DataFrame, model: bytes, size: int, checked: bool) -> tuple[DataFrame, DataFrame]:
+    """The ids of short and of long documents; ``checked`` adds text_sha256 to the short ones.
+
+    A task encodes and checks with one codec in one Python process.
+    """
     def short(batches):
         codec = Codec(model)
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 part = batch.slice(at, ROWS)
-                yield _batches([part.column(0)], [codec.encode(t.as_py() or "") for t in part.column(1)],
-                               ["doc_id", "token_ids"])
+                ids = [codec.encode(t.as_py() or "") for t in part.column(1)]
+                marks = [pa.array([_digest(codec, i) for i in ids], pa.string())] if checked else []
+                yield _batches([part.column(0), *marks], ids, ["doc_id", *["text_sha256"] * checked, "token_ids"])
 
     def cut(batches):
         for batch in batches:
@@ -115,7 +131,8 @@ def encode(documents: DataFrame, model: bytes, size: int = CHUNK) -> DataFrame:
                    F.sum((F.col("chunk") == 0).cast("int")).alias("copies"))
               .select("doc_id", F.flatten("parts.token_ids").alias("token_ids"),
                       F.explode(F.sequence(F.lit(1), "copies"))).drop("col"))
-    return docs.where(~giant).mapInArrow(short, f"doc_id {kind}, token_ids array<int>").unionByName(joined)
+    mark = "text_sha256 string, " if checked else ""
+    return docs.where(~giant).mapInArrow(short, f"doc_id {kind}, {mark}token_ids array<int>"), joined
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -132,21 +149,20 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     return encoded.select("doc_id", "token_ids").mapInArrow(run, f"doc_id {kind}, text string")
 
 
-def encoded_and_checked(documents: DataFrame, model: bytes) -> DataFrame:
+def encoded_and_checked(documents: DataFrame, model: bytes, size: int = CHUNK) -> DataFrame:
     """(doc_id, token_ids, n_tokens, text_sha256): the ids of every document and the digest of the text
     that they decode to."""
-    def run(batches):
-        from hashlib import sha256
-
+    def check(batches):
         codec = Codec(model)
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 part = batch.slice(at, ROWS)
-                marks = [sha256(codec.decode(i.values.to_numpy().tolist()).encode()).hexdigest() for i in part.column(1)]
+                marks = [_digest(codec, i.values.to_numpy()) for i in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(marks, pa.string())],
                                                  ["doc_id", "token_ids", "text_sha256"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return (encode(documents, model)
-            .mapInArrow(run, f"doc_id {kind}, token_ids array<int>, text_sha256 string")
-            .select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "text_sha256"))
+    short, joined = _encoded(documents, model, size, True)
+    long = joined.mapInArrow(check, f"doc_id {kind}, token_ids array<int>, text_sha256 string")
+    return short.unionByName(long).select(
+        "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "text_sha256")

@@ -11,7 +11,7 @@ per language on rows kept out of training.  Scores come from the text alone.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from math import ceil
 from typing import NamedTuple
 from zlib import crc32
@@ -39,6 +39,8 @@ LEARNER = 8_000
 STEP = 2.0 ** -24
 #: Words of which a task remembers the filter responses.
 REMEMBERED = 100_000
+#: Rows of an output batch.
+ROWS = 1024
 
 
 class Model(NamedTuple):
@@ -260,19 +262,30 @@ def fit(labelled: DataFrame) -> Model:
                                       for lang, group in groups.items()})
 
 
-def score(documents: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, lang, score) of every document from its whole text; null counts as empty."""
+def _scored(rows: DataFrame, model: Model, text: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
+    """The first two columns of ``rows`` with the score of each row's text."""
     def run(batches):
         scorer = Scorer(model)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([scorer(t.as_py()) for t in batch.column(2)], pa.float64())],
-                ["doc_id", "lang", "score"])
+            for at in range(0, len(batch), ROWS):
+                part = batch.slice(at, ROWS)
+                scores = pa.array([scorer(t.as_py()) for t in text(part)], pa.float64())
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], scores], [*part.schema.names[:2], "score"])
 
-    rows = documents.select("doc_id", F.col("lang").cast("string"), "text")
     return rows.mapInArrow(run, StructType([*rows.schema.fields[:2], StructField("score", DoubleType())]))
 
 
+def score(documents: DataFrame, model: Model) -> DataFrame:
+    """(doc_id, lang, score) of every document from its whole text; null counts as empty."""
+    return _scored(documents.select("doc_id", F.col("lang").cast("string"), "text"), model, lambda part: part.column(2))
+
+
+def score_rows(documents: DataFrame, model: Model) -> DataFrame:
+    """(row, lang, score) like :func:`score`, with the whole document as ``row``; its text is sent to Python once."""
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col("lang").cast("string"))
+    return _scored(rows, model, lambda part: part.column(0).field("text"))
+
+
 def toxicity(documents: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     """Every document as (doc_id, held_out, score, predicted), where ``predicted`` is 1 from 0.5 on,
     learned from the labels of documents that are not held out.

@@ -1,11 +1,12 @@
 """Ids against the sentencepiece library, and exact round trips."""
 
 import random
+from hashlib import sha256
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from jobgov.llm.pieces import Codec, chunks, decode, encode
+from jobgov.llm.pieces import Codec, chunks, decode, encode, encoded_and_checked
 from jobgov.llm.queries import vocabulary
 
 PARTS = ["a", "the", " ", "  ", "\n", "\t", "é", "𝄞", "中文", "ing", " w", "　", "\x00", ".", "12", "<s>", "</s>"]
@@ -37,3 +38,14 @@ def test_long_documents_are_joined_from_chunks(spark, model):
     codec = Codec(model)
     assert {tuple(r.token_ids) for r in ids.where("doc_id = 1").collect()} == {tuple(codec.encode(long).tolist())}
     assert encode(spark.createDataFrame([], "doc_id int, text string"), model).count() == 0
+
+
+def test_ids_are_checked_in_the_process_that_encodes(spark, model):
+    rows = [(1, "short  one\n", 1), (2, None, 1), (3, "", 1), (4, "a long one " * 90, 1), (4, "a long one " * 90, 1)]
+    got = encoded_and_checked(spark.createDataFrame(rows, "doc_id int, text string, chunk int"), model, size=700)
+    codec = Codec(model)
+    expected = [(d, codec.encode(t or "").tolist(), len(codec.encode(t or "")), sha256((t or "").encode()).hexdigest()) for d, t, _ in rows]
+    assert sorted(map(tuple, got.collect())) == expected
+    # Short documents pass one Python process; long ones are cut, encoded and checked.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 4
